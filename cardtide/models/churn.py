@@ -23,7 +23,10 @@ OBSERVED_DAYS = 30
 TRAIN_AFTER_DAYS = 180
 TEST_AFTER_DAYS = 90
 
-_PREDICTORS = ("log_txns", "log_late_txns", "log_volume", "last_active_age", "plan", "company_size")
+# How busy a company is for its size. Volume, recency, plan and industry add nothing in cross-validation.
+_PREDICTORS = ("log_txns", "company_size")
+# With fewer companies of either label, the rarer sizes have too few to learn from and only the count is used.
+_COMPANIES_FOR_SIZE_EFFECT = 200
 
 
 def _churned() -> Column:
@@ -37,27 +40,11 @@ def _label_counts(rows: DataFrame) -> tuple[int, int]:
 
 def examples(companies: DataFrame, days: DataFrame, as_of: date | None, rules: Rules) -> DataFrame:
     """Per activated company: its split, its label, and predictors from its attributes and first days only."""
-    observed = histories(
-        days,
-        rules,
-        F.sum(up_to_age(OBSERVED_DAYS, "transactions")).alias("txns"),
-        F.sum(up_to_age(OBSERVED_DAYS // 2, "transactions")).alias("first_half_txns"),
-        F.sum(up_to_age(OBSERVED_DAYS, "volume")).alias("volume"),
-        F.max(up_to_age(OBSERVED_DAYS, "age")).alias("last_active_age"),
-    )
+    observed = histories(days, rules, F.log(F.sum(up_to_age(OBSERVED_DAYS, "transactions"))).alias("log_txns"))
     age = F.col("days_since_first_txn")
     split = F.when(age > TRAIN_AFTER_DAYS, "train").when(age > TEST_AFTER_DAYS, "test").otherwise("score")
-    return with_standing(companies.join(observed, "company_id"), as_of, rules).select(
-        "company_id",
-        split.alias("split"),
-        _churned(),
-        F.log("txns").alias("log_txns"),
-        F.log1p(F.col("txns") - F.col("first_half_txns")).alias("log_late_txns"),
-        F.log("volume").alias("log_volume"),
-        "last_active_age",
-        "plan",
-        "company_size",
-    )
+    standings = with_standing(companies.join(observed, "company_id"), as_of, rules)
+    return standings.select("company_id", split.alias("split"), _churned(), *_PREDICTORS)
 
 
 def fit(train: DataFrame) -> PipelineModel:
@@ -66,8 +53,9 @@ def fit(train: DataFrame) -> PipelineModel:
     if churned in (0, companies):
         chance = churned / companies if companies else 0.5
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {chance}D AS churn_probability FROM __THIS__")])
-    # Hashing needs no list of the plans and sizes, and takes null and unseen ones in its stride.
-    hasher = FeatureHasher(inputCols=list(_PREDICTORS), outputCol="features", numFeatures=1024)
+    predictors = _PREDICTORS if min(churned, companies - churned) >= _COMPANIES_FOR_SIZE_EFFECT else ["log_txns"]
+    # Hashing needs no list of the sizes, and takes null and unseen ones in its stride.
+    hasher = FeatureHasher(inputCols=list(predictors), outputCol="features", numFeatures=1024)
     return Pipeline(stages=[hasher, LogisticRegression(labelCol="churned", regParam=0.02, tol=1e-4)]).fit(train)
 
 

@@ -3,14 +3,14 @@
 Comparing companies with and without bad tickets would mislead: those that stay longer raise more tickets,
 and so collect more bad ones. Each company therefore enters once, with the first ticket it raised as an
 active customer. Companies whose ticket was handled badly are compared with those whose ticket was resolved
-promptly, the latter weighted to resemble the former in everything known on the day of the ticket. What the
-tables do not record, such as a customer who had already decided to leave, can still bias the estimate.
+promptly. Overlap weights (Li, Morgan and Zaslavsky, 2018) make the two groups alike in everything known on
+the day of the ticket. What the tables do not record, such as a customer who had already decided to leave,
+can still bias the estimate.
 """
 
 from datetime import date
 from functools import partial
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -64,10 +64,10 @@ def cases(standings: DataFrame, days: DataFrame, tickets: DataFrame, as_of: date
 
 
 def effects(all_cases: DataFrame) -> DataFrame:
-    """Per kind of bad handling, its effect on the churn rate of the companies that suffered it.
+    """Per kind of bad handling, its ``effect`` on the churn rate, with a 95 percent confidence interval.
 
-    ``extra_churned`` turns the effect into companies. The imbalances are the largest standardised
-    difference between the groups in a numeric covariate; above 0.1 after weighting, distrust the estimate.
+    ``extra_churned`` applies the effect to all companies that were handled so. The imbalances are the
+    largest standardised difference between the two groups in a numeric covariate, without and with weights.
     """
     all_cases = materialize(all_cases)
     estimates = [partial(_effect, all_cases, exposure) for exposure in EXPOSURES]
@@ -75,51 +75,48 @@ def effects(all_cases: DataFrame) -> DataFrame:
 
 
 def _weighted(compared: DataFrame) -> DataFrame:
-    """Add ``weight``: 1 for the exposed, and for a control its odds of having been exposed."""
+    """Add ``weight``: a company's chance of having been in the other group."""
     if compared.select("exposed").distinct().count() < 2:
         return compared.withColumn("weight", F.lit(1.0))
     covariates = [*NUMERIC_COVARIATES, *CATEGORICAL_COVARIATES]
-    hasher = FeatureHasher(inputCols=covariates, outputCol="features", numFeatures=1024)
-    propensity = Pipeline(stages=[hasher, LogisticRegression(labelCol="exposed", regParam=0.002, tol=1e-4)])
-    odds = F.exp(vector_to_array("rawPrediction")[1])
-    scored = propensity.fit(compared).transform(compared)
-    return scored.select(*compared.columns, F.when(F.col("exposed") == 1, 1.0).otherwise(odds).alias("weight"))
+    hashed = FeatureHasher(inputCols=covariates, outputCol="features", numFeatures=512).transform(compared)
+    model = LogisticRegression(labelCol="exposed", regParam=0.001, tol=1e-4).fit(hashed)
+    # Not model.transform: that ships the training summary, and with it the session, to the executors,
+    # which Spark 4.1 cannot do once the session has observed a metric.
+    terms = F.zip_with(vector_to_array("features"), F.lit(model.coefficients.toArray()), lambda x, w: x * w)
+    propensity = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)))
+    return hashed.select(*compared.columns, F.abs(F.col("exposed") - propensity).alias("weight"))
 
 
 def _effect(all_cases: DataFrame, exposure: str) -> DataFrame:
-    is_exposed = F.col("handling").isin(*EXPOSURES[exposure])
-    is_control = F.col("handling") == PROMPT
-    compared = _weighted(all_cases.where(is_exposed | is_control).withColumn("exposed", is_exposed.cast("int")))
-    exposed, control, similar = F.when(is_exposed, 1.0), F.when(is_control, 1.0), F.when(is_control, F.col("weight"))
+    exposed, control = F.col("handling").isin(*EXPOSURES[exposure]), F.col("handling") == PROMPT
+    compared = _weighted(all_cases.where(exposed | control).withColumn("exposed", exposed.cast("int")))
+    equal, weighted = F.lit(1.0), F.col("weight")
 
-    def average(name: str, weight: Column) -> Column:
-        return ratio(F.sum(F.col(name) * weight), F.sum(weight))
+    def average(name: str, group: Column, weight: Column) -> Column:
+        return ratio(F.sum(F.when(group, F.col(name) * weight)), F.sum(F.when(group, weight)))
+
+    def gap(name: str, weight: Column) -> Column:
+        return average(name, exposed, weight) - average(name, control, weight)
 
     def imbalance(weight: Column) -> Column:
-        gaps = [ratio(average(name, exposed) - average(name, weight), F.stddev_pop(name)) for name in NUMERIC_COVARIATES]
-        return F.greatest(*map(F.abs, gaps))
-
-    summary = compared.agg(
-        F.count(exposed).alias("exposed_companies"),
-        F.count(control).alias("control_companies"),
-        ratio(F.pow(F.sum(similar), 2), F.sum(similar * similar)).alias("effective_controls"),
-        average("churned", exposed).alias("churn_rate_exposed"),
-        average("churned", control).alias("churn_rate_controls"),
-        average("churned", similar).alias("churn_rate_similar"),
-        imbalance(control).alias("imbalance_before"),
-        imbalance(similar).alias("imbalance_after"),
-    )
+        return F.greatest(*[F.abs(ratio(gap(name, weight), F.stddev_pop(name))) for name in NUMERIC_COVARIATES])
 
-    def variance(rate: str, size: str) -> Column:
-        return ratio(F.col(rate) * (1 - F.col(rate)), size)
+    def variance(group: Column) -> Column:
+        rate, weight = average("churned", group, weighted), F.when(group, weighted)
+        return rate * (1 - rate) * ratio(F.sum(weight * weight), F.pow(F.sum(weight), 2))
 
-    effect = F.col("churn_rate_exposed") - F.col("churn_rate_similar")
-    spread = variance("churn_rate_exposed", "exposed_companies") + variance("churn_rate_similar", "effective_controls")
-    return summary.select(
+    effect, margin = gap("churned", weighted), _Z_95 * F.sqrt(variance(exposed) + variance(control))
+    return compared.agg(
         F.lit(exposure).alias("exposure"),
+        F.count_if(exposed).alias("exposed_companies"),
+        F.count_if(control).alias("control_companies"),
+        average("churned", exposed, equal).alias("churn_rate_exposed"),
+        average("churned", control, equal).alias("churn_rate_controls"),
         effect.alias("effect"),
-        (effect - _Z_95 * F.sqrt(spread)).alias("effect_low"),
-        (effect + _Z_95 * F.sqrt(spread)).alias("effect_high"),
-        (effect * F.col("exposed_companies")).alias("extra_churned"),
-        *summary.columns,
+        (effect - margin).alias("effect_low"),
+        (effect + margin).alias("effect_high"),
+        (effect * F.count_if(exposed)).alias("extra_churned"),
+        imbalance(equal).alias("imbalance_before"),
+        imbalance(weighted).alias("imbalance_after"),
     )

@@ -92,7 +92,8 @@ def business_health_measures(spending: DataFrame, companies: DataFrame) -> DataF
     periods = months.agg(*_sums("volume", "transactions")).groupingSets(
         [["company_key", "period_date"], ["company_key"]], "company_key", "period_date"
     )
-    active = periods.agg(*_sums("volume", "transactions"), F.lit(1).alias("active_companies"))
+    named = (F.col("company_key") != _NO_ID).cast("int")
+    active = periods.agg(*_sums("volume", "transactions")).withColumn("active_companies", named)
     sums = _sums(*kpis.GROWTH_COLUMNS)
     cells = _by_company_filters(active, companies, ["period_date"], *sums)
     measures = _under_every_filter(cells, [], sums, always=["period_date"])
