@@ -20,13 +20,13 @@ MEDIUM_RISK = "Medium Risk"
 HIGH_RISK = "High Risk"
 
 
-def is_qualifying(rules: Rules) -> Column:
-    """Whether a cleaned transaction is spending: dated, successful, of a spending type and positive."""
+def is_qualifying(amount: Column, rules: Rules) -> Column:
+    """Whether a transaction with this typed amount is spending: dated, successful, of the right type, positive."""
     return (
         F.col("transaction_date").isNotNull()
         & (code("status") == rules.qualifying_status)
         & code("transaction_type").isin(*rules.qualifying_types)
-        & (F.col("amount") > 0)
+        & (amount > 0)
     )
 
 

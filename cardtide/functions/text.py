@@ -1,5 +1,7 @@
 """Reading dates, numbers, codes and names out of raw text. Unreadable text gives null, never an error."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType
@@ -44,3 +46,11 @@ def normal_name(name: Column) -> Column:
 def name_signature(name: Column) -> Column:
     """The upper-case letters and digits of a name, on which its respellings agree; null if it has none."""
     return F.nullif(F.regexp_replace(normal_name(name), r"[^\p{L}\p{Nd}]+", ""), F.lit(""))
+
+
+def packed(columns: Iterable[str]) -> Column:
+    """Several columns as one binary value, which two rows share exactly if they are equal in all of them."""
+    # Neither byte occurs in UTF-8, so no text can imitate a separator or a null.
+    separator, null = F.lit(b"\xff").cast("string"), F.lit(b"\xfe").cast("string")
+    values = [F.coalesce(F.col(name).cast("string"), null) for name in columns]
+    return F.call_function("concat_ws", separator, *values).cast("binary")

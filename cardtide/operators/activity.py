@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cardtide.functions.dates import day, month_of
 from cardtide.functions.labels import is_qualifying
+from cardtide.operators.cleaning import typed
 from cardtide.rules import Rules
+from cardtide.sources.schemas import TRANSACTIONS
 
 
 def month_ends(transactions: DataFrame) -> list[date]:
@@ -42,7 +44,12 @@ def through(rows: DataFrame, as_of: date | None) -> DataFrame:
 
 def qualifying(transactions: DataFrame, rules: Rules) -> DataFrame:
     """The cleaned transactions that count as spending."""
-    return transactions.where(is_qualifying(rules))
+    return transactions.where(is_qualifying(F.col("amount"), rules))
+
+
+def qualifying_raw(raw: DataFrame, rules: Rules) -> DataFrame:
+    """The raw transactions that will count as spending once they are cleaned."""
+    return raw.where(is_qualifying(typed(TRANSACTIONS, "amount"), rules))
 
 
 def with_company(rows: DataFrame) -> DataFrame:

@@ -4,39 +4,65 @@ Copies are recognised on the raw text, before any conversion: amounts '1.0' and
 Nothing else is ever removed; broken keys are for ``operators.integrity`` to report.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardtide.functions.text import normal_name, parse
+from cardtide.functions.text import normal_name, packed, parse
 from cardtide.sources.schemas import Entity
 
+_REST = "_rest"
+
 
 def normalize_names(raw: DataFrame, entity: Entity) -> DataFrame:
     """Trim and upper-case the name columns, so that rows differing only in that become copies."""
     return raw.withColumns({name: normal_name(F.col(name)) for name in entity.name_columns})
 
 
-def remove_copies(raw: DataFrame, entity: Entity) -> DataFrame:
-    """One row of each set of copies, still untyped. Nulls equal nulls."""
-    return normalize_names(raw, entity).distinct()
+def _comparable(raw: DataFrame, entity: Entity, keep: Sequence[str] | None) -> DataFrame:
+    rows = normalize_names(raw, entity)
+    if keep is None:
+        return rows
+    return rows.select(*keep, packed(name for name in entity.columns if name not in keep).alias(_REST))
+
+
+def remove_copies(raw: DataFrame, entity: Entity, keep: Sequence[str] | None = None) -> DataFrame:
+    """One row of each set of copies, still untyped. Nulls equal nulls.
+
+    With ``keep``, only those columns are returned. The others still tell rows apart, but they pass through
+    the shuffle as a single value, which saves a fifth of its bytes and time.
+    """
+    return _comparable(raw, entity, keep).distinct().drop(_REST)
 
 
-def count_copies(raw: DataFrame, entity: Entity) -> DataFrame:
+def count_copies(raw: DataFrame, entity: Entity, keep: Sequence[str] | None = None) -> DataFrame:
     """As ``remove_copies``, with the size of each set in ``copies``."""
-    return normalize_names(raw, entity).groupBy(entity.columns).agg(F.count("*").alias("copies"))
+    rows = _comparable(raw, entity, keep)
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies")).drop(_REST)
+
+
+def typed(entity: Entity, name: str) -> Column:
+    """The final value of a column that arrives as text; null if it is blank or unreadable."""
+    return parse(F.col(name), entity.conversions[name])
 
 
 def convert(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Give the columns that arrive as text their final types; blank and unreadable values become null."""
-    return rows.withColumns({name: parse(F.col(name), to) for name, to in entity.conversions.items()})
+    """Give the columns that arrive as text their final types."""
+    return rows.withColumns({name: typed(entity, name) for name in rows.columns if name in entity.conversions})
 
 
-def clean(raw: DataFrame, entity: Entity) -> DataFrame:
-    """The final form of a raw table."""
-    return convert(remove_copies(raw, entity), entity)
+def clean(raw: DataFrame, entity: Entity, keep: Sequence[str] | None = None) -> DataFrame:
+    """The final form of a raw table, or the columns ``keep`` of it."""
+    return convert(remove_copies(raw, entity, keep), entity)
 
 
 def one_row_per_key(cleaned: DataFrame, entity: Entity) -> DataFrame:
     """A register that is safe to join to: each non-null key once, with the least value of each attribute."""
     attributes = [F.min(name).alias(name) for name in entity.columns[1:]]
     return cleaned.where(F.col(entity.key).isNotNull()).groupBy(entity.key).agg(*attributes)
+
+
+def register(raw: DataFrame, entity: Entity) -> DataFrame:
+    """``one_row_per_key`` of a raw table."""
+    return one_row_per_key(clean(raw, entity), entity)

@@ -32,10 +32,12 @@ def foreign_key_violations(
     Rows are counted per id before the join, so it is small and has no hot key.
     """
     cell = ["column_name", "missing_value"]
-    used = cleaned.unpivot([], [parent.key for parent in entity.parents], *cell).dropna()
+    used = cleaned.unpivot([], entity.foreign_keys, *cell).dropna()
     known = union_all(tables[parent].unpivot([], [parent.key], *cell) for parent in entity.parents)
     counts = used.groupBy(cell).agg(F.count("*").alias("row_count"))
-    return counts.join(known.distinct(), cell, "left_anti").select(table_name(entity), "*")
+    # Not an anti join: the optimizer may move that below the counting, where a hot id fills one task.
+    checked = counts.join(known.distinct().withColumn("found", F.lit(True)), cell, "left")
+    return checked.where(F.col("found").isNull()).select(table_name(entity), *counts.columns)
 
 
 def key_faults(cleaned: DataFrame, entity: Entity, tables: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -48,18 +50,20 @@ def key_faults(cleaned: DataFrame, entity: Entity, tables: Mapping[Entity, DataF
     return union_all(faults).select("table_name", "column_name", "fault", "value", "row_count")
 
 
-def with_key_outcome(cleaned: DataFrame, entity: Entity, accepted: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Add ``outcome``: accepted, or the first key rule that the row breaks.
+def with_rejection_reason(cleaned: DataFrame, entity: Entity, accepted: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Add ``reason``: the first key rule that the row breaks, or null if it breaks none.
 
     No row of a repeated key is preferred. Parents are looked up among their ``accepted`` rows, so that a
-    rejection passes on to the rows that depend on it. A null foreign key is allowed.
+    rejection passes on to the rows that depend on it. A null foreign key is allowed. The rules are checked
+    on the ids alone; whole rows take part in one join only, with the list of rejected keys.
     """
-    repeated = cleaned.groupBy(entity.key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
-    rows = lookup(cleaned, repeated, [entity.key])
-    outcome = F.when(F.col(entity.key).isNull(), NULL_KEY).when(F.col("_rows").isNotNull(), DUPLICATE_KEY)
+    foreign_keys = [F.min(name).alias(name) for name in entity.foreign_keys]
+    ids = cleaned.groupBy(entity.key).agg(F.count("*").alias("rows"), *foreign_keys)
+    reason = F.when(F.col(entity.key).isNull(), NULL_KEY).when(F.col("rows") > 1, DUPLICATE_KEY)
     for parent in entity.parents:
-        found = f"_found_{parent.key}"
-        rows = lookup(rows, accepted[parent].select(parent.key, F.lit(True).alias(found)), [parent.key])
+        found = f"found_{parent.key}"
+        ids = lookup(ids, accepted[parent].select(parent.key, F.lit(True).alias(found)), [parent.key])
         missing = F.col(parent.key).isNotNull() & F.col(found).isNull()
-        outcome = outcome.when(missing, f"missing_{parent.key.removesuffix('_id')}")
-    return rows.select(*cleaned.columns, outcome.otherwise(ACCEPTED).alias("outcome"))
+        reason = reason.when(missing, f"missing_{parent.key.removesuffix('_id')}")
+    rejected = ids.select(entity.key, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return lookup(cleaned, rejected, [entity.key])

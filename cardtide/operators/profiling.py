@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.functions.numbers import total_count
-from cardtide.functions.text import is_unreadable
+from cardtide.functions.text import is_unreadable, packed
 from cardtide.operators.cleaning import count_copies
 from cardtide.operators.relational import lookup, with_each_number
 from cardtide.sources.schemas import TEXT, Entity
@@ -19,7 +19,7 @@ def table_name(entity: Entity) -> Column:
 
 def _key_counts(raw: DataFrame, entity: Entity) -> DataFrame:
     """Per key, null included: its rows, and how many different ones there are among them."""
-    versions = raw.groupBy(entity.columns).count()
+    versions = raw.groupBy(entity.key, packed(entity.columns[1:]).alias("rest")).count()
     return versions.groupBy(F.col(entity.key).alias("key_value")).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("versions")
     )
@@ -53,7 +53,7 @@ def rows_of_duplicate_keys(raw: DataFrame, entity: Entity) -> DataFrame:
 
 def surplus_copies(raw: DataFrame, entity: Entity) -> DataFrame:
     """One row per copy that cleaning removes, numbered from 2 within its set."""
-    sets = count_copies(raw, entity).select(F.col(entity.key).alias("key_value"), "copies")
+    sets = count_copies(raw, entity, [entity.key]).withColumnRenamed(entity.key, "key_value")
     surplus = with_each_number(sets, "copy_no", first=2, last="copies")
     return surplus.select(table_name(entity), "key_value", "copy_no", "copies")
 
@@ -118,7 +118,7 @@ def cleaning_report(raw: DataFrame, entity: Entity) -> DataFrame:
         return sum((F.count_if(flag) for flag in flags), F.lit(0))
 
     conversions = entity.conversions.items()
-    per_key = count_copies(raw, entity).groupBy(entity.key).agg(
+    per_key = count_copies(raw, entity, [entity.key, *entity.conversions]).groupBy(entity.key).agg(
         F.sum("copies").alias("raw_rows"),
         F.count("*").alias("clean_rows"),
         cells([F.col(name) == "" for name, _ in conversions]).alias("blanks"),

@@ -1,48 +1,63 @@
-"""Estimates from summaries of fixed size, for when an exact count or sort is not worth its shuffle."""
+"""Estimates from summaries of fixed size, for when an exact count or sort is not worth its shuffle.
+
+Every scanning task yields a sketch, and a large table has hundreds of thousands of those. They are merged
+in two steps, first within ``_FAN_IN`` sets of tasks, so that no single task has to read them all.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cardtide.functions.dates import month_of
+from cardtide.functions.numbers import total_count
 from cardtide.operators.features import activated
 from cardtide.operators.profiling import table_name
 from cardtide.operators.relational import lookup
 from cardtide.sources.schemas import Entity
 
+_FAN_IN = 512
 # 2^14 HyperLogLog registers: at most 16 KiB per sketch, for a standard error of 0.8 percent.
 _REGISTER_BITS = 14
-# Quantiles are off by at most one part in this many of the rows.
-_QUANTILE_ACCURACY = 2_000
-# Counts are off by at most 3.5 parts in this many of the rows.
+# A KLL sketch of this size misplaces a quantile by under 0.04 percent of the rows, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 8192
+# Counts of frequent values are off by at most 3.5 parts in this many of the rows.
 _ITEMS_TRACKED = 10_000
 
 
+def _by_task_set(rows: DataFrame, *groups: Column | str) -> GroupedData:
+    return rows.withColumn("_task_set", F.spark_partition_id() % _FAN_IN).groupBy(*groups, "_task_set")
+
+
 def _distinct_sketch(name: str) -> Column:
     # Hashing first admits every column type, and '' too, which the sketch would ignore.
-    return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _REGISTER_BITS)
+    return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _REGISTER_BITS).alias(name)
 
 
 def column_cardinalities(raw: DataFrame, entity: Entity) -> DataFrame:
     """Per column: the exact number of non-null rows and an estimate of the distinct values."""
+    filled = F.struct(*[F.count(name).alias(name) for name in entity.columns]).alias("filled")
+    partial = _by_task_set(raw).agg(filled, *map(_distinct_sketch, entity.columns))
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("non_null_rows"),
-            F.hll_sketch_estimate(_distinct_sketch(name)).alias("approx_distinct"),
+            total_count(F.col("filled")[name]).alias("non_null_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg(name)).alias("approx_distinct"),
         )
         for name in entity.columns
     ]
-    return raw.agg(F.array(*profiles).alias("profiles")).select(table_name(entity), F.inline("profiles"))
+    return partial.agg(F.array(*profiles).alias("profiles")).select(table_name(entity), F.inline("profiles"))
 
 
 def monthly_sketches(spending: DataFrame) -> DataFrame:
     """One row per month: its transactions, and mergeable sketches of its companies and cards."""
-    return spending.groupBy(month_of("transaction_date").alias("month")).agg(
-        F.count("*").alias("transactions"),
-        _distinct_sketch("company_id").alias("companies"),
-        _distinct_sketch("card_id").alias("cards"),
+    partial = _by_task_set(spending, month_of("transaction_date").alias("month")).agg(
+        F.count("*").alias("transactions"), _distinct_sketch("company_id"), _distinct_sketch("card_id")
+    )
+    return partial.groupBy("month").agg(
+        F.sum("transactions").alias("transactions"),
+        F.hll_union_agg("company_id").alias("companies"),
+        F.hll_union_agg("card_id").alias("cards"),
     )
 
 
@@ -60,18 +75,33 @@ def active_counts(sketches: DataFrame, grains: Sequence[str] = ("month", "quarte
 def amount_percentiles(
     spending: DataFrame, standings: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Per cohort, approximate percentiles of the amounts of its transactions."""
+    """Per cohort, approximate percentiles of the amounts of its transactions; each is one of the amounts."""
     flagged = lookup(spending, activated(standings).select("company_id", "churn_flag"), ["company_id"], "inner")
-    amounts = F.percentile_approx("amount", [p / 100 for p in percentiles], _QUANTILE_ACCURACY)
-    cohorts = flagged.groupBy("churn_flag").agg(F.count("*").alias("transactions"), amounts.alias("amounts"))
-    pairs = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "amounts")).alias("percentile", "approx_amount")
-    return cohorts.select("*", pairs).select("churn_flag", "percentile", "transactions", "approx_amount")
+    sketch = F.kll_sketch_agg_bigint((100 * F.col("amount")).cast("bigint"), _QUANTILE_SKETCH_SIZE)
+    partial = _by_task_set(flagged, "churn_flag").agg(F.count("*").alias("transactions"), sketch.alias("cents"))
+    merged = F.kll_merge_agg_bigint("cents", _QUANTILE_SKETCH_SIZE)
+    cohorts = partial.groupBy("churn_flag").agg(
+        F.sum("transactions").alias("transactions"),
+        F.kll_sketch_get_quantile_bigint(merged, F.lit([p / 100 for p in percentiles])).alias("cents"),
+    )
+    pairs = F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "cents"))
+    amount = (F.col("cents").cast("decimal(15,0)") / 100).cast("decimal(15,2)").alias("approx_amount")
+    by_percentile = cohorts.select("churn_flag", "transactions", pairs)
+    return by_percentile.select("churn_flag", "percentile", "transactions", amount)
 
 
 def frequent_values(rows: DataFrame, name: str, min_share: float) -> DataFrame:
     """The non-empty texts whose estimated count is at least ``min_share`` of all such rows."""
     most = int(1 / min_share) + 1
-    top = F.call_function("approx_top_k", F.col(name), F.lit(most), F.lit(max(_ITEMS_TRACKED, 40 * most)))
-    summary = rows.where(F.col(name) != "").agg(top.alias("top"), F.count("*").alias("total_rows"))
-    candidates = summary.select(F.inline("top").alias(name, "approx_rows"), "total_rows")
+    tracked = F.lit(max(_ITEMS_TRACKED, 40 * most))
+    partial = _by_task_set(rows.where(F.col(name) != "")).agg(
+        F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias("sketch"),
+        F.count("*").alias("total_rows"),
+    )
+    merged = partial.agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        F.sum("total_rows").alias("total_rows"),
+    )
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))
+    candidates = merged.select(F.inline(top).alias(name, "approx_rows"), "total_rows")
     return candidates.where(F.col("approx_rows") >= min_share * F.col("total_rows"))

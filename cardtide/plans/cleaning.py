@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cardtide.operators import cleaning, integrity, profiling
+from cardtide.operators import activity, cleaning, integrity, profiling
 from cardtide.operators.relational import union_all
 from cardtide.plans.portfolio import Portfolio
 from cardtide.rules import DEFAULT_RULES, Rules
@@ -16,10 +16,12 @@ from cardtide.sources.catalog import publish
 from cardtide.sources.inputs import Inputs
 from cardtide.sources.schemas import CARDS, COMPANIES, TICKETS, TRANSACTIONS, Entity
 from cardtide.sources.table import Table, by_month, expect_rows
-from cardtide.sources.workspace import materialize, output_folder
+from cardtide.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
+_QUARANTINE = "quarantine"
+
 
 def store_cleaned(raw: DataFrame, entity: Entity, out_dir: str, **notes) -> DataFrame:
     """Replace an entity's final table, provided that as many rows were stored as there are distinct ones."""
@@ -89,15 +91,14 @@ def trim_last_month(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def qualifying_transactions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish the spending of the closed months, on which all engagement measures rest, as a view."""
-    portfolio = Portfolio(spark, data_dir, rules)
-    portfolio.transactions = publish("trim_last_month", portfolio.transactions)
-    return publish("qualifying_transactions", portfolio.spending)
+    closed = publish("trim_last_month", Portfolio(spark, data_dir).transactions)
+    return publish("qualifying_transactions", activity.qualifying(closed, rules))
 
 
 def qualifying_transactions_untrimmed(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish the spending up to the newest transaction, the open month included, as a view."""
-    spending = Portfolio(spark, data_dir, rules, open_month=True).spending
-    return publish("qualifying_transactions_untrimmed", spending)
+    transactions = Portfolio(spark, data_dir, open_month=True).transactions
+    return publish("qualifying_transactions_untrimmed", activity.qualifying(transactions, rules))
 
 
 def support_tickets_snapshot(
@@ -108,24 +109,39 @@ def support_tickets_snapshot(
     return table.replace(Portfolio(spark, data_dir, rules).frozen_tickets)
 
 
+def _enforced(spark: SparkSession, out_dir: str, entity: Entity) -> Table:
+    side = F.when(F.col("reason").isNull(), integrity.ACCEPTED).otherwise(_QUARANTINE)
+    return Table(spark, f"{out_dir}/{entity.clean_name}_enforced", side)
+
+
+def accepted_rows(spark: SparkSession, out_dir: str, entity: Entity) -> DataFrame:
+    """The typed table that ``enforce_keys`` stored for an entity."""
+    return _enforced(spark, out_dir, entity).read([integrity.ACCEPTED]).drop("reason")
+
+
+def quarantined_rows(spark: SparkSession, out_dir: str, entity: Entity) -> DataFrame:
+    """The rows that ``enforce_keys`` kept out of that table, each with its ``reason``."""
+    return _enforced(spark, out_dir, entity).read([_QUARANTINE])
+
+
 def enforce_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store four tables in which every key holds, and quarantine the other rows with their reason.
 
-    The tables are ``accepted/NAME`` and ``quarantine/NAME``. Returns the rows per table and outcome.
+    A table and its quarantine are written in one pass, replaced together, and published as the views
+    ``NAME_accepted`` and ``NAME_quarantined``. Returns the number of rows per table and outcome.
     """
-    portfolio, out_dir = Portfolio(spark, data_dir), output_folder(spark, out_dir)
-    accepted: dict[Entity, DataFrame] = {}
+    inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
 
     def sort_out(entity: Entity) -> DataFrame:
-        judged = materialize(integrity.with_key_outcome(portfolio.cleaned(entity), entity, accepted))
-        holds = F.col("outcome") == integrity.ACCEPTED
-        table = Table(spark, f"{out_dir}/accepted/{entity.clean_name}", by_month(entity.dated_by))
-        accepted[entity] = table.replace(judged.where(holds).drop("outcome"))
-        rejected = judged.where(~holds).withColumnRenamed("outcome", "reason")
-        Table(spark, f"{out_dir}/quarantine/{entity.clean_name}").replace(rejected)
-        return judged.groupBy(profiling.table_name(entity), "outcome").agg(F.count("*").alias("row_count"))
-
-    counts = []
+        parents = {parent: accepted_rows(spark, out_dir, parent) for parent in entity.parents}
+        judged = integrity.with_rejection_reason(cleaning.clean(inputs.read(entity), entity), entity, parents)
+        stored = _enforced(spark, out_dir, entity).replace(judged)
+        publish(f"{entity.clean_name}_accepted", accepted_rows(spark, out_dir, entity))
+        publish(f"{entity.clean_name}_quarantined", quarantined_rows(spark, out_dir, entity))
+        outcome = F.coalesce("reason", F.lit(integrity.ACCEPTED)).alias("outcome")
+        return stored.select(profiling.table_name(entity), outcome)
+
+    outcomes = []
     for generation in ([COMPANIES], [CARDS, TICKETS], [TRANSACTIONS]):
-        counts += run_together(spark, [partial(sort_out, entity) for entity in generation])
-    return union_all(counts)
+        outcomes += run_together(spark, [partial(sort_out, entity) for entity in generation])
+    return union_all(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))

@@ -41,7 +41,7 @@ def churn_by_segment(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
 def spend_mix_by_cohort(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Compare the categories that the cohorts spent on in their early stage."""
     portfolio = Portfolio(spark, data_dir, rules)
-    return cohorts.spend_mix(portfolio.spending, portfolio.standings, rules)
+    return cohorts.spend_mix(portfolio.spending_with("category"), portfolio.standings, rules)
 
 
 def approx_cohort_quantiles(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -71,7 +71,7 @@ def top_companies_by_month(spark: SparkSession, data_dir: str, rules: Rules = DE
 
 def currency_mix(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Split each closed month's volume by currency, to show how far summing unconverted amounts misleads."""
-    return kpis.currency_mix(Portfolio(spark, data_dir, rules).spending)
+    return kpis.currency_mix(Portfolio(spark, data_dir, rules).spending_with("currency"))
 
 
 def dashboard_model_export(

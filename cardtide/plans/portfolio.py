@@ -1,5 +1,6 @@
 """The relations that most jobs start from, derived from the raw tables on demand."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
@@ -9,7 +10,7 @@ from cardtide.operators import activity, cleaning, engagement, features, risk, s
 from cardtide.rules import DEFAULT_RULES, Rules
 from cardtide.sources.inputs import Inputs
 from cardtide.sources.schemas import COMPANIES, TICKETS, TRANSACTIONS, Entity
-from cardtide.sources.workspace import materialize
+from cardtide.sources.workspace import materialize, stage
 
 
 class Portfolio:
@@ -26,8 +27,8 @@ class Portfolio:
         self.rules = rules
         self.open_month = open_month
 
-    def cleaned(self, entity: Entity) -> DataFrame:
-        return cleaning.clean(self.inputs.read(entity), entity)
+    def cleaned(self, entity: Entity, keep: Sequence[str] | None = None) -> DataFrame:
+        return cleaning.clean(self.inputs.read(entity), entity, keep)
 
     @cached_property
     def as_of(self) -> date | None:
@@ -35,25 +36,34 @@ class Portfolio:
         raw = self.inputs.read(TRANSACTIONS)
         return activity.newest_date(raw) if self.open_month else activity.last_closed_date(raw)
 
+    @cached_property
+    def _covered(self) -> DataFrame:
+        raw = self.inputs.read(TRANSACTIONS)
+        return raw if self.open_month else activity.through(raw, self.as_of)
+
     @cached_property
     def transactions(self) -> DataFrame:
         """The cleaned transactions covered."""
-        cleaned = self.cleaned(TRANSACTIONS)
-        return cleaned if self.open_month else activity.through(cleaned, self.as_of)
+        return cleaning.clean(self._covered, TRANSACTIONS)
 
     @cached_property
     def spending(self) -> DataFrame:
-        """The qualifying ones among them. Spark applies these filters before it removes copies."""
-        return activity.qualifying(self.transactions, self.rules)
+        """Company, card, date and amount of the qualifying ones among them."""
+        return self.spending_with()
+
+    def spending_with(self, *columns: str) -> DataFrame:
+        """The spending with further columns."""
+        keep = ["company_id", "card_id", "transaction_date", "amount", *columns]
+        return cleaning.clean(activity.qualifying_raw(self._covered, self.rules), TRANSACTIONS, keep)
 
     def share_spending(self) -> None:
         """Remove copies once, now, for a job that derives several relations from the spending."""
-        self.spending = materialize(self.spending.select("company_id", "card_id", "transaction_date", "amount"))
+        self.spending = stage(self.spending)
 
     @cached_property
     def companies(self) -> DataFrame:
         """One row per registered company."""
-        return cleaning.one_row_per_key(self.cleaned(COMPANIES), COMPANIES)
+        return cleaning.register(self.inputs.read(COMPANIES), COMPANIES)
 
     @cached_property
     def days(self) -> DataFrame:

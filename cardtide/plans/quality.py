@@ -73,13 +73,14 @@ def distinct_values(spark: SparkSession, data_dir: str, column: str = "merchant_
 def pk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the primary keys that are null or still repeated after cleaning."""
     portfolio = Portfolio(spark, data_dir)
-    return union_all(integrity.primary_key_violations(portfolio.cleaned(entity), entity) for entity in ENTITIES)
+    keys = {entity: portfolio.cleaned(entity, [entity.key]) for entity in ENTITIES}
+    return union_all(integrity.primary_key_violations(rows, entity) for entity, rows in keys.items())
 
 
 def fk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the companies and cards that cleaned rows point to but that do not exist."""
     portfolio = Portfolio(spark, data_dir)
-    tables = {entity: portfolio.cleaned(entity) for entity in ENTITIES}
+    tables = {entity: portfolio.cleaned(entity, [entity.key, *entity.foreign_keys]) for entity in ENTITIES}
     children = [entity for entity in ENTITIES if entity.parents]
     return union_all(integrity.foreign_key_violations(tables[child], child, tables) for child in children)
 
@@ -97,7 +98,7 @@ def ticket_conflicts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
 def transaction_card_conflicts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List the spending done with another company's card, or with a card not activated at the time."""
     portfolio = Portfolio(spark, data_dir, rules, open_month=True)
-    return cards.spending_conflicts(portfolio.cleaned(CARDS), portfolio.spending)
+    return cards.spending_conflicts(portfolio.cleaned(CARDS), portfolio.spending_with("transaction_id"))
 
 
 def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

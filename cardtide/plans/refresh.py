@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,28 +126,37 @@ def full_refresh(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    ticket_cutoff: date | None = None,
     rules: Rules = DEFAULT_RULES,
     database: str | None = None,
 ) -> DataFrame:
     """Rebuild, store and publish every cleaned table, snapshot and reporting relation from the raw tables.
 
-    The ticket cut-off date is ``rules.ticket_cutoff``. A relation that was already built from the same
+    ``ticket_cutoff`` overrides the date in ``rules``. A relation that was already built from the same
     input files and rules is kept, so a stopped run resumes where it ended. Key violations are stored as
     ``NAME_faults`` and stop nothing. The relations become views of this session and, if ``database`` is
     given, permanent views in it. Returns the rows and companies of each stored relation.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, rules = Inputs(spark, data_dir), replace(rules, ticket_cutoff=ticket_cutoff or rules.ticket_cutoff)
     run_together(spark, [partial(inputs.check, entity) for entity in ENTITIES])
     refresh = _Refresh(inputs, output_folder(spark, out_dir), rules)
     refresh.run()
-
-    sizes = []
-    for name in RELATIONS:
-        if database:
+    if database:
+        for name in RELATIONS:
             publish_in_catalog(database, name, refresh.table(name))
-        counts = [F.count("*").alias("row_count"), F.count_distinct("company_id").alias("companies")]
-        sizes.append(publish(name, refresh.table(name).read()).agg(F.lit(name).alias("relation"), *counts))
-    return union_all(sizes)
+    return _sizes(spark, {name: publish(name, refresh.table(name).read()) for name in RELATIONS})
+
+
+def _sizes(spark: SparkSession, relations: dict[str, DataFrame]) -> DataFrame:
+    # One uncounted row per relation lets an empty one appear too.
+    names = spark.range(1).select(F.explode(F.lit(list(relations))).alias("relation"))
+    tagged = [
+        rows.select(F.lit(name).alias("relation"), "company_id", F.lit(True).alias("counted"))
+        for name, rows in relations.items()
+    ]
+    return union_all([names, *tagged]).groupBy("relation").agg(
+        F.count("counted").alias("row_count"), F.count_distinct("company_id").alias("companies")
+    )
 
 
 def register_views(portfolio: Portfolio) -> None:
@@ -153,7 +164,7 @@ def register_views(portfolio: Portfolio) -> None:
     for entity in ENTITIES:
         publish(entity.clean_name, portfolio.cleaned(entity))
     publish("trim_last_month", portfolio.transactions)
-    publish("qualifying_transactions", portfolio.spending)
+    publish("qualifying_transactions", activity.qualifying(portfolio.transactions, portfolio.rules))
     publish("support_tickets_snapshot", portfolio.frozen_tickets)
     portfolio.share_spending()
     publish("features", features.analysis_view(portfolio.features, portfolio.rules))

@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot key's share of a join even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The largest aggregates remove copies from nearly unique rows, where a first-level hash map only costs.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Jobs share most of their stages; keeping the generated classes keeps them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than planning the query.

@@ -54,6 +54,10 @@ class Entity(Input):
     def key(self) -> str:
         return self.columns[0]
 
+    @property
+    def foreign_keys(self) -> list[str]:
+        return [parent.key for parent in self.parents]
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])

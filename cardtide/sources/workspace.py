@@ -36,3 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, for bulky rows: Parquet is several times smaller, and is read column by column."""
+    path = output_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,11 +7,12 @@ from cardtide.functions.dates import month_of
 from cardtide.functions.numbers import total_volume
 from cardtide.functions.text import code
 from cardtide.operators import cleaning
-from cardtide.operators.activity import qualifying, with_company
+from cardtide.operators.activity import qualifying_raw, with_company
 from cardtide.operators.relational import union_all
 from cardtide.rules import DEFAULT_RULES, Rules
 from cardtide.sources.schemas import COMPANIES, TICKETS, TRANSACTIONS
 from cardtide.sources.table import Table, by_month
+from cardtide.sources.workspace import materialize
 from cardtide.streaming.runtime import LiveTable, first_arrivals, row_digest, upsert_changes
 
 
@@ -28,9 +29,9 @@ def company_month_activity(
     first use in a month is an event of its own, which the same aggregate counts beside the transactions.
     """
     keys = ["company_id", "period_date"]
-    typed = cleaning.convert(transactions.withColumn("digest", row_digest(TRANSACTIONS.columns)), TRANSACTIONS)
-    spending = with_company(qualifying(typed, rules)).withColumn("period_date", month_of("transaction_date"))
-    payments = first_arrivals(spending, F.col("digest"), *keys, "transaction_date", "amount")
+    spending = with_company(qualifying_raw(transactions, rules)).withColumn("period_date", month_of("transaction_date"))
+    distinct = first_arrivals(spending, row_digest(TRANSACTIONS.columns), *keys, "transaction_date", "amount")
+    payments = cleaning.convert(distinct, TRANSACTIONS)
     first_uses = spending.select(*keys, "card_id").dropDuplicates()
     months = union_all([payments, first_uses]).groupBy(keys).agg(
         F.count("amount").alias("transactions"),
@@ -38,10 +39,10 @@ def company_month_activity(
         F.count("card_id").alias("active_cards"),
         F.max("transaction_date").alias("last_txn_in_month"),
     )
-    companies = cleaning.one_row_per_key(cleaning.clean(raw_companies, COMPANIES), COMPANIES)
+    names = materialize(cleaning.register(raw_companies, COMPANIES).select("company_id", "company_name"))
 
     def named(changed: DataFrame) -> DataFrame:
-        return changed.join(companies, "company_id", "left").select(*keys, "company_name", *months.columns[2:])
+        return changed.join(names, "company_id", "left").select(*keys, "company_name", *months.columns[2:])
 
     table = Table(transactions.sparkSession, f"{out_dir}/company_month_activity", by_month("period_date"))
     return upsert_changes(months, table, keys, every, named)

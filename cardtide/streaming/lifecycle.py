@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from cardtide.functions import labels
 from cardtide.functions.dates import day
 from cardtide.functions.numbers import total_count, total_volume
+from cardtide.functions.text import packed
 from cardtide.operators import activity, cleaning, features, risk
 from cardtide.operators.relational import union_all
 from cardtide.rules import DEFAULT_RULES, Rules
 from cardtide.sources.schemas import COMPANIES, TRANSACTIONS
 from cardtide.sources.table import Table
 from cardtide.sources.upserts import KeyedTable
+from cardtide.sources.workspace import materialize
 from cardtide.streaming.runtime import BATCH, LiveTable, first_arrivals, row_digest, start, with_batch
 
 _DAY = ["company_id", "transaction_date"]
@@ -56,12 +58,12 @@ class _Histories:
 
     def _events(self, transactions: DataFrame) -> DataFrame:
         """Each company's spending once. Other rows only move the reporting date, so one per day is enough."""
-        digests = transactions.withColumn("digest", row_digest(TRANSACTIONS.columns))
-        dated = cleaning.convert(digests, TRANSACTIONS).where(F.col("transaction_date").isNotNull())
-        spends = labels.is_qualifying(self.rules) & F.col("company_id").isNotNull()
-        digest = F.when(spends, F.col("digest")).otherwise(row_digest(["transaction_date"]))
-        spent = [F.when(spends, F.col(name)).alias(name) for name in ("company_id", "amount")]
-        return first_arrivals(dated, digest, "transaction_date", *spent)
+        dated, amount = transactions.dropna(subset=["transaction_date"]), cleaning.typed(TRANSACTIONS, "amount")
+        spends = labels.is_qualifying(amount, self.rules) & F.col("company_id").isNotNull()
+        marked, spends = dated.withColumn("spends", spends), F.col("spends")
+        digest = F.when(spends, row_digest(TRANSACTIONS.columns)).otherwise(packed(["transaction_date"]))
+        spender = F.when(spends, F.col("company_id")).alias("company_id")
+        return first_arrivals(marked, digest, spender, "transaction_date", amount.alias("amount"))
 
     def _days(self, events: DataFrame) -> DataFrame:
         return events.groupBy(_DAY).agg(*activity.totals())
@@ -122,7 +124,7 @@ def risk_alerts(
     histories each time. That also withdraws the alerts that no longer hold.
     """
     histories = _Histories(transactions, f"{out_dir}/risk_alert_histories", rules)
-    companies = cleaning.one_row_per_key(cleaning.clean(raw_companies, COMPANIES), COMPANIES)
+    companies = materialize(cleaning.register(raw_companies, COMPANIES).select("company_id", "company_name"))
 
     def current() -> DataFrame:
         standings = features.with_standing(histories.read().join(companies, "company_id"), histories.as_of(), rules)

@@ -7,12 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cardtide.functions.text import packed
 from cardtide.sources.schemas import Input
 from cardtide.sources.table import Table
 from cardtide.sources.upserts import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    # A batch then commits by uploading its changes rather than a snapshot of the state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a second lookup per row.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 BATCH = "batch_id"
 
@@ -36,8 +43,8 @@ def read_stream(spark: SparkSession, folder: str, table: Input, files_per_batch:
 
 
 def row_digest(columns: Sequence[str]) -> Column:
-    """The SHA-256 of a row's values. JSON keeps null apart from '' and each value in its own column."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    """The SHA-256 of a row's values, which stands for the row in the state of a stream."""
+    return F.unhex(F.sha2(packed(columns), 256))
 
 
 def first_arrivals(rows: DataFrame, digest: Column, *columns: Column | str) -> DataFrame:
@@ -49,14 +56,15 @@ def start(spark: SparkSession, writer: DataStreamWriter, table_path: str, every:
     """Start a query with its checkpoint beside its table, and its state off the heap unless set otherwise."""
     writer = writer.option("checkpointLocation", f"{table_path}_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
     # A query copies the session's settings when it starts, so the session itself can be left as it was.
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
         return writer.start()
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def with_batch(rows: DataFrame, batch_id: int) -> DataFrame:

@@ -6,7 +6,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cardtide import Rules
 from cardtide.operators import integrity
 from cardtide.plans import (
     cleaning,
@@ -88,11 +87,11 @@ def test_cleaning_replaces_its_table_and_reports_faults_without_removing_rows(sp
 
 def test_enforced_tables_hold_their_keys_and_account_for_every_row(spark, messy_dir, out):
     outcomes = rows(cleaning.enforce_keys(spark, messy_dir, out))
-    accepted = {entity: stored(spark, out, f"accepted/{entity.clean_name}") for entity in ENTITIES}
+    accepted = {entity: cleaning.accepted_rows(spark, out, entity) for entity in ENTITIES}
     found = []
     for entity in ENTITIES:
         assert integrity.key_faults(accepted[entity], entity, accepted).isEmpty()
-        reasons = stored(spark, out, f"quarantine/{entity.clean_name}").groupBy("reason").count().collect()
+        reasons = cleaning.quarantined_rows(spark, out, entity).groupBy("reason").count().collect()
         found += [(entity.name, *row) for row in [("accepted", accepted[entity].count()), *reasons]]
     assert_same_rows(found, outcomes)
 
@@ -100,10 +99,10 @@ def test_enforced_tables_hold_their_keys_and_account_for_every_row(spark, messy_
 def test_a_rejection_passes_down_and_a_rerun_lifts_it(spark, data, out):
     rest = {"cards": [card("K", "A")], "transactions": payments(None, 1, card_id="K")}
     cleaning.enforce_keys(spark, data(companies=[company("A"), company("A", plan="Plus")], **rest), out)
-    assert rows(stored(spark, out, "quarantine/clean_transactions"), "reason") == [("missing_card",)]
+    assert rows(spark.table("clean_transactions_quarantined"), "reason") == [("missing_card",)]
     cleaning.enforce_keys(spark, data(companies=[company("A")]), out)
-    assert stored(spark, out, "quarantine/clean_transactions").isEmpty()
-    assert stored(spark, out, "accepted/clean_transactions").count() == 1
+    assert spark.table("clean_transactions_quarantined").isEmpty()
+    assert spark.table("clean_transactions_accepted").count() == 1
 
 
 def test_a_stopped_refresh_resumes_and_publishes_the_right_rows(spark, messy_dir, out):
@@ -123,7 +122,7 @@ def test_a_stopped_refresh_resumes_and_publishes_the_right_rows(spark, messy_dir
 
 
 def test_a_refresh_rebuilds_what_new_rules_or_files_affect(spark, data, out):
-    folder, later = data(tickets=[ticket("K", resolved_date=ago(-3))]), Rules(ticket_cutoff=ago(-3))
+    folder, later = data(tickets=[ticket("K", resolved_date=ago(-3))]), ago(-3)
     refresh.full_refresh(spark, folder, out)
     assert spark.table("support_tickets_snapshot").count() == 0
     refresh.full_refresh(spark, folder, out, later)
