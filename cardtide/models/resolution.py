@@ -24,12 +24,14 @@ _HALF_CREDIBLE_TICKETS = 5
 
 def examples(frozen_tickets: DataFrame, train_through: date) -> DataFrame:
     """The snapshot's unambiguous, plausibly dated tickets, each with its ``split``."""
-    single = frozen_tickets.groupBy("ticket_id").count().where(F.col("count") == 1).select("ticket_id")
-    time = F.col("resolution_time")
-    usable = frozen_tickets.dropna(subset=["ticket_id", "created_date"]).where(time.isNull() | (time >= 0))
+    # Only ids with a single row are kept, so any row of an id will do.
+    row = F.first(F.struct("created_date", "resolution_time", *PREDICTORS)).alias("row")
+    ids = frozen_tickets.groupBy("ticket_id").agg(row, F.count("*").alias("rows"))
+    single, time = ids.where(F.col("rows") == 1).select("ticket_id", "row.*"), F.col("resolution_time")
+    usable = single.dropna(subset=["ticket_id", "created_date"]).where(time.isNull() | (time >= 0))
     early = F.col("created_date") <= day(train_through)
     split = F.when(time.isNull(), "score").when(early, "train").otherwise("test").alias("split")
-    return lookup(usable, single, ["ticket_id"], "inner").select("ticket_id", split, time, *PREDICTORS)
+    return usable.select("ticket_id", split, time, *PREDICTORS)
 
 
 def fit(train: DataFrame) -> DataFrame:

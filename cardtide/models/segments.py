@@ -87,8 +87,7 @@ def _logarithms(measured: DataFrame) -> DataFrame:
 
 
 def _distance(centre: list[float]) -> Column:
-    offsets = [F.col(axis) - value for axis, value in zip(_AXES, centre)]
-    return sum(offset * offset for offset in offsets)
+    return F.expr(" + ".join(f"pow({axis} - ({value}D), 2)" for axis, value in zip(_AXES, centre)))
 
 
 def _nearest(centres: Centres) -> Column:

@@ -44,7 +44,8 @@ def cases(standings: DataFrame, days: DataFrame, tickets: DataFrame, as_of: date
     waited = F.datediff("resolved_date", "created_date")
     age, follow_up = F.datediff("created_date", "first_txn_date"), F.datediff(day(as_of), "created_date")
     plausible = tickets.where(F.col("ticket_id").isNotNull() & (waited.isNull() | (waited >= 0)))
-    eligible = lookup(plausible, companies, ["company_id"], "inner").where((age > 0) & (follow_up > 2 * rules.churn_days))
+    observable = (age > 0) & (follow_up > 2 * rules.churn_days)
+    eligible = lookup(plausible, companies, ["company_id"], "inner").where(observable)
     details = F.struct("created_date", "ticket_id", "resolved_date", "ticket_type", "priority")
     firsts = eligible.groupBy(companies.columns).agg(F.min(details).alias("first"))
     firsts = materialize(firsts.select(*companies.columns, "first.*"))

@@ -51,10 +51,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def alias_groups(companies: DataFrame, cards: DataFrame) -> DataFrame:
     """Per company id, the least id and the size of the group that shared names or cards connect it to."""
     ids = with_company(companies).select("company_id").distinct()
-    holdings = cards.select("card_id", "company_id").dropna()
+    holdings = cards.select("card_id", "company_id").dropna().distinct()
     # Nearly every card has one owner; dropping those first keeps the check against the register small.
-    shared = holdings.distinct().groupBy("card_id").count().where(F.col("count") > 1).select("card_id")
-    shared_holdings = lookup(lookup(holdings, shared, ["card_id"], "left_semi"), ids, ["company_id"], "left_semi")
+    shared = holdings.groupBy("card_id").count().where(F.col("count") > 1).select("card_id")
+    shared_holdings = lookup(lookup(holdings, shared, ["card_id"], "inner"), ids, ["company_id"], "inner")
     node = F.col("company_id").alias("node")
     clues = union_all(
         [
@@ -62,7 +62,7 @@ def alias_groups(companies: DataFrame, cards: DataFrame) -> DataFrame:
             shared_holdings.select(node, F.concat(F.lit("card:"), "card_id").alias("clue")),
         ]
     )
-    links = connected_components(_link_to_least(materialize(clues.dropna()), "clue"))
+    links = connected_components(_link_to_least(materialize(clues.dropna().distinct()), "clue"))
 
     sizes = links.groupBy(F.col("parent").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     grouped = ids.join(links.withColumnRenamed("node", "company_id"), "company_id", "left").select(

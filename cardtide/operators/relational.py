@@ -44,18 +44,17 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], within: Sequence[st
     A plain ``row_number`` would sort a whole group in one task. Here each slice of the order is numbered on
     its own and shifted by the sizes of the slices before it. ``order`` must leave no ties.
     """
-    sliced = with_slices(rows, [*within, *order]).withColumn("_group", F.struct(F.lit(0), *within))
-    sliced = materialize(sliced)
+    keys = [*within, *order]
+    serials = {"_group": F.struct(F.lit(0), *within), "_serial": F.monotonically_increasing_id()}
+    sliced = materialize(with_slices(rows, keys).sortWithinPartitions(*keys).withColumns(serials))
+    stretches = sliced.groupBy("_group", "slice").agg(F.min("_serial").alias("first"), F.count("*").alias("rows"))
     group = Window.partitionBy("_group")
-    offsets = sliced.groupBy("_group", "slice").count().select(
-        "_group",
-        "slice",
-        (F.sum("count").over(group.orderBy("slice")) - F.col("count")).alias("_offset"),
-        F.sum("count").over(group).alias("out_of"),
+    earlier = F.sum("rows").over(group.orderBy("slice")) - F.col("rows")
+    shifts = stretches.select(
+        "_group", "slice", (earlier + 1 - F.col("first")).alias("_shift"), F.sum("rows").over(group).alias("out_of")
     )
-    in_slice = F.row_number().over(Window.partitionBy("_group", "slice").orderBy(*order))
-    position = (F.col("_offset") + in_slice).alias("position")
-    return sliced.join(offsets, ["_group", "slice"]).select(*rows.columns, position, "out_of")
+    position = (F.col("_serial") + F.col("_shift")).alias("position")
+    return sliced.join(shifts, ["_group", "slice"]).select(*rows.columns, position, "out_of")
 
 
 def with_each_number(rows: DataFrame, name: str, first: int, last: str) -> DataFrame:

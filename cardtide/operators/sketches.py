@@ -98,7 +98,8 @@ def frequent_values(rows: DataFrame, name: str, min_share: float) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias("sketch"),
         F.count("*").alias("total_rows"),
     )
-    merged = partial.agg(
+    # Without a grouping, Spark would also serialize the untouched sketch of an empty partition, and fail.
+    merged = partial.groupBy(F.lit(name)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("total_rows").alias("total_rows"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardtide.functions import labels
 from cardtide.functions.dates import day, each_day, month_of
-from cardtide.functions.numbers import ratio, total_count, total_volume
+from cardtide.functions.numbers import ratio, total_volume
 from cardtide.operators import kpis, support
 from cardtide.operators.activity import totals
 from cardtide.operators.relational import lookup, union_all

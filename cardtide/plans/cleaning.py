@@ -15,7 +15,7 @@ from cardtide.session import run_together
 from cardtide.sources.catalog import publish
 from cardtide.sources.inputs import Inputs
 from cardtide.sources.schemas import CARDS, COMPANIES, TICKETS, TRANSACTIONS, Entity
-from cardtide.sources.table import Table, by_month, expect_rows
+from cardtide.sources.table import Table, by_month, expect_rows, gathered
 from cardtide.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -25,10 +25,11 @@ _QUARANTINE = "quarantine"
 
 def store_cleaned(raw: DataFrame, entity: Entity, out_dir: str, **notes) -> DataFrame:
     """Replace an entity's final table, provided that as many rows were stored as there are distinct ones."""
-    seen = Observation()
-    distinct = cleaning.remove_copies(raw, entity).observe(seen, F.count("*").alias("rows"))
-    table = Table(raw.sparkSession, f"{out_dir}/{entity.clean_name}", by_month(entity.dated_by))
-    return table.replace(cleaning.convert(distinct, entity), lambda rows: expect_rows(rows, seen.get["rows"]), **notes)
+    layout, seen = by_month(entity.dated_by), Observation()
+    # Counted after the last shuffle, where Spark counts a retried task only once.
+    cleaned = gathered(cleaning.clean(raw, entity), layout).observe(seen, F.count("*").alias("distinct_rows"))
+    table = Table(raw.sparkSession, f"{out_dir}/{entity.clean_name}", layout, gather=False)
+    return table.replace(cleaned, lambda written: expect_rows(written, seen.get["distinct_rows"]), **notes)
 
 
 def store_faults(raw: DataFrame, entity: Entity, tables: Mapping[Entity, DataFrame], out_dir: str, **notes) -> None:
@@ -111,7 +112,7 @@ def support_tickets_snapshot(
 
 def _enforced(spark: SparkSession, out_dir: str, entity: Entity) -> Table:
     side = F.when(F.col("reason").isNull(), integrity.ACCEPTED).otherwise(_QUARANTINE)
-    return Table(spark, f"{out_dir}/{entity.clean_name}_enforced", side)
+    return Table(spark, f"{out_dir}/{entity.clean_name}_enforced", side, gather=False)
 
 
 def accepted_rows(spark: SparkSession, out_dir: str, entity: Entity) -> DataFrame:

@@ -123,10 +123,9 @@ def dashboard_model_export(
         {name: partial(build, model[fact], model["dim_company"]) for name, (build, fact) in measures.items()}
         | {"model_relationships": lambda: union_all(_checked(model, *link) for link in RELATIONSHIPS)}
     )
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.lit(name.split("_")[0]).alias("role"), F.count("*").alias("row_count"))
-        for name, rows in sorted(model.items())
-    )
+    sizes = union_all(rows.groupBy().count().withColumn("table_name", F.lit(name)) for name, rows in model.items())
+    role = F.substring_index("table_name", "_", 1).alias("role")
+    return sizes.select("table_name", role, F.col("count").alias("row_count"))
 
 
 def _checked(model: Mapping[str, DataFrame], fact: str, column: str, dimension: str, key: str) -> DataFrame:

@@ -63,7 +63,8 @@ class _Refresh:
         self.files_and_rules = f"{self.files} {rules}"
 
     def table(self, name: str, dated_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.out_dir}/{name}", by_month(dated_by))
+        # What is laid out by month here is read from a table that is so already.
+        return Table(self.spark, f"{self.out_dir}/{name}", by_month(dated_by), gather=False)
 
     def run(self) -> None:
         cleaned = dict(zip(ENTITIES, run_together(self.spark, [partial(self._clean, entity) for entity in ENTITIES])))

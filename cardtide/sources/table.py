@@ -40,6 +40,14 @@ def month_part(value: date) -> str:
     return value.replace(day=1).isoformat()
 
 
+def gathered(rows: DataFrame, split_by: Column | None) -> DataFrame:
+    """Bring each part's rows together, in as many tasks as its size calls for.
+
+    Otherwise every task would write a small file into every part.
+    """
+    return rows if split_by is None else rows.withColumn(_PART, split_by).hint("rebalance", _PART).drop(_PART)
+
+
 class RowCountError(RuntimeError):
     """A table was written with other rows than its source holds."""
 
@@ -71,11 +79,13 @@ class Table:
     """A table made of named parts, which can be replaced singly. One writer at a time is assumed.
 
     ``split_by`` names the part of each row, in letters, digits, '-' and '_'. It should have few values.
+    Turn ``gather`` off for rows that come grouped by part already, to spare them a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, split_by: Column | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, split_by: Column | None = None, gather: bool = True) -> None:
         self.spark = spark
         self.split_by = split_by
+        self.gather = gather
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -134,9 +144,9 @@ class Table:
             raise ValueError(f"rows for parts {sorted(strays)} of {self.path}, which are not being replaced")
         self._commit(before.followed_by(rows, emptied | written, notes, dropping))
 
-    def put(self, part: str, rows: DataFrame, **notes) -> None:
+    def put(self, part: str, rows: DataFrame, dropping: Container[str] = (), **notes) -> None:
         """Store ``rows`` as one part. Putting a name again replaces it, so a retried append adds nothing."""
-        self._commit(self.version().followed_by(rows, {part: self._write(rows)}, notes))
+        self._commit(self.version().followed_by(rows, {part: self._write(rows)}, notes, dropping))
 
     def unused_folders(self) -> list[str]:
         """Folders that only earlier versions or unfinished writes use. Ask while nothing is writing."""
@@ -158,6 +168,7 @@ class Table:
     def _write_parts(self, rows: DataFrame) -> dict[str, str]:
         if self.split_by is None:
             return {_WHOLE: self._write(rows)}
+        rows = gathered(rows, self.split_by) if self.gather else rows
         folder = self._write(rows.withColumn(_PART, self.split_by), _PART)
         names = self._folder.names(f"{folder}/{_PART}=*")
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}

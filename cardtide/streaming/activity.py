@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardtide.functions.dates import month_of
 from cardtide.functions.numbers import total_volume
-from cardtide.functions.text import code
+from cardtide.functions.text import code, packed
 from cardtide.operators import cleaning
 from cardtide.operators.activity import qualifying_raw, with_company
 from cardtide.operators.relational import union_all
@@ -32,7 +32,7 @@ def company_month_activity(
     spending = with_company(qualifying_raw(transactions, rules)).withColumn("period_date", month_of("transaction_date"))
     distinct = first_arrivals(spending, row_digest(TRANSACTIONS.columns), *keys, "transaction_date", "amount")
     payments = cleaning.convert(distinct, TRANSACTIONS)
-    first_uses = spending.select(*keys, "card_id").dropDuplicates()
+    first_uses = first_arrivals(spending, packed([*keys, "card_id"]), *keys, "card_id")
     months = union_all([payments, first_uses]).groupBy(keys).agg(
         F.count("amount").alias("transactions"),
         total_volume("amount").alias("transaction_volume"),

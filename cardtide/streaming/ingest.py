@@ -10,7 +10,7 @@ from cardtide.sources import csv_files
 from cardtide.sources.schemas import TRANSACTIONS, Entity
 from cardtide.sources.table import Table, by_month
 from cardtide.sources.upserts import KeyedTable
-from cardtide.streaming.runtime import LiveTable, first_arrivals, row_digest, start
+from cardtide.streaming.runtime import LiveTable, append_batch, first_arrivals, row_digest, start
 
 
 def load_lines(lines: DataFrame, out_dir: str, entity: Entity = TRANSACTIONS, every: str | None = None) -> LiveTable:
@@ -38,8 +38,8 @@ def _load(
     def load(batch: DataFrame, batch_id: int) -> None:
         classified = exports.classify(as_lines(batch), [entity]).persist()
         try:
-            raw.put(f"batch-{batch_id}", exports.loaded_rows(classified, entity))
-            rejected.put(f"batch-{batch_id}", exports.rejected_lines(classified))
+            append_batch(raw, exports.loaded_rows(classified, entity), batch_id)
+            append_batch(rejected, exports.rejected_lines(classified), batch_id)
         finally:
             classified.unpersist()
 

@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cardtide.functions import labels
 from cardtide.functions.dates import day
@@ -47,7 +48,7 @@ class _Histories:
     def as_of(self) -> date | None:
         return self.table.date_note("as_of")
 
-    def follow(self, every: str | None, after_batch: Callable[[], object] = lambda: None):
+    def follow(self, every: str | None, after_batch: Callable[[], object] = lambda: None) -> StreamingQuery:
         """Start the query that keeps the histories current."""
 
         def on_batch(events: DataFrame, batch_id: int) -> None:
@@ -85,7 +86,9 @@ class _Histories:
         spent = arrived.groupBy("company_id").agg(F.lit(True).alias("spent"))
         flag = labels.churn_flag(F.datediff(day(as_of), "last_txn_date"), self.rules)
         due = self.read().join(spent, "company_id", "left").where(F.col("spent") | (flag != F.col("churn_flag")))
-        last_day = F.struct(F.col("last_txn_date").alias("transaction_date"), F.lit(0).alias("transactions"), F.lit(0).alias("volume"))
+        # The last date takes part as a day without transactions.
+        nothing = [F.lit(0).alias("transactions"), F.lit(0).alias("volume")]
+        last_day = F.struct(F.col("last_txn_date").alias("transaction_date"), *nothing)
         known = due.select("company_id", F.inline(F.concat("early_days", F.array(last_day))))
         return self._summarize(union_all([known, arrived]), as_of)
 
@@ -128,9 +131,8 @@ def risk_alerts(
 
     def current() -> DataFrame:
         standings = features.with_standing(histories.read().join(companies, "company_id"), histories.as_of(), rules)
-        return risk.early_stage_risk(standings, rules).where(F.col("risk_label") == labels.HIGH_RISK).select(
-            "company_id", "days_since_first_txn", "life_cycle_bucket", "transactions", "days_since_last_txn", "benchmark"
-        )
+        high = risk.early_stage_risk(standings, rules).where(F.col("risk_label") == labels.HIGH_RISK)
+        return high.drop("company_name", "total_volume", "risk_label")
 
     alerts = Table(transactions.sparkSession, f"{out_dir}/risk_alerts")
     alerts.create(current().schema)

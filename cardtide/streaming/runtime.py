@@ -1,8 +1,10 @@
 """Reading, deduplicating and starting streams."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -48,8 +50,19 @@ def row_digest(columns: Sequence[str]) -> Column:
 
 
 def first_arrivals(rows: DataFrame, digest: Column, *columns: Column | str) -> DataFrame:
-    """The given columns of the first row with each digest. Only they and the digest are shuffled."""
-    return rows.select(digest.alias("_digest"), *columns).dropDuplicates(["_digest"]).drop("_digest")
+    """The given columns of the first row with each digest. Only they and the digest are shuffled.
+
+    Unlike a batch ``distinct``, a stream's ``dropDuplicates`` does not combine before its shuffle, so a flood
+    of copies would all reach one task. Each Arrow batch of rows therefore drops its own copies first.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch.column(0)
+            yield batch.take(pc.index_in(digests.unique(), digests))
+
+    keyed = rows.select(digest.alias("_digest"), *columns)
+    return keyed.mapInArrow(thinned, keyed.schema).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, table_path: str, every: str | None) -> StreamingQuery:
@@ -67,6 +80,14 @@ def start(spark: SparkSession, writer: DataStreamWriter, table_path: str, every:
             spark.conf.unset(name)
 
 
+def append_batch(table: Table, rows: DataFrame, batch_id: int, bundle: int = 100) -> None:
+    """Append a batch's rows exactly once, and merge every ``bundle`` batches into one part with larger files."""
+    earlier = {name for name in table.version().parts if name.startswith("batch-")} - {f"batch-{batch_id}"}
+    if len(earlier) >= bundle:
+        table.put(f"before-{batch_id}", table.read(earlier), dropping=earlier)
+    table.put(f"batch-{batch_id}", rows)
+
+
 def with_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     """Stamp rows with the batch that produced them, by which a later batch overrides an earlier one."""
     return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))

@@ -25,7 +25,7 @@ def long_tail_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["empty_dir", "messy_dir", "long_tail_dir"])
-def folder(request) -> str:
+def folder(request, many_slices) -> str:
     return request.getfixturevalue(request.param)
 
 

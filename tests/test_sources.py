@@ -1,6 +1,5 @@
 import random
 from datetime import date, timedelta
-from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb

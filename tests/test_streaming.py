@@ -15,7 +15,7 @@ from cardtide.sources.schemas import EXPORT_LINES, TICKET_UPDATES, TICKETS, TRAN
 from cardtide.sources.table import Table
 from cardtide.streaming import ingest
 from cardtide.streaming.landing import Landing
-from cardtide.streaming.runtime import read_stream
+from cardtide.streaming.runtime import append_batch, read_stream
 from tests.compare import assert_same_rows, by_key, rows
 from tests.failures import stopping_at
 from tests.made_up import ago, company, export_file, messy_tables, payments, ticket, update, write_table
@@ -75,6 +75,14 @@ def test_csv_files_are_loaded_as_they_land(spark, landing, out):
     assert rows(Table(spark, f"{out}/transactions_raw_rejected").read(), "line_no") == [(4,), (4,), (5,), (5,)]
 
 
+def test_appended_batches_are_bundled_without_losing_or_repeating_rows(spark, out):
+    table = Table(spark, out)
+    for batch_id in [0, 1, 2, 3, 3, 4, 4]:
+        append_batch(table, spark.range(batch_id, batch_id + 1), batch_id, bundle=3)
+    assert rows(table.read()) == [(number,) for number in range(5)]
+    assert set(table.version().parts) == {"before-3", "batch-3", "batch-4"}
+
+
 def test_copies_are_dropped_across_restarts(landing, deliver, messy, batch):
     for delivery in thirds(messy["transactions"]):
         deliver(TRANSACTIONS, delivery)
