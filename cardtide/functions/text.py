@@ -50,7 +50,6 @@ def name_signature(name: Column) -> Column:
 
 def packed(columns: Iterable[str]) -> Column:
     """Several columns as one binary value, which two rows share exactly if they are equal in all of them."""
-    # Neither byte occurs in UTF-8, so no text can imitate a separator or a null.
-    separator, null = F.lit(b"\xff").cast("string"), F.lit(b"\xfe").cast("string")
-    values = [F.coalesce(F.col(name).cast("string"), null) for name in columns]
-    return F.call_function("concat_ws", separator, *values).cast("binary")
+    # The bytes FF and FE never occur in UTF-8, so no text can imitate the separator or a null.
+    values = ", ".join(f"coalesce(string(`{name}`), string(X'FE'))" for name in columns)
+    return F.expr(f"binary(concat_ws(string(X'FF'), {values}))")

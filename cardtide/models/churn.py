@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -102,6 +103,19 @@ def _ridge_weights(rows: DataFrame, terms: Sequence[str], penalty: float) -> dic
     scaled = rows.select("churned", *Scaling.fit(rows, terms).columns())
     points = VectorAssembler(inputCols=list(terms), outputCol="features").transform(scaled)
     # MLlib's penalty is half of regParam times the sum of squares.
-    solver = LogisticRegression(labelCol="churned", regParam=2 * penalty, standardization=False, tol=1e-9)
-    model = solver.fit(points)
-    return {"intercept": model.intercept, **dict(zip(terms, model.coefficients.toArray().tolist()))}
+    model = LogisticRegression(labelCol="churned", regParam=2 * penalty, standardization=False).fit(points)
+    weights = np.array([model.intercept, *model.coefficients.toArray()])
+    return dict(zip(["intercept", *terms], _newton_step(scaled, terms, weights, penalty).tolist()))
+
+
+def _newton_step(scaled: DataFrame, terms: Sequence[str], weights: np.ndarray, penalty: float) -> np.ndarray:
+    """MLlib stops near the minimum, at a point that varies with partitioning; this step goes the rest of the way."""
+    inputs = [F.lit(1.0), *map(F.col, terms)]
+    logit = sum(value * weight for value, weight in zip(inputs, weights.tolist()))
+    chance = F.col("chance")
+    error, curvature = chance - F.col("churned"), chance * (1 - chance)
+    gradient = F.array(*[F.avg(error * value) for value in inputs])
+    hessian = F.array(*[F.array(*[F.avg(curvature * one * other) for other in inputs]) for one in inputs])
+    gradient, hessian = scaled.withColumn("chance", 1 / (1 + F.exp(-logit))).agg(gradient, hessian).first()
+    ridge = 2 * penalty * np.diag([0] + [1] * len(terms))
+    return weights - np.linalg.solve(hessian + ridge, gradient + ridge @ weights)

@@ -86,19 +86,20 @@ def _logarithms(measured: DataFrame) -> DataFrame:
     return measured.withColumns({axis: F.log1p(name) for axis, name in zip(_AXES, MEASURES)})
 
 
-def _distance(centre: list[float]) -> Column:
-    return F.expr(" + ".join(f"pow({axis} - ({value}D), 2)" for axis, value in zip(_AXES, centre)))
+def _distance(centre: list[float]) -> str:
+    return " + ".join(f"pow({axis} - ({value}D), 2)" for axis, value in zip(_AXES, centre))
 
 
 def _nearest(centres: Centres) -> Column:
+    """The segment whose centre is nearest; of equally near ones the lowest."""
     if not centres:
         return F.lit(None).cast("int")
-    choices = [F.struct(_distance(centre), F.lit(segment).alias("segment")) for segment, centre in centres.items()]
-    return F.array_min(F.array(*choices))["segment"]
+    choices = ", ".join(f"struct({_distance(centre)}, {segment} AS segment)" for segment, centre in centres.items())
+    return F.expr(f"array_min(array({choices})).segment")
 
 
-def _mean() -> Column:
-    return F.array(*[F.avg(axis) for axis in _AXES]).alias("mean")
+def _per_axis(aggregate: str) -> Column:
+    return F.expr(f"array({', '.join(f'{aggregate}({axis})' for axis in _AXES)})")
 
 
 def _band_means(points: DataFrame, bands: int) -> Centres:
@@ -107,7 +108,7 @@ def _band_means(points: DataFrame, bands: int) -> Centres:
     size, larger = F.floor(companies / bands), companies % bands
     band = F.when(index < larger * (size + 1), index / (size + 1)).otherwise(F.try_divide(index - larger, size))
     ordered = numbered(points, ["transactions", "company_id"])
-    return dict(ordered.groupBy((F.floor(band) + 1).cast("int")).agg(_mean()).collect())
+    return dict(ordered.groupBy((F.floor(band) + 1).cast("int")).agg(_per_axis("avg")).collect())
 
 
 def _assignment(points: DataFrame, centres: Centres, previous: Centres) -> list[Row]:
@@ -115,13 +116,14 @@ def _assignment(points: DataFrame, centres: Centres, previous: Centres) -> list[
     assigned = points.select(*_AXES, _nearest(centres).alias("segment"), _nearest(previous).alias("before"))
     return assigned.groupBy("segment").agg(
         F.count("*").alias("size"),
-        _mean(),
+        _per_axis("avg").alias("mean"),
         F.count_if(F.col("segment") != F.col("before")).alias("moved"),
-        (F.array(*map(F.min, _AXES)) != F.array(*map(F.max, _AXES))).alias("mixed"),
+        (_per_axis("min") != _per_axis("max")).alias("mixed"),
     ).collect()
 
 
 def _outermost(points: DataFrame, centres: Centres, group: Row) -> list[float]:
     """The point of a segment that lies farthest from its mean: the seed for a segment that ran empty."""
     members = points.where(_nearest(centres) == group.segment)
-    return members.agg(F.max(F.struct(_distance(group.mean), F.array(*_AXES).alias("point")))["point"]).first()[0]
+    by_distance = F.struct(F.expr(_distance(group.mean)), F.array(*_AXES).alias("point"))
+    return members.agg(F.max(by_distance)["point"]).first()[0]

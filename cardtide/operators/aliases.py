@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardtide.functions import labels
 from cardtide.functions.text import name_signature
 from cardtide.operators.activity import with_company
 from cardtide.operators.relational import lookup, union_all
+from cardtide.rules import Rules
 from cardtide.sources.workspace import materialize
 
 
@@ -69,3 +71,14 @@ def alias_groups(companies: DataFrame, cards: DataFrame) -> DataFrame:
         "company_id", F.coalesce("parent", "company_id").alias("group_id")
     )
     return lookup(grouped, sizes, ["group_id"]).fillna({"group_size": 1})
+
+
+def business_flags(groups: DataFrame, standings: DataFrame, rules: Rules) -> DataFrame:
+    """Per alias group: its registrations, how many of them look churned, and the flag of the business as a whole."""
+    return groups.join(standings, "company_id").groupBy("group_id").agg(
+        F.count("*").alias("registrations"),
+        F.count_if(F.col("churn_flag") == labels.CHURNED).alias("churned_registrations"),
+        F.min("first_txn_date").alias("first_txn_date"),
+        F.max("last_txn_date").alias("last_txn_date"),
+        labels.churn_flag(F.min("days_since_last_txn"), rules).alias("churn_flag"),
+    )

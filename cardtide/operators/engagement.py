@@ -45,13 +45,12 @@ def engagement(spending: DataFrame, companies: DataFrame, rules: Rules) -> DataF
 
     That share is taken of all cards ever used, so a new card lowers it in earlier months too.
     """
-    activity = materialize(monthly_activity(spending))
+    activity = materialize(monthly_activity(spending).join(activated_cards(spending), "company_id", "left"))
     utilization = rounded_ratio("active_cards", "activated_cards", 2).cast("decimal(3,2)")
     label = labels.engagement_label(F.col("transactions"), F.col("avg_txns_month"), utilization, rules)
     # The averages are one row per calendar month, hence safe to broadcast.
     return (
         activity.join(F.broadcast(monthly_average(activity)), "period_date")
-        .join(activated_cards(spending), "company_id", "left")
         .join(companies.select("company_id", "company_name"), "company_id", "left")
         .select(
             "period_date",

@@ -84,16 +84,29 @@ def exact_dedup(spark: SparkSession, data_dir: str, entity: Entity = TRANSACTION
     return cleaning.remove_copies(Inputs(spark, data_dir).read(entity), entity)
 
 
+def _closed_months(spark: SparkSession, out_dir: str | None) -> Table:
+    return Table(spark, f"{output_folder(spark, out_dir)}/trim_last_month", by_month(TRANSACTIONS.dated_by))
+
+
 def trim_last_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the cleaned transactions without their latest calendar month, which may be incomplete."""
-    table = Table(spark, f"{output_folder(spark, out_dir)}/trim_last_month", by_month(TRANSACTIONS.dated_by))
-    return table.replace(Portfolio(spark, data_dir).transactions)
+    return _closed_months(spark, out_dir).replace(Portfolio(spark, data_dir).transactions)
+
 
+def qualifying_transactions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish the spending of the closed months, on which all engagement measures rest, as a view.
 
-def qualifying_transactions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Publish the spending of the closed months, on which all engagement measures rest, as a view."""
-    closed = publish("trim_last_month", Portfolio(spark, data_dir).transactions)
-    return publish("qualifying_transactions", activity.qualifying(closed, rules))
+    The view lies over the snapshot ``trim_last_month``. With ``out_dir`` that is the one stored there, which
+    is taken now if there is none yet; otherwise it is a view itself.
+    """
+    if out_dir is None:
+        snapshot = Portfolio(spark, data_dir).transactions
+    else:
+        stored = _closed_months(spark, out_dir)
+        snapshot = stored.read() if stored.exists() else trim_last_month(spark, data_dir, out_dir)
+    return publish("qualifying_transactions", activity.qualifying(publish("trim_last_month", snapshot), rules))
 
 
 def qualifying_transactions_untrimmed(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

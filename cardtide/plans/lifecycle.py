@@ -107,3 +107,9 @@ def company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the company ids that chains of shared names and cards show to be one business."""
     inputs = Inputs(spark, data_dir)
     return aliases.alias_groups(inputs.read(COMPANIES), inputs.read(CARDS))
+
+
+def churn_by_business(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Flag churn per business instead of per id, so that one that carries on under a new id is not lost."""
+    standings = Portfolio(spark, data_dir, rules).standings
+    return aliases.business_flags(company_alias_groups(spark, data_dir), standings, rules)

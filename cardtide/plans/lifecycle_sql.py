@@ -92,3 +92,11 @@ reached AS (
 )
 SELECT company_id, min(one) AS group_id, count(*) AS group_size FROM reached GROUP BY ALL
 """
+
+CHURN_BY_BUSINESS = f"""
+SELECT group_id, group_size AS registrations, count(*) FILTER (flag = 'churned') AS churned_registrations,
+       min(first_txn_date) AS first_txn_date, max(last_txn_date) AS last_txn_date,
+       arg_min(flag, list_position(['unchurned', 'churned', 'not_activated'], flag)) AS churn_flag
+FROM ({COMPANY_ALIAS_GROUPS})
+JOIN ({CLOSED_MONTHS} SELECT * RENAME (churn_flag AS flag) FROM accounts) USING (company_id) GROUP BY ALL
+"""

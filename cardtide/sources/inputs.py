@@ -45,10 +45,10 @@ class Inputs:
         """The table with its declared columns."""
         path = self._locate(table)
         if path.endswith(".parquet"):
-            return self.spark.read.schema(table.schema).parquet(path).select(table.columns)
+            return self.spark.read.schema(table.schema).parquet(path).to(table.schema)
         if path.endswith(".csv"):
             return read_csv(self.spark, path, table)
-        return Table(self.spark, path).read().select(table.columns)
+        return Table(self.spark, path).read().to(table.schema)
 
     def entities(self) -> dict[Entity, DataFrame]:
         """The four raw business tables."""

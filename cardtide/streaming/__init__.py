@@ -2,7 +2,8 @@
 
 Each takes streaming DataFrames and an output folder, starts a query, and returns a ``LiveTable``. With
 ``every`` (such as "1 minute") the query keeps running; without it, it works off what has arrived and ends.
-Started again on the same folder, it resumes without losing or repeating rows.
+Started again on the same folder, it resumes without losing or repeating rows. What it has counted so far
+follows the rules of that time, so use a new folder after changing what qualifies or the activation windows.
 
 There are no watermarks: transactions arrive months late and their copies later still, and all must count
 exactly once. The price is state that grows with history, at 32 bytes of key per row, kept in RocksDB.

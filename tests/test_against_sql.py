@@ -1,5 +1,8 @@
 """Every job whose result plain SQL can state, held against DuckDB: names, types and rows."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardtide.plans import (
@@ -74,6 +77,7 @@ SQL_OF_JOB = {
     lifecycle.features_ranked: lifecycle_sql.FEATURES_RANKED,
     lifecycle.card_usage: lifecycle_sql.CARD_USAGE,
     lifecycle.company_alias_groups: lifecycle_sql.COMPANY_ALIAS_GROUPS,
+    lifecycle.churn_by_business: lifecycle_sql.CHURN_BY_BUSINESS,
     engagement.company_month_activity: engagement_sql.COMPANY_MONTH_ACTIVITY,
     engagement.activated_cards: engagement_sql.ACTIVATED_CARDS,
     engagement.monthly_average_activity: engagement_sql.MONTHLY_AVERAGE_ACTIVITY,
@@ -121,8 +125,27 @@ SQL_OF_JOB = {
 }
 
 
-@pytest.mark.parametrize("folder", ["messy_dir", "empty_dir"])
+def compare(spark, job, data_dir: str) -> None:
+    result = job(spark, data_dir)
+    assert_matches_sql(result, SQL_OF_JOB[job], data_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start the selected comparisons side by side, each with its own views; on small data they mostly wait."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    folders = {name: request.getfixturevalue(name) for name in {case["folder"] for case in cases}}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["job"], case["folder"]): pool.submit(compare, spark.newSession(), case["job"], folders[case["folder"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["small_sample_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_job_agrees_with_sql(spark, request, job, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
+def test_job_agrees_with_sql(comparisons, job, folder):
+    comparisons[job, folder].result()

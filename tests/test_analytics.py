@@ -60,6 +60,12 @@ def test_thirty_silent_days_are_not_yet_churn_but_no_longer_recent(spark, data):
     assert rows(lifecycle.active_companies_recent(spark, folder)) == [(ago(0), 2)]
 
 
+def test_a_business_that_carries_on_under_a_new_id_has_not_churned(spark, data):
+    companies = [company("A", company_name="Same, Ltd."), company("B", company_name="SAME LTD")]
+    folder = data(companies=companies, transactions=payments("A", 200, 90) + payments("B", 80, 2) + month_close())
+    assert rows(lifecycle.churn_by_business(spark, folder)) == [("A", 2, 1, ago(200), ago(2), "unchurned")]
+
+
 def test_new_customers_meet_the_benchmark_of_their_own_bucket(spark, data):
     retained = payments("R1", 100, 100, 100, 100, 75, 75, 0) + payments("R2", 61, 0)
     new = payments("steady", 5, 4, 3) + payments("slow", 20, 2) + payments("silent", 16, 16, 15, 15)

@@ -85,6 +85,14 @@ def test_cleaning_replaces_its_table_and_reports_faults_without_removing_rows(sp
     assert "cards_raw.card_id: duplicate_key in 2 rows" in caplog.text
 
 
+def test_the_spending_view_changes_only_when_the_snapshot_is_taken_again(spark, data, out):
+    assert cleaning.qualifying_transactions(spark, data(transactions=payments("A", 40, 5)), out).count() == 1
+    folder = data(transactions=payments("A", 70, 40, 5))
+    assert cleaning.qualifying_transactions(spark, folder, out).count() == 1
+    cleaning.trim_last_month(spark, folder, out)
+    assert cleaning.qualifying_transactions(spark, folder, out).count() == 2
+
+
 def test_enforced_tables_hold_their_keys_and_account_for_every_row(spark, messy_dir, out):
     outcomes = rows(cleaning.enforce_keys(spark, messy_dir, out))
     accepted = {entity: cleaning.accepted_rows(spark, out, entity) for entity in ENTITIES}
