@@ -84,7 +84,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return refresh.sql_views(spark, options.data, _rules(options), options.query)
+    if not options.out:
+        return refresh.sql_views(spark, options.data, _rules(options), options.query)
+    refresh.full_refresh(spark, options.data, options.out, rules=_rules(options))
+    return spark.sql(options.query)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -149,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", parents=[on_data], help="run SQL over the reporting views")
     sql.add_argument("query")
+    sql.add_argument("--out", help="answer from the refresh stored here, after bringing it up to date")
     sql.set_defaults(action=_sql)
 
     stream = commands.add_parser("stream", parents=[on_data], help="start or resume a streaming job")

@@ -106,4 +106,6 @@ def currency_mix(spending: DataFrame) -> DataFrame:
     month = month_of("transaction_date").alias("period_date")
     mix = materialize(spending.groupBy(month, "currency").agg(*totals()))
     months = mix.groupBy("period_date").agg(F.sum("volume").alias("month_volume"))
-    return mix.join(months, "period_date").select(*mix.columns, ratio("volume", "month_volume").alias("share"))
+    share = ratio("volume", "month_volume").alias("share")
+    # The totals are one row per calendar month, hence safe to broadcast.
+    return mix.join(F.broadcast(months), "period_date").select(*mix.columns, share)

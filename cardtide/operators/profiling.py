@@ -63,12 +63,13 @@ def blank_profile(raw: DataFrame, entity: Entity) -> DataFrame:
 
     def profile(name: str) -> Column:
         value = F.col(name)
+        empty, spaces = F.count_if(value == ""), F.count_if(value.startswith(" ") & (F.ltrim(value) == ""))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_if(value == "").alias("empty_count"),
-            F.count_if((value != "") & (F.trim(value) == "")).alias("spaces_count"),
-            F.count_if(F.trim(value) != "").alias("filled_count"),
+            (F.count("*") - F.count(value)).alias("null_count"),
+            empty.alias("empty_count"),
+            spaces.alias("spaces_count"),
+            (F.count(value) - empty - spaces).alias("filled_count"),
             F.min(value).alias("min_value"),
         )
 

@@ -29,15 +29,19 @@ def _by_task_set(rows: DataFrame, *groups: Column | str) -> GroupedData:
     return rows.withColumn("_task_set", F.spark_partition_id() % _FAN_IN).groupBy(*groups, "_task_set")
 
 
+def _hashed(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace values by their hashes, which admits every type to a sketch, and '' too, which it would ignore."""
+    return rows.withColumns({name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in names})
+
+
 def _distinct_sketch(name: str) -> Column:
-    # Hashing first admits every column type, and '' too, which the sketch would ignore.
-    return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _REGISTER_BITS).alias(name)
+    return F.hll_sketch_agg(name, _REGISTER_BITS).alias(name)
 
 
 def column_cardinalities(raw: DataFrame, entity: Entity) -> DataFrame:
     """Per column: the exact number of non-null rows and an estimate of the distinct values."""
     filled = F.struct(*[F.count(name).alias(name) for name in entity.columns]).alias("filled")
-    partial = _by_task_set(raw).agg(filled, *map(_distinct_sketch, entity.columns))
+    partial = _by_task_set(_hashed(raw, entity.columns)).agg(filled, *map(_distinct_sketch, entity.columns))
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -51,7 +55,8 @@ def column_cardinalities(raw: DataFrame, entity: Entity) -> DataFrame:
 
 def monthly_sketches(spending: DataFrame) -> DataFrame:
     """One row per month: its transactions, and mergeable sketches of its companies and cards."""
-    partial = _by_task_set(spending, month_of("transaction_date").alias("month")).agg(
+    hashes = _hashed(spending, ["company_id", "card_id"])
+    partial = _by_task_set(hashes, month_of("transaction_date").alias("month")).agg(
         F.count("*").alias("transactions"), _distinct_sketch("company_id"), _distinct_sketch("card_id")
     )
     return partial.groupBy("month").agg(

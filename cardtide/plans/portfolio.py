@@ -17,15 +17,21 @@ class Portfolio:
     """The customer base as the raw tables of a data folder describe it.
 
     By default it ends with the last closed month, as the reports do. With ``open_month`` it runs up to the
-    newest transaction.
+    newest transaction, and with ``until`` up to that date.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, open_month: bool = False
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        rules: Rules = DEFAULT_RULES,
+        open_month: bool = False,
+        until: date | None = None,
     ) -> None:
         self.inputs = Inputs(spark, data_dir)
         self.rules = rules
-        self.open_month = open_month
+        self._to_newest = open_month and not until
+        self._until = until
 
     def cleaned(self, entity: Entity, keep: Sequence[str] | None = None) -> DataFrame:
         return cleaning.clean(self.inputs.read(entity), entity, keep)
@@ -34,12 +40,12 @@ class Portfolio:
     def as_of(self) -> date | None:
         """The reporting date: that of the last transaction covered, whatever its status."""
         raw = self.inputs.read(TRANSACTIONS)
-        return activity.newest_date(raw) if self.open_month else activity.last_closed_date(raw)
+        return activity.newest_date(raw) if self._to_newest else self._until or activity.last_closed_date(raw)
 
     @cached_property
     def _covered(self) -> DataFrame:
         raw = self.inputs.read(TRANSACTIONS)
-        return raw if self.open_month else activity.through(raw, self.as_of)
+        return raw if self._to_newest else activity.through(raw, self.as_of)
 
     @cached_property
     def transactions(self) -> DataFrame:

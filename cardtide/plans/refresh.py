@@ -161,7 +161,10 @@ def _sizes(spark: SparkSession, relations: dict[str, DataFrame]) -> DataFrame:
 
 
 def register_views(portfolio: Portfolio) -> None:
-    """Publish RELATIONS as views straight over the raw tables, for a session without a stored refresh."""
+    """Publish RELATIONS as views over the raw tables, for a session without a stored refresh.
+
+    The per-company summaries are computed now, so that queries across them do not each clean the transactions.
+    """
     for entity in ENTITIES:
         publish(entity.clean_name, portfolio.cleaned(entity))
     publish("trim_last_month", portfolio.transactions)
@@ -169,8 +172,10 @@ def register_views(portfolio: Portfolio) -> None:
     publish("support_tickets_snapshot", portfolio.frozen_tickets)
     portfolio.share_spending()
     publish("features", features.analysis_view(portfolio.features, portfolio.rules))
-    publish("features_dashboard", portfolio.dashboard_features)
-    publish("company_month_engagement", portfolio.engagement)
+    summaries = [lambda: portfolio.dashboard_features, lambda: portfolio.engagement]
+    dashboard, labelled = run_together(portfolio.inputs.spark, summaries)
+    publish("features_dashboard", dashboard)
+    publish("company_month_engagement", labelled)
     publish("early_stage_risk", portfolio.risks)
 
 

@@ -12,14 +12,14 @@ def publish(name: str, rows: DataFrame) -> DataFrame:
 
 
 def publish_in_catalog(database: str, name: str, table: Table) -> None:
-    """Point a permanent view at the table's current files, for other sessions and dashboard tools."""
-    folders = sorted(filter(None, table.version().parts.values()))
-    if folders:
-        files = _quoted(table.path + "/{" + ",".join(folders) + "}")
-        query = f"SELECT * FROM parquet.{files}"
+    """Point a permanent view, for other sessions and dashboard tools, at a table that was written whole."""
+    columns, folder = {_quoted(column): kind for column, kind in table.read().dtypes}, table.whole_folder()
+    if folder:
+        query = f"SELECT {', '.join(columns)} FROM parquet.{_quoted(folder)}"
     else:
-        columns = ", ".join(f"CAST(NULL AS {kind}) AS {_quoted(column)}" for column, kind in table.read().dtypes)
-        query = f"SELECT {columns} WHERE false"
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in columns.items())
+        query = f"SELECT {nulls} WHERE false"
+    table.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     table.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {query}")
 
 

@@ -9,9 +9,10 @@ class Folder:
     """A folder, seen through the session's Hadoop configuration. Nothing here deletes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        location = self._hadoop_path(str(path))
+        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(location).toString().rstrip("/")
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))

@@ -148,6 +148,13 @@ class Table:
         """Store ``rows`` as one part. Putting a name again replaces it, so a retried append adds nothing."""
         self._commit(self.version().followed_by(rows, {part: self._write(rows)}, notes, dropping))
 
+    def whole_folder(self) -> str | None:
+        """The one Parquet folder of a table last written by ``replace``, for any engine to read; None if empty."""
+        writes = {folder and folder.partition(f"/{_PART}=")[0] for folder in self.version().parts.values()}
+        if len(writes) > 1 or None in writes:
+            raise ValueError(f"{self.path} has been changed part by part")
+        return f"{self.path}/{writes.pop()}" if writes else None
+
     def unused_folders(self) -> list[str]:
         """Folders that only earlier versions or unfinished writes use. Ask while nothing is writing."""
         used = set(self.version().parts.values())

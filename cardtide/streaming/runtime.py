@@ -13,6 +13,7 @@ from cardtide.functions.text import packed
 from cardtide.sources.schemas import Input
 from cardtide.sources.table import Table
 from cardtide.sources.upserts import KeyedTable
+from cardtide.sources.workspace import is_local
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
@@ -69,11 +70,15 @@ def start(spark: SparkSession, writer: DataStreamWriter, table_path: str, every:
     """Start a query with its checkpoint beside its table, and its state off the heap unless set otherwise."""
     writer = writer.option("checkpointLocation", f"{table_path}_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Partitions of state are never merged, and each is a database of its own; 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings when it starts, so the session itself can be left as it was.
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         return writer.start()
     finally:
         for name in unset:

@@ -38,8 +38,9 @@ def test_options_that_would_have_no_effect_are_refused(folder, extra):
         cli.main(["run", "churn_flags", "--data", folder, *extra])
 
 
-def test_sql_is_answered_over_the_views(folder, capsys):
-    cli.main(["sql", "--data", folder, "SELECT company_name FROM features"])
+@pytest.mark.parametrize("stored", [False, True])
+def test_sql_is_answered_over_the_views(folder, out, capsys, stored):
+    cli.main(["sql", "--data", folder, *(["--out", out] if stored else []), "SELECT company_name FROM features"])
     assert "FIRM A" in capsys.readouterr().out
 
 

@@ -50,8 +50,10 @@ def test_replacing_parts_leaves_the_files_of_the_others(spark, table):
     assert ids(table.read()) == [0, 5, 11]
     assert table.version().parts["0"] == before["0"]
     assert sorted(table.unused_folders()) == [f"{table.path}/{before[part]}" for part in "12"]
-    with pytest.raises(ValueError):
+    with pytest.raises(ValueError, match="not being replaced"):
         table.replace_parts(["1"], spark.range(9, 11))
+    with pytest.raises(ValueError, match="part by part"):
+        table.whole_folder()
 
 
 def test_putting_a_part_again_replaces_it(spark, table):
@@ -74,8 +76,8 @@ def test_a_table_that_was_never_written_cannot_be_read(table):
 @pytest.mark.parametrize("size", [0, 25])
 def test_a_catalog_view_is_visible_to_other_sessions(spark, table, size):
     table.replace(spark.range(size))
-    publish_in_catalog("default", "numbers", table)
-    view = spark.newSession().table("default.numbers")
+    publish_in_catalog("reporting", "numbers", table)
+    view = spark.newSession().table("reporting.numbers")
     assert view.dtypes == [("id", "bigint")] and ids(view) == list(range(size))
 
 
