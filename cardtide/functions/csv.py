@@ -7,23 +7,17 @@ line has to notice them, so fields are matched with a pattern instead.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted or a plain field and its comma. \G ties each match to the end of the previous one, and the
-# possessive quantifiers keep the work linear in the length of the line.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+# A quoted or a plain field. The possessive quantifiers keep the work linear in the length of the line.
+_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as written, quotes included, up to the first misplaced quote."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """The values of a line's fields, unquoted but not trimmed; null if a quote is stray or unclosed."""
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, F.transform(as_written, _unquote))
 
 
-def covers_line(fields: Column, line: Column) -> Column:
-    """Whether splitting reached the end of the line, that is, no quote is stray or unclosed."""
-    return F.array_join(fields, ",") == line
-
-
-def unquote(field: Column) -> Column:
-    """A field's value: outer quotes removed, and doubled quotes made single."""
+def _unquote(field: Column) -> Column:
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

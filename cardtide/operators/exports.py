@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardtide.functions.csv import covers_line, split_fields, unquote
+from cardtide.functions.csv import split_fields
 from cardtide.functions.numbers import total_count
 from cardtide.functions.text import is_unreadable, parse
 from cardtide.sources.schemas import ENTITIES, EXPORT_LINES, TEXT, Entity
@@ -21,13 +21,9 @@ LOADED = "loaded"
 FILE_KEY = ["target", "file_name"]
 
 
-def _value(position: int) -> Column:
-    return unquote(F.get("fields", position))
-
-
 def _outcome_for(entity: Entity) -> Column:
-    typed = [(position, column) for position, column in enumerate(entity.schema) if column.dataType != TEXT]
-    unreadable = reduce(or_, [is_unreadable(_value(position), column.dataType) for position, column in typed])
+    typed = [(F.get("fields", index), column.dataType) for index, column in enumerate(entity.schema)]
+    unreadable = reduce(or_, [is_unreadable(text, kind) for text, kind in typed if kind != TEXT])
     return F.when(F.size("fields") != len(entity.columns), BAD_SHAPE).when(unreadable, BAD_TYPE).otherwise(LOADED)
 
 
@@ -39,7 +35,7 @@ def classify(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFra
     """
     line = F.col("line")
     outcome = F.when((F.col("line_no") == 1) | (line == ""), SKIPPED)
-    outcome = outcome.when(~covers_line(F.col("fields"), line), BAD_SHAPE)
+    outcome = outcome.when(F.col("fields").isNull(), BAD_SHAPE)
     for entity in entities:
         outcome = outcome.when(F.col("target") == entity.name, _outcome_for(entity))
     wanted = lines.where(F.col("target").isin([entity.name for entity in entities]))
@@ -53,9 +49,9 @@ def loaded_schema(entity: Entity) -> StructType:
 
 def loaded_rows(classified: DataFrame, entity: Entity) -> DataFrame:
     """One table's good lines as raw rows, led by their ``line_id``. An empty field is '' only in text."""
+    texts = [(F.get("fields", index), column) for index, column in enumerate(entity.schema)]
     columns = [
-        (_value(position) if column.dataType == TEXT else parse(_value(position), column.dataType)).alias(column.name)
-        for position, column in enumerate(entity.schema)
+        (text if column.dataType == TEXT else parse(text, column.dataType)).alias(column.name) for text, column in texts
     ]
     good = classified.where((F.col("target") == entity.name) & (F.col("outcome") == LOADED))
     return good.select("line_id", *columns)
@@ -70,7 +66,7 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 def file_accounts(classified: DataFrame) -> DataFrame:
     """Per file: its lines, how many had each outcome, and the empty fields of the loaded ones."""
     outcome = F.col("outcome")
-    filled = F.array_remove(F.array_remove("fields", ""), '""')
+    filled = F.array_remove("fields", "")
     return classified.groupBy(FILE_KEY).agg(
         F.count("*").alias("total_lines"),
         *[F.count_if(outcome == kind).alias(kind) for kind in (SKIPPED, BAD_SHAPE, BAD_TYPE, LOADED)],

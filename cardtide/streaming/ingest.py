@@ -10,6 +10,7 @@ from cardtide.sources import csv_files
 from cardtide.sources.schemas import TRANSACTIONS, Entity
 from cardtide.sources.table import Table, by_month
 from cardtide.sources.upserts import KeyedTable
+from cardtide.sources.workspace import cached
 from cardtide.streaming.runtime import LiveTable, append_batch, first_arrivals, row_digest, start
 
 
@@ -36,12 +37,9 @@ def _load(
     raw.create(exports.loaded_schema(entity))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        classified = exports.classify(as_lines(batch), [entity]).persist()
-        try:
+        with cached(exports.classify(as_lines(batch), [entity])) as classified:
             append_batch(raw, exports.loaded_rows(classified, entity), batch_id)
             append_batch(rejected, exports.rejected_lines(classified), batch_id)
-        finally:
-            classified.unpersist()
 
     return LiveTable(start(spark, stream.writeStream.foreachBatch(load), raw.path, every), raw.read)
 

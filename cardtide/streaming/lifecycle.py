@@ -21,7 +21,7 @@ from cardtide.rules import DEFAULT_RULES, Rules
 from cardtide.sources.schemas import COMPANIES, TRANSACTIONS
 from cardtide.sources.table import Table
 from cardtide.sources.upserts import KeyedTable
-from cardtide.sources.workspace import materialize
+from cardtide.sources.workspace import cached, materialize
 from cardtide.streaming.runtime import BATCH, LiveTable, first_arrivals, row_digest, start, with_batch
 
 _DAY = ["company_id", "transaction_date"]
@@ -70,16 +70,13 @@ class _Histories:
         return events.groupBy(_DAY).agg(*activity.totals())
 
     def _absorb(self, events: DataFrame, batch_id: int) -> None:
-        arrived = self._days(events).persist()
-        try:
+        with cached(self._days(events)) as arrived:
             # A repeated batch must still be read to its end, or the deduplication would not commit its state.
             newest = activity.newest_date(arrived)
             if newest and batch_id > self.table.note(BATCH, -1):
                 as_of = max(newest, self.as_of() or newest)
                 changed = self._changes(activity.with_company(arrived), as_of)
                 self._stored.merge(with_batch(changed, batch_id), as_of=as_of, **{BATCH: batch_id})
-        finally:
-            arrived.unpersist()
 
     def _changes(self, arrived: DataFrame, as_of: date) -> DataFrame:
         """New rows for the companies that spent, and for the silent ones whose flag the new date turns."""

@@ -74,13 +74,13 @@ def test_csv_fields_are_unquoted_but_not_trimmed(check):
         '"say ""hi""",""""': ['say "hi"', '"'],
         '"' + long_text.replace('"', '""') + '"': [long_text],
     }
-    check(F.transform(csv.split_fields(F.col("v")), csv.unquote), "v string", expected)
+    check(csv.split_fields(F.col("v")), "v string", expected)
 
 
 def test_misplaced_csv_quotes_are_noticed(check):
     # The broken lines are made up for the test.
     expected = dict.fromkeys(['"a,b', 'a"b,c', '"a"b,c', 'a, "b"', 'a,"b""', '"'], False) | {'a,"b"': True}
-    check(csv.covers_line(csv.split_fields(F.col("v")), F.col("v")), "v string", expected)
+    check(csv.split_fields(F.col("v")).isNotNull(), "v string", expected)
 
 
 def test_churn_begins_after_thirty_silent_days(check):
