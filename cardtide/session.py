@@ -12,6 +12,7 @@ T = TypeVar("T")
 # None of these changes a result; the jobs run on any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Split a hot key's share of a join even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
