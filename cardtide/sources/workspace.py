@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardtide.sources.files import Folder
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -40,8 +42,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     transactions behind them, and for cutting the lineage of loops.
     """
     spark = rows.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    folder = Folder(spark, shared_folder(spark)).path
+    if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{folder}/"):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

@@ -151,6 +151,13 @@ def test_jobs_write_into_the_shared_folder_by_default(spark):
     assert workspace.output_folder(spark) != workspace.output_folder(spark)
 
 
+def test_checkpoints_go_to_the_shared_folder_even_if_the_context_names_another(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert workspace.materialize(spark.range(3)).count() == 3
+    assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
+    assert not list(tmp_path.rglob("part-*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_local_temporary_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
