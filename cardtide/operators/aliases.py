@@ -6,50 +6,12 @@ from pyspark.sql import functions as F
 from cardtide.functions import labels
 from cardtide.functions.text import name_signature
 from cardtide.operators.activity import with_company
+from cardtide.operators.graph import connected_components, link_to_least
 from cardtide.operators.relational import lookup, union_all
 from cardtide.rules import Rules
 from cardtide.sources.workspace import materialize
 
 
-def _link_to_least(members: DataFrame, group: str) -> DataFrame:
-    """Edges (node, parent) from each ``node`` of a group to the group's least: n - 1 edges, not all pairs."""
-    least = members.groupBy(group).agg(F.min("node").alias("parent"))
-    edges = lookup(members, least, [group], "inner").select("node", "parent")
-    return edges.where(F.col("node") != F.col("parent"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's greater neighbours to its least neighbour, if that is less than the node itself."""
-    above = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
-    return lookup(edges, above, ["parent"]).select("node", F.coalesce("grandparent", "parent").alias("parent"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its lesser neighbours to the least of them."""
-    members = edges.select(F.col("node").alias("hub"), F.explode(F.array("node", "parent")).alias("node"))
-    return _link_to_least(members, "hub").distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has no other edge."""
-    ends = edges.unpivot([], ["node", "parent"], "end", "id").groupBy("id")
-    unsettled = (F.count_if(F.col("end") == "node") > 0) & (F.count("*") > 1)
-    return ends.agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Given edges from a ``node`` to a lesser ``parent``, link every node to the least of its component.
-
-    The least node itself gets no row. This is the alternating algorithm of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014): the passes needed grow with the logarithm of a component's
-    size rather than with the length of its chains, and the number of edges never rises.
-    """
-    edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
-
-
 def alias_groups(companies: DataFrame, cards: DataFrame) -> DataFrame:
     """Per company id, the least id and the size of the group that shared names or cards connect it to."""
     ids = with_company(companies).select("company_id").distinct()
@@ -64,7 +26,7 @@ def alias_groups(companies: DataFrame, cards: DataFrame) -> DataFrame:
             shared_holdings.select(node, F.concat(F.lit("card:"), "card_id").alias("clue")),
         ]
     )
-    links = connected_components(_link_to_least(materialize(clues.dropna().distinct()), "clue"))
+    links = connected_components(link_to_least(materialize(clues.dropna().distinct()), "clue"))
 
     sizes = links.groupBy(F.col("parent").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     grouped = ids.join(links.withColumnRenamed("node", "company_id"), "company_id", "left").select(

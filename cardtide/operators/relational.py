@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardtide.session import shuffle_partitions
 from cardtide.sources.workspace import materialize
 
 _NUMBERS_PER_CHUNK = 50_000
@@ -29,6 +30,23 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return rows.join(dimension.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """As ``lookup``, but a hot key is split by a hash of the column ``spread_by``, whatever its size in bytes.
+
+    A row of the dimension is repeated only for the salts that its key occurs with. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    repeated = lookup(salted.select(*on, "_salt").distinct(), dimension, on, "inner")
+    return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_few(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark stored, narrow ``rows`` for broadcast if a count finds at most ``max_rows``; more are shuffled."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``slice``: a number that never falls along ``order`` and cuts the rows into even stretches.
 
@@ -66,6 +84,6 @@ def with_each_number(rows: DataFrame, name: str, first: int, last: str) -> DataF
     starts = F.sequence(F.lit(first).cast("bigint"), end, F.lit(_NUMBERS_PER_CHUNK))
     chunks = rows.where(end >= first).withColumn("_start", F.explode(starts))
     # The chunks are tiny until expanded; without a fixed number of partitions they would be merged again.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     numbers = F.sequence(start, F.least(start + (_NUMBERS_PER_CHUNK - 1), end))
     return chunks.repartition(partitions, *chunks.columns).withColumn(name, F.explode(numbers)).drop("_start")

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cardtide.operators import aliases, relational
+from cardtide.operators import graph, relational
 from cardtide.plans import dashboards, lifecycle, quality, support, support_sql
 from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.made_up import ago, card, company, payment, payments, ticket, update
@@ -79,7 +79,7 @@ def test_a_long_chain_needs_few_passes(spark, monkeypatch):
     monkeypatch.setattr(aliases, "materialize", lambda edges: passes.append(1) or materialize(edges))
     order = random.Random(3).sample(range(300), 300)
     edges = [(max(pair), min(pair)) for pair in zip(order, order[1:])] + [(n + 1, n) for n in range(1000, 1200)]
-    found = aliases.connected_components(spark.createDataFrame(edges, "node int, parent int"))
+    found = graph.connected_components(spark.createDataFrame(edges, "node int, parent int"))
     assert rows(found) == [(n, 0) for n in range(1, 300)] + [(n, 1000) for n in range(1001, 1201)]
     assert len(passes) <= 12
 
