@@ -75,8 +75,8 @@ def test_the_stays_of_one_hot_ticket_are_stitched_across_slices(spark, data, man
 
 
 def test_a_long_chain_needs_few_passes(spark, monkeypatch):
-    passes, materialize = [], aliases.materialize
-    monkeypatch.setattr(aliases, "materialize", lambda edges: passes.append(1) or materialize(edges))
+    passes, materialize = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda edges: passes.append(1) or materialize(edges))
     order = random.Random(3).sample(range(300), 300)
     edges = [(max(pair), min(pair)) for pair in zip(order, order[1:])] + [(n + 1, n) for n in range(1000, 1200)]
     found = graph.connected_components(spark.createDataFrame(edges, "node int, parent int"))
