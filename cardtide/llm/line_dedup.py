@@ -37,7 +37,7 @@ def _chosen_lines(text: Column, numbers: Column) -> Column:
 
 def _without_common(docs: DataFrame, lines: DataFrame, runs: LineRuns) -> DataFrame:
     """Only line numbers travel to the texts, which are shuffled once and never taken apart between tasks."""
-    surviving = salted_lookup(lines, runs.common(), ["line_hash"], spread_by="document", how="left_anti")
+    surviving = salted_lookup(lines, runs.common().hint("merge"), ["line_hash"], spread_by="document", how="left_anti")
     kept = surviving.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("kept"))
     rows = docs.select(identity(docs).alias("document"), F.struct(docs["*"]).alias("row"))
     joined = rows.join(kept, "document", "left").withColumn("kept", F.coalesce("kept", F.array()))

@@ -3,13 +3,15 @@
     <folder>/runs/<id>/*.parquet        line_hash, documents; one sorted file per hash bucket
     <folder>/versions/0000000003.json   the runs of each level, and the batches that they cover
 
-A batch adds one run to level 0, and a full level is merged into one run of the next. Each count is thus
-rewritten once per level, and the number of runs grows with the logarithm of the number of batches. All runs
-share their buckets, so they are merged and joined without being shuffled. Runs never change, and a version
-appears in one step: a stopped job leaves the last state intact.
+A batch is merged against the runs and adds its lines, with their new totals, as one run of level 0. A full level
+is compacted into one run of the next, keeping each line's newest total. So a total is rewritten once per level,
+and the number of runs grows with the logarithm of the number of batches. All runs share their buckets, which
+spares them a shuffle when a batch is joined to them. Runs never change, and a version appears in one step: a
+stopped job leaves the last state intact.
 """
 
 import json
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,21 +53,29 @@ class LineRuns:
         return [list(runs) for runs in self._state["levels"]]
 
     def common(self) -> DataFrame:
-        """The ``line_hash`` of every common line."""
-        totals = self._merged([run for runs in self.levels for run in runs])
-        return totals.where(F.col("documents") >= self._state["min_documents"]).select("line_hash").hint("merge")
+        """The ``line_hash`` of every common line. Each stands in one run only, since it is never added again."""
+        runs = self._newest_first() or [self._spark.read.schema(_COLUMNS).parquet()]
+        return union_all(map(self._common_in, runs))
+
+    def new_totals(self, counts: DataFrame) -> DataFrame:
+        """The lines of a batch that are not common yet, with its ``documents`` added to those counted before."""
+        lines = counts.repartition(self._state["buckets"], "line_hash").withColumn("before", F.lit(None).cast("bigint"))
+        for run in self._newest_first():
+            lines = lines.join(self._common_in(run).hint("merge"), "line_hash", "left_anti")
+            lines = lines.join(run.withColumnRenamed("documents", "stored").hint("merge"), "line_hash", "left")
+            lines = lines.withColumn("before", F.coalesce("before", "stored")).drop("stored")
+        return lines.select("line_hash", (F.col("documents") + F.coalesce("before", F.lit(0))).alias("documents"))
 
     def add(self, batch: str, counts: DataFrame) -> None:
         """Take in the ``documents`` per ``line_hash`` of a batch of new documents, unless its name is known."""
         if batch in self._state["batches"]:
             return
-        bucketed = counts.repartition(self._state["buckets"], "line_hash")
-        run, levels = self._write(bucketed.join(self.common(), "line_hash", "left_anti")), self.levels
+        run, levels = self._write(self.new_totals(counts)), self.levels
         for runs in levels:
             runs.append(run)
             if len(runs) < self._runs_per_level:
                 break
-            run = self._write(self._merged(runs))
+            run = self._write(self._compacted(runs))
             runs.clear()
         else:
             levels.append([run])
@@ -73,10 +83,19 @@ class LineRuns:
         self._folder.create_text(f"versions/{len(state['batches']):010d}.json", json.dumps(state))
         self._state = state
 
-    def _merged(self, runs: list[str]) -> DataFrame:
-        if not runs:
-            return self._spark.read.schema(_COLUMNS).parquet()
-        return union_all(map(self._read, runs)).groupBy("line_hash").agg(F.sum("documents").alias("documents"))
+    def _newest_first(self) -> list[DataFrame]:
+        return [self._read(run) for runs in self.levels for run in reversed(runs)]
+
+    def _common_in(self, run: DataFrame) -> DataFrame:
+        return run.where(F.col("documents") >= self._state["min_documents"]).select("line_hash")
+
+    def _compacted(self, oldest_first: list[str]) -> DataFrame:
+        # Not an aggregate over a union: Spark 4.1 takes a union of bucketed scans for bucketed, and then miscounts.
+        def overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
+            both = older.withColumnRenamed("documents", "outdated").join(newer.hint("merge"), "line_hash", "full")
+            return both.select("line_hash", F.coalesce("documents", "outdated").alias("documents"))
+
+        return reduce(overlaid, map(self._read, oldest_first))
 
     # Spark knows buckets only through its catalog, so a run is briefly named as an external table, whose files
     # stay when the name is dropped.
