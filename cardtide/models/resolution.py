@@ -1,8 +1,8 @@
 """How long a ticket takes: the overall mean times one factor each for its type, priority and agent.
 
-Each factor compares the days that a group's tickets took with what the factors before it predict, and is
-pulled towards 1 when the group is small. The model is an ordinary table that is fitted by aggregates and
-applied by joins, so the number of agents has no limit.
+The type factors reproduce the mean of each type. Priority and agent then correct those means, each only as far
+as its groups differ by more than chance would make them (Bühlmann-Straub credibility). The model is an ordinary
+table that is fitted by aggregates and applied by joins, so the number of agents has no limit.
 """
 
 from datetime import date
@@ -18,8 +18,6 @@ from cardtide.sources.workspace import materialize
 PREDICTORS = ("ticket_type", "priority", "agent")
 
 _OVERALL = "overall"
-# A group with this many tickets is believed half way.
-_HALF_CREDIBLE_TICKETS = 5
 
 
 def examples(frozen_tickets: DataFrame, train_through: date) -> DataFrame:
@@ -36,20 +34,45 @@ def examples(frozen_tickets: DataFrame, train_through: date) -> DataFrame:
 
 def fit(train: DataFrame) -> DataFrame:
     """The model: predictor, value and factor."""
-    cells = train.groupBy(*PREDICTORS).agg(F.count("*").alias("tickets"), F.sum("resolution_time").alias("days"))
-    cells = materialize(cells)
+    time = F.col("resolution_time")
+    sums = [F.count("*").alias("tickets"), F.sum(time).alias("days"), F.sum(F.pow(time, 2)).alias("squares")]
+    cells = materialize(train.groupBy(*PREDICTORS).agg(*sums))
     overall = cells.agg(F.coalesce(ratio(F.sum("days"), F.sum("tickets")), F.lit(0.0)).alias("factor"))
-    cells = cells.withColumn("expected", F.col("tickets") * overall.scalar())
+    cells = cells.withColumn("expected", overall.scalar())
     model = [overall.withColumn("predictor", F.lit(_OVERALL))]
     for predictor in PREDICTORS:
-        credibility = ratio(F.sum("tickets"), F.sum("tickets") + _HALF_CREDIBLE_TICKETS)
-        observed = F.coalesce(ratio(F.sum("days"), F.sum("expected")), F.lit(1.0))
-        factors = materialize(cells.groupBy(predictor).agg((1 + credibility * (observed - 1)).alias("factor")))
+        estimate = _plain_factors if predictor == PREDICTORS[0] else _credible_factors
+        factors = materialize(estimate(cells, predictor))
         model.append(factors.withColumnRenamed(predictor, "value").withColumn("predictor", F.lit(predictor)))
         cells = _apply(cells, factors, predictor, "expected")
     return union_all(model).select("predictor", "value", "factor")
 
 
+def _plain_factors(cells: DataFrame, predictor: str) -> DataFrame:
+    observed = ratio(F.sum("days"), F.sum(F.col("tickets") * F.col("expected")))
+    return cells.groupBy(predictor).agg(F.coalesce(observed, F.lit(1.0)).alias("factor"))
+
+
+def _credible_factors(cells: DataFrame, predictor: str) -> DataFrame:
+    """Each group's least-squares factor, pulled towards 1 by the variance within groups against that between them.
+
+    The variance between groups is what remains of their spread beyond chance and one standard error of chance.
+    """
+    expected, tickets, days = F.col("expected"), F.col("tickets"), F.col("days")
+    squared_errors = F.col("squares") - 2 * expected * days + tickets * expected**2
+    groups = cells.where(expected > 0).groupBy(predictor).agg(
+        F.sum(tickets * expected**2).alias("weight"),
+        F.sum(expected * (days - tickets * expected)).alias("excess"),
+        F.sum(expected**2 * squared_errors).alias("scatter"),
+    )
+    groups, weight, excess = materialize(groups), F.col("weight"), F.col("excess")
+    noise, by_chance = ratio(F.sum("scatter"), F.sum(weight)), F.count("*") + F.sqrt(2 * F.count("*"))
+    signal = ratio(F.sum(excess**2 / weight) - by_chance * noise, F.sum(weight))
+    within, between = groups.agg(F.greatest(noise, F.lit(0.0)), F.greatest(signal, F.lit(0.0))).first()
+    correction = F.coalesce(ratio(excess * between, weight * between + within), F.lit(0.0))
+    return groups.select(predictor, (1 + correction).alias("factor"))
+
+
 def _apply(rows: DataFrame, factors: DataFrame, predictor: str, column: str) -> DataFrame:
     scaled = F.col(column) * F.coalesce("factor", F.lit(1.0))
     return lookup(rows, factors, [predictor]).withColumn(column, scaled).drop("factor")
