@@ -67,8 +67,9 @@ def cases(standings: DataFrame, days: DataFrame, tickets: DataFrame, as_of: date
 def effects(all_cases: DataFrame) -> DataFrame:
     """Per kind of bad handling, its ``effect`` on the churn rate, with a 95 percent confidence interval.
 
-    ``extra_churned`` applies the effect to all companies that were handled so. The imbalances are the
-    largest standardised difference between the two groups in a numeric covariate, without and with weights.
+    ``extra_churned`` is how many of the companies handled so churned because of it; for that figure the
+    controls are weighted to resemble all of them. The imbalances are the largest standardised difference
+    between the two groups in a numeric covariate, without and with overlap weights.
     """
     all_cases = materialize(all_cases)
     estimates = [partial(_effect, all_cases, exposure) for exposure in EXPOSURES]
@@ -108,6 +109,7 @@ def _effect(all_cases: DataFrame, exposure: str) -> DataFrame:
         return rate * (1 - rate) * ratio(F.sum(weight * weight), F.pow(F.sum(weight), 2))
 
     effect, margin = gap("churned", weighted), _Z_95 * F.sqrt(variance(exposed) + variance(control))
+    effect_on_exposed = gap("churned", F.when(exposed, equal).otherwise(ratio(weighted, 1 - weighted)))
     return compared.agg(
         F.lit(exposure).alias("exposure"),
         F.count_if(exposed).alias("exposed_companies"),
@@ -117,7 +119,7 @@ def _effect(all_cases: DataFrame, exposure: str) -> DataFrame:
         effect.alias("effect"),
         (effect - margin).alias("effect_low"),
         (effect + margin).alias("effect_high"),
-        (effect * F.count_if(exposed)).alias("extra_churned"),
+        (effect_on_exposed * F.count_if(exposed)).alias("extra_churned"),
         imbalance(equal).alias("imbalance_before"),
         imbalance(weighted).alias("imbalance_after"),
     )
