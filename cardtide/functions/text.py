@@ -9,7 +9,8 @@ from pyspark.sql.types import DataType, DateType, DecimalType, StringType
 # Spark's casts alone are too lenient: they take '2024-2-3', tabs and non-Latin digits, and an absurd
 # exponent makes even try_cast throw. These patterns decide what reaches the cast.
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_NUMBER = r"\A *+[+-]?+[0-9.]++(?:[eE][+-]?+[0-9]{1,4}+)?+ *+\z"
+_PLAIN_NUMBER = r"\A *+[+-]?+[0-9.]++ *+\z"
+_SCIENTIFIC_NUMBER = r"\A *+([+-]?+[0-9.]++)[eE]([+-]?+[0-9]++) *+\z"
 
 
 def parse(text: Column, data_type: DataType) -> Column:
@@ -21,12 +22,24 @@ def parse(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DateType):
         return F.when(text.rlike(_ISO_DATE), text.try_cast(data_type))
     if isinstance(data_type, DecimalType):
-        return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
+        return F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(_with_tame_exponent(text)).try_cast(data_type)
     if isinstance(data_type, StringType):
         return F.when(text != "", text)
     raise TypeError(f"cannot read text as {data_type.simpleString()}")
 
 
+def _with_tame_exponent(text: Column) -> Column:
+    """A number in scientific notation, rewritten so that the cast can take it; other text gives no number.
+
+    Once the exponent exceeds the text's length by more than a decimal has digits, its size makes no
+    difference: the value overflows or rounds to zero. A mantissa of zero is zero with any exponent.
+    """
+    mantissa, exponent = (F.regexp_extract(text, _SCIENTIFIC_NUMBER, group) for group in (1, 2))
+    limit = F.when(mantissa.rlike("[1-9]"), F.length(text) + 40).otherwise(0)
+    tamed = F.greatest(-limit, F.least(limit, exponent.try_cast("double")))
+    return F.concat(mantissa, F.lit("e"), tamed.cast("int").cast("string"))
+
+
 def is_unreadable(text: Column, data_type: DataType) -> Column:
     """Whether ``text`` holds something that parsing would lose. Null and '' are missing, not unreadable."""
     return text.isNotNull() & (text != "") & parse(text, data_type).isNull()

@@ -41,8 +41,11 @@ def test_numbers_are_rounded_half_away_from_zero_and_must_fit(check):
     check(text.parse(F.col("v"), DecimalType(15, 2)), "v string", expected)
 
 
-def test_an_absurd_exponent_does_not_fail_the_job(check):
-    check(F.coalesce(text.parse(F.col("v"), DecimalType(15, 2)), F.lit(0)), "v string", {"1e-999999999": 0})
+def test_an_exponent_may_have_any_length(check):
+    expected = {"1e00002": 100, "1e-10000": 0, "0e50": 0, "1e-999999999": 0, " -0.0E+99999999999 ": 0}
+    expected |= {"5e-" + "9" * 400: 0, "0." + "0" * 80 + "7e81": 7, "7" + "0" * 80 + "e-80": 7, "5e-3": Decimal("0.01")}
+    expected |= dict.fromkeys(["1e" + "9" * 400, ".e5", "e5", "0.0.0e1", "1e1.5", "1e+"])
+    check(text.parse(F.col("v"), DecimalType(15, 2)), "v string", expected)
 
 
 def test_missing_values_are_not_unreadable(check):
