@@ -23,14 +23,15 @@ class SchemaError(ValueError):
     """An input lacks a declared column, or holds it with another type."""
 
 
-def read_csv(spark: SparkSession, path: str, table: Input) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Input, multi_line: bool = False) -> DataFrame:
     """Well-formed CSV files as a typed table; a wrong header or a value of the wrong type fails the job.
 
     Spark reads an empty field as null. In text columns it is restored to '', the blank that profiling
     counts and cleaning removes. Files of doubtful quality go through ``load_raw_exports`` instead.
+    With ``multi_line`` a quoted field may hold line breaks, but each file is then read by a single task.
     """
     reader = spark.read.schema(table.schema).options(**CSV_DIALECT, mode="FAILFAST", enforceSchema="false")
-    return reader.csv(path).fillna("", table.text_columns)
+    return reader.csv(path, multiLine=multi_line).fillna("", table.text_columns)
 
 
 class Inputs:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardtide.sources import workspace
 from cardtide.sources.catalog import publish_in_catalog
 from cardtide.sources.database import Database, date_ranges
-from cardtide.sources.inputs import CSV_DIALECT, Inputs, SchemaError
+from cardtide.sources.inputs import CSV_DIALECT, Inputs, SchemaError, read_csv
 from cardtide.sources.schemas import CARDS, TRANSACTIONS
 from cardtide.sources.table import RowCountError, Table, expect_rows
 from cardtide.sources.upserts import KeyedTable
@@ -111,6 +111,13 @@ def test_csv_files_round_trip_with_nulls_in_text_as_blanks(spark, messy_dir, tmp
     assert rows(from_csv.read(TRANSACTIONS)) == rows(raw.fillna(""))
 
 
+def test_a_quoted_line_break_survives_the_csv_round_trip(spark, data, out):
+    spent = [row for name in ("two\nlines", 'a "b"\r\nc', "plain") for row in payments("A", 1, merchant_name=name)]
+    raw = Inputs(spark, data(transactions=spent)).read(TRANSACTIONS)
+    raw.write.options(**CSV_DIALECT).csv(out)
+    assert rows(read_csv(spark, out, TRANSACTIONS, multi_line=True)) == rows(raw.fillna(""))
+
+
 def test_the_schema_check_names_every_fault(spark, messy_dir, tmp_path):
     cards = Inputs(spark, messy_dir).read(CARDS).drop("status").withColumn("card_limit", F.lit(1))
     cards.write.parquet(str(tmp_path / "cards_raw.parquet"))
