@@ -98,14 +98,10 @@ def qualifying_transactions(
 ) -> DataFrame:
     """Publish the spending of the closed months, on which all engagement measures rest, as a view.
 
-    The view lies over the snapshot ``trim_last_month``. With ``out_dir`` that is the one stored there, which
-    is taken now if there is none yet; otherwise it is a view itself.
+    The view lies over the stored snapshot ``trim_last_month``, which is taken now if ``out_dir`` has none yet.
     """
-    if out_dir is None:
-        snapshot = Portfolio(spark, data_dir).transactions
-    else:
-        stored = _closed_months(spark, out_dir)
-        snapshot = stored.read() if stored.exists() else trim_last_month(spark, data_dir, out_dir)
+    stored = _closed_months(spark, out_dir)
+    snapshot = stored.read() if stored.exists() else stored.replace(Portfolio(spark, data_dir).transactions)
     return publish("qualifying_transactions", activity.qualifying(publish("trim_last_month", snapshot), rules))
 
 

@@ -93,6 +93,11 @@ def test_the_spending_view_changes_only_when_the_snapshot_is_taken_again(spark,
     assert cleaning.qualifying_transactions(spark, folder, out).count() == 2
 
 
+def test_the_spending_view_lies_over_a_stored_snapshot_even_without_an_output_folder(spark, data):
+    files = cleaning.qualifying_transactions(spark, data(transactions=payments("A", 40, 5))).inputFiles()
+    assert files and all("/trim_last_month/" in file for file in files)
+
+
 def test_enforced_tables_hold_their_keys_and_account_for_every_row(spark, messy_dir, out):
     outcomes = rows(cleaning.enforce_keys(spark, messy_dir, out))
     accepted = {entity: cleaning.accepted_rows(spark, out, entity) for entity in ENTITIES}
