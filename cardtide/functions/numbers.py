@@ -27,6 +27,11 @@ def total_volume(value: Column | str) -> Column:
     return as_volume(F.sum(value))
 
 
+def checksum(*columns: str) -> Column:
+    """Aggregate: a number that changes with the rows' values in these columns, but not with their order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double; null if the denominator is 0.
 

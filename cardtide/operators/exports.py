@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardtide.functions.csv import split_fields
-from cardtide.functions.numbers import total_count
+from cardtide.functions.numbers import checksum, total_count
 from cardtide.functions.text import is_unreadable, parse
 from cardtide.sources.schemas import ENTITIES, EXPORT_LINES, TEXT, Entity
 
@@ -47,14 +47,14 @@ def loaded_schema(entity: Entity) -> StructType:
     return StructType([EXPORT_LINES.schema["line_id"], *entity.schema])
 
 
-def loaded_rows(classified: DataFrame, entity: Entity) -> DataFrame:
-    """One table's good lines as raw rows, led by their ``line_id``. An empty field is '' only in text."""
+def loaded_rows(classified: DataFrame, entity: Entity, led_by: Sequence[str] = ("line_id",)) -> DataFrame:
+    """One table's good lines as raw rows, after the columns ``led_by``. An empty field is '' only in text."""
     texts = [(F.get("fields", index), column) for index, column in enumerate(entity.schema)]
     columns = [
         (text if column.dataType == TEXT else parse(text, column.dataType)).alias(column.name) for text, column in texts
     ]
     good = classified.where((F.col("target") == entity.name) & (F.col("outcome") == LOADED))
-    return good.select("line_id", *columns)
+    return good.select(*led_by, *columns)
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
@@ -63,12 +63,18 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return bad.select(*FILE_KEY, "line_no", F.col("outcome").alias("reason"), "line")
 
 
+def file_digest() -> Column:
+    """Aggregate over a file's lines: a text that changes when one is added, lost, moved or altered."""
+    return F.concat_ws("-", F.count("*"), checksum("line_no", "line")).alias("digest")
+
+
 def file_accounts(classified: DataFrame) -> DataFrame:
-    """Per file: its lines, how many had each outcome, and the empty fields of the loaded ones."""
+    """Per file: its lines, how many had each outcome, the empty fields of the loaded ones, and its digest."""
     outcome = F.col("outcome")
     filled = F.array_remove("fields", "")
     return classified.groupBy(FILE_KEY).agg(
         F.count("*").alias("total_lines"),
         *[F.count_if(outcome == kind).alias(kind) for kind in (SKIPPED, BAD_SHAPE, BAD_TYPE, LOADED)],
         total_count(F.when(outcome == LOADED, F.size("fields") - F.size(filled))).alias("empty_fields"),
+        file_digest(),
     )

@@ -48,10 +48,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """As ``materialize``, for bulky rows: Parquet is several times smaller, and is read column by column."""
     path = output_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

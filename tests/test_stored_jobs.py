@@ -60,6 +60,21 @@ def test_a_file_is_loaded_once_despite_repeats_and_stops(spark, data, out):
         assert stored(spark, out, "cards_raw").count() == stored(spark, out, "rejected_lines").count() == 4
 
 
+def test_a_file_that_comes_again_changed_replaces_its_rows_even_after_a_stop(spark, data, out):
+    def load(*lines: str) -> tuple[dict, list]:
+        accounts = loading.load_raw_exports(spark, data(export_lines=export_file("cards_raw", "a", *lines)), out)
+        return by_key(accounts, "file_name", "total_lines"), rows(Inputs(spark, out).read(CARDS), "card_id")
+
+    first = export_file("cards_raw", "a", "A1,,,,,,,", "bad") + export_file("cards_raw", "b", "B1,,,,,,,")
+    loading.load_raw_exports(spark, data(export_lines=first), out)
+    assert load("A1,,,,,,,", "A2,,,,,,,", "A3,,,,,,,") == ({"a": 4, "b": 2}, [("A1",), ("A2",), ("A3",), ("B1",)])
+    assert stored(spark, out, "rejected_lines").isEmpty()
+
+    with stopping_at("loaded_files", version=5):
+        load("A1,,,,,,,", "A2,,,,,,,", "A9,,,,,,,")
+    assert load("A1,,,,,,,", "A2,,,,,,,", "A3,,,,,,,") == ({"a": 4, "b": 2}, [("A1",), ("A2",), ("A3",), ("B1",)])
+
+
 def test_lines_keep_their_numbers_when_a_csv_file_is_read_in_blocks(spark, tmp_path, out, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
     for name, length in [("companies_raw_1.csv", 900), ("companies_raw_2.csv", 350), ("notes.csv", 5)]:
