@@ -29,6 +29,7 @@ from cardtide.plans import (
 from cardtide.rules import DEFAULT_RULES, Rules
 from cardtide.session import build_session
 from cardtide.sources.database import Database
+from cardtide.sources.schemas import ENTITIES
 from cardtide.sources.table import Table
 from cardtide.streaming.landing import STREAMS, Landing
 
@@ -48,6 +49,8 @@ _AREAS = (
     incremental,
 )
 
+_RAW_TABLES = {entity.name: entity for entity in ENTITIES}
+
 # A job is a public function of one of the areas whose first parameters are a session and a data folder.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -74,6 +77,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
     given = {"rules": options.rule and _rules(options), "database": options.database, "redo": options.redo}
+    given["entity"] = _RAW_TABLES.get(options.table)
     given = {name: value for name, value in given.items() if value}
     if unused := given.keys() - accepted.keys():
         raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unused))}")
@@ -144,7 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[on_data], help="run a batch job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--out", help="folder for the job's tables")
-    run.add_argument("--database", help="full_refresh: also publish permanent views in this database")
+    run.add_argument("--database", help="publish the job's tables as permanent views in this database")
+    run.add_argument("--table", choices=_RAW_TABLES, help="for jobs on one raw table: which, if not the transactions")
     run.add_argument(
         "--redo", type=date.fromisoformat, action="append", help="churn_flag_backfill: redo this date's month"
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cardtide.functions.numbers import total_count
 from cardtide.functions.text import is_unreadable, packed
 from cardtide.operators.cleaning import count_copies
-from cardtide.operators.relational import lookup, with_each_number
+from cardtide.operators.relational import broadcast_if_few, lookup, with_each_number
 from cardtide.sources.schemas import TEXT, Entity
+from cardtide.sources.workspace import materialize
 
 
 def table_name(entity: Entity) -> Column:
@@ -42,13 +43,38 @@ def duplicate_keys(raw: DataFrame, entity: Entity) -> DataFrame:
     return _key_counts(keyed, entity).where(F.col("row_count") > 1).select(table_name(entity), "*")
 
 
+def _counted_rows(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The distinct rows that have a key, with their ``copies``. Joins on these meet a flood of copies as one row."""
+    return raw.where(F.col(entity.key).isNotNull()).groupBy(entity.columns).agg(F.count("*").alias("copies"))
+
+
+def in_full(counted: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Every row repeated ``copies`` times, sorted."""
+    # Sorting by ``order`` alone would put all rows of a hot key into one range.
+    expanded = with_each_number(counted.withColumn("_version", F.xxhash64("*")), "_copy", first=1, last="copies")
+    return expanded.orderBy(*order, "_version", "_copy").drop("_version", "_copy", "copies")
+
+
 def rows_of_duplicate_keys(raw: DataFrame, entity: Entity) -> DataFrame:
     """Every row whose key stands in several rows, ordered by key."""
-    keyed = raw.where(F.col(entity.key).isNotNull())
-    repeated = keyed.groupBy(entity.key).count().where(F.col("count") > 1).select(entity.key)
-    # Sorting by the key alone would put all rows of a hot key into one range.
-    placed = keyed.withColumn("_place", F.monotonically_increasing_id())
-    return lookup(placed, repeated, [entity.key], "left_semi").orderBy(entity.key, "_place").drop("_place")
+    repeated = materialize(raw.groupBy(entity.key).count().where(F.col("count") > 1).select(entity.key))
+    # Where the keys are broadcast, the optimizer moves the join before the counting and few rows are shuffled.
+    counted = lookup(_counted_rows(raw, entity), broadcast_if_few(repeated), [entity.key], "left_semi")
+    return in_full(counted, [entity.key])
+
+
+def repeated_records(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The distinct rows of repeated keys, with their ``copies`` and the columns in which the key's rows differ."""
+    # Wrapped in a struct, null is a value that differs from all others.
+    differing = [F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in entity.columns[1:]]
+    counted = _counted_rows(raw, entity)
+    keys = counted.groupBy(entity.key).agg(F.sum("copies").alias("rows"), F.concat_ws(",", *differing).alias("differ"))
+    return lookup(counted, keys.where(F.col("rows") > 1), [entity.key], "inner").select(
+        table_name(entity),
+        F.col(entity.key).alias("key_value"),
+        F.col("differ").alias("differing_columns"),
+        *counted.columns,
+    )
 
 
 def surplus_copies(raw: DataFrame, entity: Entity) -> DataFrame:

@@ -9,7 +9,7 @@ from cardtide.operators.relational import union_all
 from cardtide.plans.portfolio import Portfolio
 from cardtide.rules import DEFAULT_RULES, Rules
 from cardtide.sources.inputs import Inputs
-from cardtide.sources.schemas import CARDS, ENTITIES, TICKETS, TRANSACTIONS, Entity
+from cardtide.sources.schemas import CARDS, COMPANIES, ENTITIES, TICKETS, TRANSACTIONS, Entity
 
 DESCRIPTIVE_COLUMNS = ("merchant_name", "category", "currency", "transaction_type", "status")
 
@@ -39,6 +39,12 @@ def rows_of_duplicate_keys(spark: SparkSession, data_dir: str, entity: Entity =
     return profiling.rows_of_duplicate_keys(Inputs(spark, data_dir).read(entity), entity)
 
 
+def duplicate_record_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in full every raw company, card and ticket whose id is repeated, and where its rows disagree."""
+    counted = _over_raw_tables(spark, data_dir, profiling.repeated_records, [COMPANIES, CARDS, TICKETS])
+    return profiling.in_full(counted, ["table_name", "key_value"])
+
+
 def surplus_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the copies that cleaning removes from each raw table."""
     return _over_raw_tables(spark, data_dir, profiling.surplus_copies)

@@ -40,6 +40,15 @@ ROWS_OF_DUPLICATE_KEYS = """
 SELECT * FROM transactions_raw QUALIFY count(transaction_id) OVER (PARTITION BY transaction_id) > 1
 """
 
+DUPLICATE_RECORD_REVIEW = "\nUNION ALL BY NAME\n".join(
+    f"""(SELECT '{e.name}' AS table_name, {e.key} AS key_value,
+               concat_ws(',', {", ".join(f"if(count(DISTINCT [{c}]) OVER same > 1, '{c}', NULL)" for c in e.columns)})
+                   AS differing_columns, *
+        FROM {e.name} WINDOW same AS (PARTITION BY {e.key}) QUALIFY count({e.key}) OVER same > 1)"""
+    for e in ENTITIES
+    if e.name != "transactions_raw"
+)
+
 _NORMALIZED = {"companies_raw": "* REPLACE (upper(replace(trim(company_name, ' '), 'ß', 'ss')) AS company_name)"}
 
 SURPLUS_DUPLICATES = _union(

@@ -51,6 +51,7 @@ SQL_OF_JOB = {
     quality.profile_row_key_counts: quality_sql.PROFILE_ROW_KEY_COUNTS,
     quality.duplicate_keys: quality_sql.DUPLICATE_KEYS,
     quality.rows_of_duplicate_keys: quality_sql.ROWS_OF_DUPLICATE_KEYS,
+    quality.duplicate_record_review: quality_sql.DUPLICATE_RECORD_REVIEW,
     quality.surplus_duplicates: quality_sql.SURPLUS_DUPLICATES,
     quality.blank_profile: quality_sql.BLANK_PROFILE,
     quality.blank_values: quality_sql.BLANK_VALUES,

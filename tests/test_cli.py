@@ -1,9 +1,9 @@
 import pytest
 
 from cardtide import cli
-from cardtide.sources.schemas import TRANSACTIONS
+from cardtide.sources.schemas import ENTITIES, TRANSACTIONS
 from cardtide.sources.table import Table
-from tests.compare import rows
+from tests.compare import assert_matches_sql, rows
 from tests.made_up import ago, company, month_close, payments, ticket, write_table
 
 
@@ -38,6 +38,13 @@ def test_options_that_would_have_no_effect_are_refused(folder, extra):
         cli.main(["run", "churn_flags", "--data", folder, *extra])
 
 
+@pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
+def test_repeated_ids_are_shown_for_the_chosen_table(spark, messy_dir, out, entity):
+    cli.main(["run", "rows_of_duplicate_keys", "--data", messy_dir, "--out", out, "--table", entity.name])
+    repeated = f"SELECT * FROM {entity.name} QUALIFY count({entity.key}) OVER (PARTITION BY {entity.key}) > 1"
+    assert_matches_sql(Table(spark, f"{out}/rows_of_duplicate_keys").read(), repeated, messy_dir)
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_sql_is_answered_over_the_views(folder, out, capsys, stored):
     cli.main(["sql", "--data", folder, *(["--out", out] if stored else []), "SELECT company_name FROM features"])

@@ -7,9 +7,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cardtide.operators import graph, relational
-from cardtide.plans import dashboards, lifecycle, quality, support, support_sql
+from cardtide.operators import graph, profiling, relational, restatement
+from cardtide.plans import dashboards, incremental, lifecycle, quality, support, support_sql
 from tests.compare import assert_matches_sql, assert_same_rows, rows
+from tests.events import rows_per_task
 from tests.made_up import ago, card, company, payment, payments, ticket, update
 
 
@@ -19,11 +20,6 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def largest_partition_share(frame) -> float:
-    sizes = frame.rdd.glom().map(len).collect()
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_in_a_lookup_against_an_aggregate(spark, configure, how):
     configure(
@@ -59,9 +55,26 @@ def test_one_large_set_of_copies_is_expanded_by_many_tasks(spark):
     assert expanded.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1_000_000
 
 
-def test_the_rows_of_one_repeated_id_are_sorted_by_many_tasks(spark, data, many_slices):
-    folder = data(transactions=[payment("A", ago(1))] * 3000 + payments("A", 1, 2) * 2)
-    assert largest_partition_share(quality.rows_of_duplicate_keys(spark, folder)) < 0.3
+@pytest.mark.parametrize(
+    "job",
+    [quality.rows_of_duplicate_keys, incremental.month_close_restatement, incremental.incremental_churn_flags],
+    ids=lambda job: job.__name__,
+)
+def test_no_task_receives_a_flood_of_copies(spark, data, tmp_path, many_slices, configure, monkeypatch, job):
+    configure({"spark.sql.shuffle.partitions": "12"})
+    for module in (profiling, restatement):
+        monkeypatch.setattr(module, "broadcast_if_few", lambda rows: rows)
+    copied, others = payment("A", ago(40)), payments("A", *[day % 90 for day in range(6000)])
+    folder = data(companies=[company("A")], transactions=[copied] * 3000 + others, transaction_updates=[update(1, copied)])
+    assert 0 < max(rows_per_task(spark, tmp_path / "log", lambda: job(spark, folder).collect())) < 1500
+
+
+def test_a_salted_lookup_splits_a_hot_key_however_few_its_bytes(spark, tmp_path, many_slices):
+    facts = spark.range(30_000).withColumn("key", F.expr("if(id % 2 = 0, NULL, id % 101)"))
+    dimension = spark.sql("SELECT explode(array(NULL, 1L)) AS key, 1 AS found")
+    counts = relational.salted_lookup(facts, dimension, ["key"], spread_by="id").agg(F.count("*"), F.sum("found"))
+    assert max(rows_per_task(spark, tmp_path / "log", counts.collect)) < 12_000
+    assert rows(counts) == [(30_000, 15_149)]
 
 
 @pytest.mark.parametrize("stickiness", [0.0, 0.9, 0.995])
