@@ -13,19 +13,23 @@ from cardtide.sources.workspace import materialize
 STATES = (labels.HIGH_ENGAGEMENT, labels.MEDIUM_ENGAGEMENT, labels.LOW_ENGAGEMENT, labels.INACTIVE)
 
 
+def _card_months(spending: DataFrame) -> DataFrame:
+    by_card = spending.groupBy("company_id", month_of("transaction_date").alias("period_date"), "card_id")
+    return by_card.agg(*totals(), F.max("transaction_date").alias("last_txn_date"))
+
+
+def _over_cards() -> list[Column]:
+    return [
+        total_count("transactions").alias("transactions"),
+        total_volume("volume").alias("transaction_volume"),
+        F.count("card_id").alias("active_cards"),
+        F.max("last_txn_date").alias("last_txn_in_month"),
+    ]
+
+
 def monthly_activity(spending: DataFrame) -> DataFrame:
     """Per company (null included) and active month: transactions, volume, cards used and latest date."""
-    card_months = spending.groupBy("company_id", month_of("transaction_date").alias("period_date"), "card_id")
-    return (
-        card_months.agg(*totals(), F.max("transaction_date").alias("last_txn_date"))
-        .groupBy("company_id", "period_date")
-        .agg(
-            total_count("transactions").alias("transactions"),
-            total_volume("volume").alias("transaction_volume"),
-            F.count("card_id").alias("active_cards"),
-            F.max("last_txn_date").alias("last_txn_in_month"),
-        )
-    )
+    return _card_months(spending).groupBy("company_id", "period_date").agg(*_over_cards())
 
 
 def activated_cards(spending: DataFrame) -> DataFrame:
@@ -45,12 +49,17 @@ def engagement(spending: DataFrame, companies: DataFrame, rules: Rules) -> DataF
 
     That share is taken of all cards ever used, so a new card lowers it in earlier months too.
     """
-    activity = materialize(monthly_activity(spending).join(activated_cards(spending), "company_id", "left"))
+    # One pass yields a row per company and month, and one per company and card, which has no month.
+    sets = [["company_id", "period_date"], ["company_id", "card_id"]]
+    both = _card_months(spending).groupingSets(sets, "company_id", "period_date", "card_id").agg(*_over_cards())
+    both, is_month = materialize(both), F.col("period_date").isNotNull()
+    activity = both.where(is_month)
     utilization = rounded_ratio("active_cards", "activated_cards", 2).cast("decimal(3,2)")
     label = labels.engagement_label(F.col("transactions"), F.col("avg_txns_month"), utilization, rules)
     # The averages are one row per calendar month, hence safe to broadcast.
     return (
         activity.join(F.broadcast(monthly_average(activity)), "period_date")
+        .join(activated_cards(both.where(~is_month)), "company_id", "left")
         .join(companies.select("company_id", "company_name"), "company_id", "left")
         .select(
             "period_date",

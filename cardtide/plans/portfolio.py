@@ -1,4 +1,4 @@
-"""The relations that most jobs start from, derived from the raw tables on demand."""
+"""The relations that most jobs start from, derived on demand from the raw or the stored clean tables."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -16,6 +16,7 @@ from cardtide.sources.workspace import materialize, stage
 class Portfolio:
     """The customer base as the raw tables of a data folder describe it.
 
+    Given the output folder of a full refresh instead, it reads the clean tables there and cleans nothing.
     By default it ends with the last closed month, as the reports do. With ``open_month`` it runs up to the
     newest transaction, and with ``until`` up to that date.
     """
@@ -32,25 +33,35 @@ class Portfolio:
         self.rules = rules
         self._to_newest = open_month and not until
         self._until = until
+        self._is_clean = self.inputs.is_refresh_output()
+
+    def _source(self, entity: Entity) -> DataFrame:
+        return self.inputs.stored(entity.clean_name).read() if self._is_clean else self.inputs.read(entity)
+
+    def _clean(self, rows: DataFrame, entity: Entity, keep: Sequence[str] | None = None) -> DataFrame:
+        return rows.select(*keep or rows.columns) if self._is_clean else cleaning.clean(rows, entity, keep)
 
     def cleaned(self, entity: Entity, keep: Sequence[str] | None = None) -> DataFrame:
-        return cleaning.clean(self.inputs.read(entity), entity, keep)
+        return self._clean(self._source(entity), entity, keep)
 
     @cached_property
     def as_of(self) -> date | None:
         """The reporting date: that of the last transaction covered, whatever its status."""
-        raw = self.inputs.read(TRANSACTIONS)
-        return activity.newest_date(raw) if self._to_newest else self._until or activity.last_closed_date(raw)
+        rows = self._source(TRANSACTIONS)
+        return activity.newest_date(rows) if self._to_newest else self._until or activity.last_closed_date(rows)
 
     @cached_property
     def _covered(self) -> DataFrame:
-        raw = self.inputs.read(TRANSACTIONS)
-        return raw if self._to_newest else activity.through(raw, self.as_of)
+        if self._to_newest:
+            return self._source(TRANSACTIONS)
+        if self._is_clean and self.as_of:
+            return self.inputs.stored(TRANSACTIONS.clean_name).read_dates(TRANSACTIONS.dated_by, last=self.as_of)
+        return activity.through(self._source(TRANSACTIONS), self.as_of)
 
     @cached_property
     def transactions(self) -> DataFrame:
         """The cleaned transactions covered."""
-        return cleaning.clean(self._covered, TRANSACTIONS)
+        return self._clean(self._covered, TRANSACTIONS)
 
     @cached_property
     def spending(self) -> DataFrame:
@@ -60,16 +71,18 @@ class Portfolio:
     def spending_with(self, *columns: str) -> DataFrame:
         """The spending with further columns."""
         keep = ["company_id", "card_id", "transaction_date", "amount", *columns]
-        return cleaning.clean(activity.qualifying_raw(self._covered, self.rules), TRANSACTIONS, keep)
+        qualifying = activity.qualifying if self._is_clean else activity.qualifying_raw
+        return self._clean(qualifying(self._covered, self.rules), TRANSACTIONS, keep)
 
     def share_spending(self) -> None:
         """Remove copies once, now, for a job that derives several relations from the spending."""
-        self.spending = stage(self.spending)
+        if not self._is_clean:
+            self.spending = stage(self.spending)
 
     @cached_property
     def companies(self) -> DataFrame:
         """One row per registered company."""
-        return cleaning.register(self.inputs.read(COMPANIES), COMPANIES)
+        return cleaning.one_row_per_key(self.cleaned(COMPANIES), COMPANIES)
 
     @cached_property
     def days(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtide.sources.files import Folder
-from cardtide.sources.schemas import ENTITIES, Entity, Input
+from cardtide.sources.schemas import ENTITIES, TRANSACTIONS, Entity, Input
 from cardtide.sources.table import Table
 
 # Comma-separated with a header, inner quotes doubled, nothing trimmed.
@@ -34,6 +34,10 @@ def read_csv(spark: SparkSession, path: str, table: Input, multi_line: bool = Fa
     return reader.csv(path, multiLine=multi_line).fillna("", table.text_columns)
 
 
+def _names(table: Input) -> list[str]:
+    return [f"{table.name}.parquet", f"{table.name}.csv", table.name]
+
+
 class Inputs:
     """A data folder. It holds each table as NAME.parquet or NAME.csv (a file or a folder of files), or as
     the table NAME that a load job stored."""
@@ -51,6 +55,14 @@ class Inputs:
             return read_csv(self.spark, path, table)
         return Table(self.spark, path).read().to(table.schema)
 
+    def is_refresh_output(self) -> bool:
+        """Whether the folder holds the cleaned tables of a full refresh in place of raw ones."""
+        return self._folder.has(TRANSACTIONS.clean_name) and not any(map(self._folder.has, _names(TRANSACTIONS)))
+
+    def stored(self, name: str) -> Table:
+        """A table that a job stored in this folder."""
+        return Table(self.spark, f"{self._folder.path}/{name}")
+
     def entities(self) -> dict[Entity, DataFrame]:
         """The four raw business tables."""
         return {entity: self.read(entity) for entity in ENTITIES}
@@ -85,7 +97,7 @@ class Inputs:
         return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
 
     def _locate(self, table: Input) -> str:
-        for name in (f"{table.name}.parquet", f"{table.name}.csv", table.name):
+        for name in _names(table):
             if self._folder.has(name):
                 return f"{self._folder.path}/{name}"
         raise FileNotFoundError(f"{self._folder.path} holds no table {table.name}")

@@ -13,6 +13,7 @@ Nothing is ever deleted; ``unused_folders`` tells a retention job what may go.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Container, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardtide.functions.dates import month_of
+from cardtide.functions.dates import day, month_of
 from cardtide.sources.files import Folder
 
 _PART = "part"
@@ -48,6 +49,10 @@ def gathered(rows: DataFrame, split_by: Column | None) -> DataFrame:
     return rows if split_by is None else rows.withColumn(_PART, split_by).hint("rebalance", _PART).drop(_PART)
 
 
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"
+
+
 class RowCountError(RuntimeError):
     """A table was written with other rows than its source holds."""
 
@@ -91,8 +96,12 @@ class Table:
 
     def version(self) -> Version:
         """The latest complete state."""
-        name = self._folder.last_name("versions/*.json")
-        return Version(**json.loads(self._folder.read_text(f"versions/{name}"))) if name else Version()
+        # Versions are numbered without gaps, so a few probes find the last; a listing would grow for ever.
+        beyond = 1
+        while self._folder.has(_version_file(beyond)):
+            beyond *= 2
+        missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._folder.has(_version_file(n)))
+        return Version(**json.loads(self._folder.read_text(_version_file(missing - 1)))) if missing > 1 else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -115,6 +124,12 @@ class Table:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
         return reader.parquet(*sorted(f"{self.path}/{folder}" for folder in folders if folder))
 
+    def read_dates(self, column: str, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The rows dated ``first`` through ``last`` of a table split ``by_month``. Other months are not listed."""
+        version = self.version()
+        months = [name for name in version.parts if month_part(first) <= name <= month_part(last)]
+        return self.read(months, version).where(F.col(column).between(day(first), day(last)))
+
     def create(self, schema: StructType) -> None:
         """Make the table readable, without rows, unless it exists already."""
         if not self.exists():
@@ -182,4 +197,4 @@ class Table:
 
     def _commit(self, version: Version) -> None:
         text = json.dumps(asdict(version), default=date.isoformat)
-        self._folder.create_text(f"versions/{version.number:010d}.json", text)
+        self._folder.create_text(_version_file(version.number), text)

@@ -1,4 +1,4 @@
-"""Reading from Spark's event log how the rows of shuffles were spread over tasks."""
+"""Reading from Spark's event log how many rows tasks read."""
 
 import json
 from collections.abc import Callable
@@ -9,6 +9,15 @@ from pyspark.sql import SparkSession
 
 def rows_per_task(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[int]:
     """Run ``action`` with an event log in a new ``folder``, and return how many shuffled rows each task read."""
+    return [task["Shuffle Read Metrics"]["Total Records Read"] for task in _task_metrics(spark, folder, action)]
+
+
+def rows_scanned(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """Likewise, how many rows all tasks together read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, folder, action))
+
+
+def _task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
     folder.mkdir()
     jvm, context = spark._jvm, spark._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -25,5 +34,4 @@ def rows_per_task(spark: SparkSession, folder: Path, action: Callable[[], object
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
-    metrics = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    return [task["Shuffle Read Metrics"]["Total Records Read"] for task in metrics]
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]

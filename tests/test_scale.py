@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardtide.operators import graph, profiling, relational, restatement
-from cardtide.plans import dashboards, incremental, lifecycle, quality, support, support_sql
+from cardtide.plans import dashboards, engagement, incremental, lifecycle, quality, support, support_sql
 from tests.compare import assert_matches_sql, assert_same_rows, rows
-from tests.events import rows_per_task
+from tests.events import rows_per_task, rows_scanned
 from tests.made_up import ago, card, company, payment, payments, ticket, update
 
 
@@ -122,3 +122,9 @@ def test_the_window_of_the_features_runs_over_daily_totals(spark, messy_dir):
 def test_top_companies_are_cut_down_before_they_meet_by_month(spark, messy_dir):
     plan = executed_plan(dashboards.top_companies_by_month(spark, messy_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+def test_engagement_reads_the_transactions_once_besides_their_dates(spark, data, tmp_path):
+    folder = data(transactions=payments("A", *[day % 90 for day in range(5000)]))
+    scanned = rows_scanned(spark, tmp_path / "log", lambda: engagement.company_month_engagement(spark, folder).collect())
+    assert 2 * 5000 <= scanned < 2.1 * 5000
