@@ -22,6 +22,7 @@ from cardtide.plans import (
     predictions,
     quality,
     refresh,
+    reports,
     retention,
     risk,
     support,
@@ -46,6 +47,7 @@ _AREAS = (
     dashboards,
     predictions,
     refresh,
+    reports,
     incremental,
 )
 

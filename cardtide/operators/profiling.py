@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cardtide.functions.numbers import total_count
 from cardtide.functions.text import is_unreadable, packed
@@ -138,6 +139,21 @@ def value_frequency(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def control_totals(rows: DataFrame) -> DataFrame:
+    """Per numeric column: the number of rows, the number of values, and the sum of their absolute values."""
+    totals = [
+        F.struct(
+            F.lit(column.name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count(column.name).alias("value_count"),
+            F.sum(F.abs(column.name)).cast("double").alias("abs_total"),
+        )
+        for column in rows.schema
+        if isinstance(column.dataType, NumericType)
+    ]
+    return rows.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+
+
 def cleaning_report(raw: DataFrame, entity: Entity) -> DataFrame:
     """One row: what cleaning removes from the table, what it turns into null, and the key faults it leaves."""
 

@@ -1,4 +1,4 @@
-"""Jobs that store what the dashboards read."""
+"""Jobs that store what the dashboards read. With ``database``, the tables also get permanent names in it."""
 
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -12,7 +12,7 @@ from cardtide.operators.relational import union_all
 from cardtide.plans.portfolio import Portfolio
 from cardtide.rules import DEFAULT_RULES, Rules
 from cardtide.session import run_together
-from cardtide.sources.catalog import publish
+from cardtide.sources.catalog import publish, publish_in_catalog
 from cardtide.sources.schemas import CARDS
 from cardtide.sources.table import Table
 from cardtide.sources.workspace import output_folder
@@ -30,38 +30,60 @@ RELATIONSHIPS = (
 )
 
 
-def _store(name: str, rows: DataFrame, out_dir: str | None) -> DataFrame:
-    spark = rows.sparkSession
-    return Table(spark, f"{output_folder(spark, out_dir)}/{name}").replace(rows)
+def _store(name: str, rows: DataFrame, out_dir: str | None, database: str | None = None) -> DataFrame:
+    table = Table(rows.sparkSession, f"{output_folder(rows.sparkSession, out_dir)}/{name}")
+    stored = table.replace(rows)
+    if database:
+        publish_in_catalog(database, name, table)
+    return stored
 
 
 def kpi_business_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    database: str | None = None,
 ) -> DataFrame:
     """Store each closed month's volume, transactions and active companies, with their growth."""
-    return _store("kpi_business_health", kpis.business_health(Portfolio(spark, data_dir, rules).months), out_dir)
+    health = kpis.business_health(Portfolio(spark, data_dir, rules).months)
+    return _store("kpi_business_health", health, out_dir, database)
 
 
 def kpi_engagement_mix(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    database: str | None = None,
 ) -> DataFrame:
     """Store each closed month's mix of engagement labels, with the volume that each label brings."""
-    return _store("kpi_engagement_mix", kpis.engagement_mix(Portfolio(spark, data_dir, rules).engagement), out_dir)
+    mix = kpis.engagement_mix(Portfolio(spark, data_dir, rules).engagement)
+    return _store("kpi_engagement_mix", mix, out_dir, database)
 
 
 def kpi_risk_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    database: str | None = None,
 ) -> DataFrame:
     """Store the early-stage companies and their volume by life-cycle bucket and risk label."""
-    return _store("kpi_risk_summary", kpis.risk_summary(Portfolio(spark, data_dir, rules).risks, rules), out_dir)
+    summary = kpis.risk_summary(Portfolio(spark, data_dir, rules).risks, rules)
+    return _store("kpi_risk_summary", summary, out_dir, database)
 
 
 def kpi_support_monthly(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    database: str | None = None,
 ) -> DataFrame:
     """Store each month's tickets by type: created, resolved, resolution time and satisfaction."""
-    tickets = Portfolio(spark, data_dir, rules).frozen_tickets
-    return _store("kpi_support_monthly", kpis.support_monthly(tickets), out_dir)
+    monthly = kpis.support_monthly(Portfolio(spark, data_dir, rules).frozen_tickets)
+    return _store("kpi_support_monthly", monthly, out_dir, database)
 
 
 def top_companies_by_month(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -75,12 +97,17 @@ def currency_mix(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULE
 
 
 def dashboard_model_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    database: str | None = None,
 ) -> DataFrame:
     """Store and publish the whole model behind the dashboards: facts, dimensions, calendar and measures.
 
     ``model_relationships`` says how to connect the tables and counts the keys without a partner, which
-    should be none. Returns the catalogue of the model: each table with its role and number of rows.
+    should be none. No view is switched before all tables are written. Returns the catalogue of the model:
+    each table with its role and number of rows.
     """
     portfolio, out_dir = Portfolio(spark, data_dir, rules), output_folder(spark, out_dir)
     portfolio.share_spending()
@@ -88,7 +115,7 @@ def dashboard_model_export(
 
     def add(builders: Mapping[str, Callable[[], DataFrame]]) -> None:
         def store(name: str) -> None:
-            model[name] = publish(name, _store(name, builders[name](), out_dir))
+            model[name] = _store(name, builders[name](), out_dir)
 
         run_together(spark, [partial(store, name) for name in builders])
 
@@ -123,6 +150,10 @@ def dashboard_model_export(
         {name: partial(build, model[fact], model["dim_company"]) for name, (build, fact) in measures.items()}
         | {"model_relationships": lambda: union_all(_checked(model, *link) for link in RELATIONSHIPS)}
     )
+    for name, rows in model.items():
+        publish(name, rows)
+        if database:
+            publish_in_catalog(database, name, Table(spark, f"{out_dir}/{name}"))
     sizes = union_all(rows.groupBy().count().withColumn("table_name", F.lit(name)) for name, rows in model.items())
     role = F.substring_index("table_name", "_", 1).alias("role")
     return sizes.select("table_name", role, F.col("count").alias("row_count"))

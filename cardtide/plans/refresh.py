@@ -123,6 +123,14 @@ class _Refresh:
         self._derive("early_stage_risk", partial(risk.early_stage_risk, dashboard, self.rules))
 
 
+def store_relations(inputs: Inputs, out_dir: str, rules: Rules) -> dict[str, Table]:
+    """Check the raw tables against their schemas, and bring all RELATIONS in ``out_dir`` up to date."""
+    run_together(inputs.spark, [partial(inputs.check, entity) for entity in ENTITIES])
+    refresh = _Refresh(inputs, out_dir, rules)
+    refresh.run()
+    return {name: refresh.table(name) for name in RELATIONS}
+
+
 def full_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -138,14 +146,12 @@ def full_refresh(
     ``NAME_faults`` and stop nothing. The relations become views of this session and, if ``database`` is
     given, permanent views in it. Returns the rows and companies of each stored relation.
     """
-    inputs, rules = Inputs(spark, data_dir), replace(rules, ticket_cutoff=ticket_cutoff or rules.ticket_cutoff)
-    run_together(spark, [partial(inputs.check, entity) for entity in ENTITIES])
-    refresh = _Refresh(inputs, output_folder(spark, out_dir), rules)
-    refresh.run()
+    rules = replace(rules, ticket_cutoff=ticket_cutoff or rules.ticket_cutoff)
+    tables = store_relations(Inputs(spark, data_dir), output_folder(spark, out_dir), rules)
     if database:
-        for name in RELATIONS:
-            publish_in_catalog(database, name, refresh.table(name))
-    return _sizes(spark, {name: publish(name, refresh.table(name).read()) for name in RELATIONS})
+        for name, table in tables.items():
+            publish_in_catalog(database, name, table)
+    return _sizes(spark, {name: publish(name, table.read()) for name, table in tables.items()})
 
 
 def _sizes(spark: SparkSession, relations: dict[str, DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ def publish(name: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def publish_in_catalog(database: str, name: str, table: Table) -> None:
+def publish_in_catalog(database: str, name: str, table: Table) -> DataFrame:
     """Point a permanent view, for other sessions and dashboard tools, at a table that was written whole."""
     columns, folder = {_quoted(column): kind for column, kind in table.read().dtypes}, table.whole_folder()
     if folder:
@@ -21,6 +21,7 @@ def publish_in_catalog(database: str, name: str, table: Table) -> None:
         query = f"SELECT {nulls} WHERE false"
     table.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     table.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {query}")
+    return table.spark.table(f"{_quoted(database)}.{_quoted(name)}")
 
 
 def _quoted(identifier: str) -> str:
