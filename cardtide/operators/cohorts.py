@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardtide.functions import labels
 from cardtide.functions.numbers import as_volume, mean, ratio, total_count, total_volume
 from cardtide.operators.activity import totals
-from cardtide.operators.features import activated
-from cardtide.operators.relational import lookup, numbered
+from cardtide.operators.features import activated, with_age
+from cardtide.operators.relational import lookup, numbered, union_all, with_slices
 from cardtide.rules import Rules
 from cardtide.sources.workspace import materialize
 
 _SAMPLE = ["churn_flag", "metric"]
+_POINT = ["age_days", "metric"]
+_SIGNALS = ["txns", "volume"]
 
 
 def flag_counts(standings: DataFrame) -> DataFrame:
@@ -134,6 +136,52 @@ def box_plot(features: DataFrame, rules: Rules) -> DataFrame:
     return plots.select(*_SAMPLE, *marks, "outliers_low", "outliers_high")
 
 
+def _running_values(days: DataFrame, standings: DataFrame, rules: Rules) -> DataFrame:
+    """Per age, metric and ``value`` reached by then: how many churned and unchurned companies have it."""
+    mature = standings.where(F.col("days_since_first_txn") > rules.early_days).select("company_id", "churn_flag")
+    so_far = Window.partitionBy("company_id").orderBy("age")
+    steps = with_age(days).where(F.col("age") <= rules.early_days).join(mature, "company_id").select(
+        "churn_flag",
+        F.sequence("age", F.lead("age", default=rules.early_days + 1).over(so_far) - 1).alias("ages"),
+        as_volume(F.sum("transactions").over(so_far)).alias("txns"),
+        as_volume(F.sum("volume").over(so_far)).alias("volume"),
+    )
+    each_age = steps.withColumn("age_days", F.explode("ages"))
+    daily = each_age.unpivot(["churn_flag", "age_days"], _SIGNALS, "metric", "value")
+    counts = [F.count_if(F.col("churn_flag") == flag).alias(flag) for flag in (labels.CHURNED, labels.UNCHURNED)]
+    return daily.groupBy(*_POINT, "value").agg(*counts)
+
+
+def _wins(rising: WindowSpec, ties: float) -> Column:
+    """The pairs of a row's unchurned companies with the churned ones of earlier rows, plus ``ties`` of its own."""
+    churned = F.col(labels.CHURNED)
+    return F.col(labels.UNCHURNED) * (F.sum(churned).over(rising) - (1 - ties) * churned)
+
+
+def signal_curve(days: DataFrame, standings: DataFrame, rules: Rules) -> DataFrame:
+    """For each day of the early stage: how well transactions and volume so far tell who will have churned.
+
+    ``separation`` is the exact share of churned-unchurned pairs in which the churned company has less, ties
+    counting half. No pair is formed: they are counted along the sorted values, first inside even slices of the
+    order and then between the slices.
+    """
+    flags = (labels.CHURNED, labels.UNCHURNED)
+    sliced = with_slices(_running_values(days, standings, rules), [*_POINT, "value"])
+    inside = sliced.withColumn("wins", _wins(Window.partitionBy(*_POINT, "slice").orderBy("value"), ties=0.5))
+    slices = inside.groupBy(*_POINT, "slice").agg(
+        *[F.sum(name).alias(name) for name in ("wins", *flags)],
+        *[F.sum(F.col("value") * F.col(flag)).alias(f"{flag}_total") for flag in flags],
+    )
+    between = slices.withColumn("wins", F.col("wins") + _wins(Window.partitionBy(_POINT).orderBy("slice"), ties=0.0))
+    # One blank row per point keeps it in the result when there are no companies.
+    ages = days.sparkSession.range(rules.early_days + 1).select(F.col("id").cast("int").alias("age_days"))
+    return union_all([between, ages.withColumn("metric", F.explode(F.lit(_SIGNALS)))]).groupBy(_POINT).agg(
+        *[total_count(flag).alias(flag) for flag in flags],
+        *[ratio(F.sum(f"{flag}_total"), F.sum(flag)).alias(f"{flag}_mean") for flag in flags],
+        ratio(F.sum("wins"), F.sum(labels.CHURNED).cast("double") * F.sum(labels.UNCHURNED)).alias("separation"),
+    )
+
+
 def spend_mix(spending: DataFrame, standings: DataFrame, rules: Rules) -> DataFrame:
     """Per cohort and category, the early-stage spending, how many companies it reaches and its share."""
     members = materialize(activated(standings).select("company_id", "churn_flag", "first_txn_date"))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cardtide.operators import activity, cleaning, integrity, profiling
+from cardtide.operators import activity, cleaning, integrity, profiling, reconciliation
 from cardtide.operators.relational import union_all
 from cardtide.plans.portfolio import Portfolio
 from cardtide.rules import DEFAULT_RULES, Rules
@@ -111,6 +111,19 @@ def qualifying_transactions_untrimmed(spark: SparkSession, data_dir: str, rules:
     return publish("qualifying_transactions_untrimmed", activity.qualifying(transactions, rules))
 
 
+def volume_reconciliation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Reconcile the reported monthly volume with the raw transactions: what is left out, and why.
+
+    The rows left out are stored with their outcome as ``excluded_transactions``.
+    """
+    raw = Inputs(spark, data_dir).read(TRANSACTIONS)
+    table = Table(spark, f"{output_folder(spark, out_dir)}/excluded_transactions")
+    excluded = table.replace(reconciliation.excluded_rows(raw, activity.newest_date(raw), rules))
+    return reconciliation.monthly_outcomes(raw, excluded)
+
+
 def support_tickets_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

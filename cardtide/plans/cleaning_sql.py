@@ -1,6 +1,6 @@
 """What the jobs of ``cleaning`` return, as DuckDB SQL."""
 
-from cardtide.plans.portfolio_sql import CLEANED, CLOSED_MONTHS, TO_DATE
+from cardtide.plans.portfolio_sql import AMOUNT, CLEANED, CLOSED_MONTHS, TO_DATE
 
 CLEAN_COMPANIES = f"{CLEANED} SELECT * FROM clean_companies"
 CLEAN_CARDS = f"{CLEANED} SELECT * FROM clean_cards"
@@ -17,6 +17,26 @@ QUALIFYING_TRANSACTIONS = f"{CLOSED_MONTHS} SELECT * FROM spending"
 QUALIFYING_TRANSACTIONS_UNTRIMMED = f"{TO_DATE} SELECT * FROM spending"
 SUPPORT_TICKETS_SNAPSHOT = f"{CLEANED} SELECT * FROM frozen_tickets"
 
+VOLUME_RECONCILIATION = f"""
+WITH numbered AS (
+    SELECT * REPLACE ({AMOUNT} AS amount), row_number() OVER (PARTITION BY t) AS copy_no,
+           date_trunc('month', transaction_date)::DATE AS period_date
+    FROM transactions_raw t
+)
+SELECT period_date,
+       CASE WHEN copy_no > 1 THEN 'copy'
+            WHEN period_date IS NULL THEN 'undated'
+            WHEN period_date = (SELECT max(period_date) FROM numbered) THEN 'open_month'
+            WHEN lower(trim(status, ' ')) IS DISTINCT FROM 'success' THEN 'not_successful'
+            WHEN coalesce(lower(trim(transaction_type, ' ')), '') NOT IN ('purchase', 'cash_withdrawal')
+                THEN 'not_spending'
+            WHEN amount IS NULL THEN 'no_amount'
+            WHEN amount <= 0 THEN 'not_positive'
+            ELSE 'qualifying' END AS outcome,
+       count(*) AS row_count, coalesce(sum(amount), 0)::DECIMAL(25, 2) AS volume
+FROM numbered GROUP BY ALL
+"""
+
 
 def _outcome(key: str, *parents: str) -> str:
     missing = "".join(

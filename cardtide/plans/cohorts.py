@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardtide.operators import cohorts, sketches
+from cardtide.operators import cohorts, features, sketches
 from cardtide.plans.portfolio import Portfolio
 from cardtide.rules import DEFAULT_RULES, Rules
+from cardtide.sources.workspace import stage
 
 
 def cohort_totals(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -32,6 +33,13 @@ def cohort_boxplot_stats(spark: SparkSession, data_dir: str, rules: Rules = DEFA
     return cohorts.box_plot(Portfolio(spark, data_dir, rules).features, rules)
 
 
+def early_signal_curve(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Show for each day of the early stage how well activity so far separates churned from retained companies."""
+    portfolio = Portfolio(spark, data_dir, rules)
+    days = stage(portfolio.days)
+    return cohorts.signal_curve(days, features.standings(portfolio.companies, days, portfolio.as_of, rules), rules)
+
+
 def churn_by_segment(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Break churn and activation down by industry, size and plan, with every subtotal."""
     standings = Portfolio(spark, data_dir, rules).standings

@@ -54,6 +54,25 @@ SELECT churn_flag, metric, q1, median, q3,
 FROM fenced GROUP BY churn_flag, metric, q1, median, q3
 """
 
+EARLY_SIGNAL_CURVE = f"""{_COHORTS},
+points AS (SELECT range::INT AS age_days, unnest(['txns', 'volume']) AS metric FROM range(61)),
+reached AS (
+    SELECT age_days, metric, company_id, flagged.churn_flag, sum(if(metric = 'txns', 1, amount)) AS value
+    FROM flagged JOIN accounts USING (company_id) JOIN points ON age <= age_days
+    WHERE days_since_first_txn > 60 GROUP BY ALL
+),
+pairs AS (
+    SELECT age_days, metric, avg((1 + sign(stayed.value - gone.value)) / 2) AS separation
+    FROM reached gone JOIN reached stayed USING (age_days, metric)
+    WHERE gone.churn_flag = 'churned' AND stayed.churn_flag = 'unchurned' GROUP BY ALL
+)
+SELECT age_days, metric,
+       count(*) FILTER (churn_flag = 'churned') AS churned, count(*) FILTER (churn_flag = 'unchurned') AS unchurned,
+       avg(value) FILTER (churn_flag = 'churned') AS churned_mean,
+       avg(value) FILTER (churn_flag = 'unchurned') AS unchurned_mean, separation
+FROM points LEFT JOIN reached USING (age_days, metric) LEFT JOIN pairs USING (age_days, metric) GROUP BY ALL
+"""
+
 CHURN_BY_SEGMENT = f"""{CLOSED_MONTHS}
 SELECT grouping(industry, company_size, plan)::INT AS rolled_up, industry, company_size, plan,
        count(*) AS companies, count(*) FILTER (churn_flag = 'not_activated') AS not_activated,

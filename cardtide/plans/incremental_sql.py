@@ -1,6 +1,6 @@
 """What the jobs of ``incremental`` return, as DuckDB SQL that rebuilds everything from scratch."""
 
-from cardtide.plans.portfolio_sql import CLOSED_MONTHS, QUALIFIES, TYPED_TRANSACTION
+from cardtide.plans.portfolio_sql import CLEANED, CLOSED_MONTHS, QUALIFIES, TYPED_TICKET, TYPED_TRANSACTION
 
 _UPDATED = f"""{CLOSED_MONTHS},
 winners AS (
@@ -22,6 +22,19 @@ updated_spending AS (
 
 UPSERT_TRANSACTIONS = f"{_UPDATED} SELECT * FROM updated"
 
+TICKET_HISTORY = f"""{CLEANED},
+changes AS (
+    SELECT * RENAME (changed_at AS valid_from),
+           row_number() OVER (PARTITION BY ticket_id ORDER BY changed_at, update_id)::INT AS version
+    FROM (SELECT {TYPED_TICKET} FROM (SELECT DISTINCT * FROM ticket_updates))
+),
+versions AS (SELECT *, 0 AS version FROM clean_tickets UNION ALL BY NAME SELECT * FROM changes)
+SELECT v.ticket_id, v.version, v.update_id, make_timestamp(epoch_us(v.valid_from)) AS valid_from,
+       make_timestamp(epoch_us(next.valid_from)) AS valid_to, next.version IS NULL AS is_current,
+       v.* EXCLUDE (ticket_id, version, update_id, valid_from)
+FROM versions v LEFT JOIN changes next ON next.ticket_id = v.ticket_id AND next.version = v.version + 1
+"""
+
 MONTH_CLOSE_RESTATEMENT = f"""{_UPDATED},
 sides AS (
     SELECT company_id, transaction_date, amount AS earlier, NULL::DECIMAL(15, 2) AS later FROM spending

@@ -48,6 +48,7 @@ SQL_OF_JOB = {
     cleaning.qualifying_transactions_untrimmed: cleaning_sql.QUALIFYING_TRANSACTIONS_UNTRIMMED,
     cleaning.support_tickets_snapshot: cleaning_sql.SUPPORT_TICKETS_SNAPSHOT,
     cleaning.enforce_keys: cleaning_sql.ENFORCE_KEYS,
+    cleaning.volume_reconciliation: cleaning_sql.VOLUME_RECONCILIATION,
     quality.profile_row_key_counts: quality_sql.PROFILE_ROW_KEY_COUNTS,
     quality.duplicate_keys: quality_sql.DUPLICATE_KEYS,
     quality.rows_of_duplicate_keys: quality_sql.ROWS_OF_DUPLICATE_KEYS,
@@ -95,6 +96,7 @@ SQL_OF_JOB = {
     cohorts.cohort_gap: cohorts_sql.COHORT_GAP,
     cohorts.cohort_describe: cohorts_sql.COHORT_DESCRIBE,
     cohorts.cohort_boxplot_stats: cohorts_sql.COHORT_BOXPLOT_STATS,
+    cohorts.early_signal_curve: cohorts_sql.EARLY_SIGNAL_CURVE,
     cohorts.churn_by_segment: cohorts_sql.CHURN_BY_SEGMENT,
     cohorts.spend_mix_by_cohort: cohorts_sql.SPEND_MIX_BY_COHORT,
     retention.activation_funnel: retention_sql.ACTIVATION_FUNNEL,
@@ -120,6 +122,7 @@ SQL_OF_JOB = {
     refresh.full_refresh: refresh_sql.RELATION_SIZES,
     refresh.sql_views: refresh_sql.ACCOUNT_OVERVIEW,
     incremental.upsert_transactions: incremental_sql.UPSERT_TRANSACTIONS,
+    incremental.ticket_history: incremental_sql.TICKET_HISTORY,
     incremental.month_close_restatement: incremental_sql.MONTH_CLOSE_RESTATEMENT,
     incremental.incremental_churn_flags: incremental_sql.INCREMENTAL_CHURN_FLAGS,
     incremental.churn_flag_backfill: incremental_sql.CHURN_FLAG_BACKFILL,

@@ -8,7 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardtide.operators import graph, profiling, relational, restatement
-from cardtide.plans import dashboards, engagement, incremental, lifecycle, quality, support, support_sql
+from cardtide.plans import (
+    cohorts,
+    cohorts_sql,
+    dashboards,
+    engagement,
+    incremental,
+    lifecycle,
+    quality,
+    support,
+    support_sql,
+)
 from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.events import rows_per_task, rows_scanned
 from tests.made_up import ago, card, company, payment, payments, ticket, update
@@ -128,3 +138,7 @@ def test_engagement_reads_the_transactions_once_besides_their_dates(spark, data,
     folder = data(transactions=payments("A", *[day % 90 for day in range(5000)]))
     scanned = rows_scanned(spark, tmp_path / "log", lambda: engagement.company_month_engagement(spark, folder).collect())
     assert 2 * 5000 <= scanned < 2.1 * 5000
+
+
+def test_the_signal_curve_counts_pairs_across_slices(spark, messy_dir, many_slices):
+    assert_matches_sql(cohorts.early_signal_curve(spark, messy_dir), cohorts_sql.EARLY_SIGNAL_CURVE, messy_dir)
