@@ -2,6 +2,7 @@
 
 Flags depend on the newest date of all companies, which per-key streaming state cannot see. The histories
 are therefore kept in a stored table, into which each batch is merged after being summed per company and day.
+The table is split into hash buckets. A batch reads those of its companies, and all only when it moves the date.
 """
 
 from collections.abc import Callable
@@ -25,6 +26,8 @@ from cardtide.sources.workspace import cached, materialize
 from cardtide.streaming.runtime import BATCH, LiveTable, first_arrivals, row_digest, start, with_batch
 
 _DAY = ["company_id", "transaction_date"]
+_BUCKETS = 64
+_MAX_PENDING = 16
 
 
 class _Histories:
@@ -37,8 +40,9 @@ class _Histories:
     def __init__(self, transactions: DataFrame, path: str, rules: Rules) -> None:
         self.rules = rules
         self.events = self._events(transactions)
-        self.table = Table(transactions.sparkSession, path)
-        self._stored = KeyedTable(self.table, ["company_id"], BATCH)
+        bucket = F.pmod(F.xxhash64("company_id"), F.lit(_BUCKETS)).cast("string")
+        self.table = Table(transactions.sparkSession, path, bucket)
+        self._stored = KeyedTable(self.table, ["company_id"], BATCH, _MAX_PENDING, split_by_key=True)
         no_days = self._days(self.table.spark.createDataFrame([], self.events.schema))
         self.table.create(with_batch(self._summarize(no_days, None), 0).schema)
 
@@ -80,9 +84,13 @@ class _Histories:
 
     def _changes(self, arrived: DataFrame, as_of: date) -> DataFrame:
         """New rows for the companies that spent, and for the silent ones whose flag the new date turns."""
-        spent = arrived.groupBy("company_id").agg(F.lit(True).alias("spent"))
-        flag = labels.churn_flag(F.datediff(day(as_of), "last_txn_date"), self.rules)
-        due = self.read().join(spent, "company_id", "left").where(F.col("spent") | (flag != F.col("churn_flag")))
+        spent = arrived.select("company_id").distinct()
+        if as_of == self.as_of():
+            due = self._stored.read_keys(spent)
+        else:
+            flag = labels.churn_flag(F.datediff(day(as_of), "last_txn_date"), self.rules)
+            marked = self.read().join(spent.withColumn("spent", F.lit(True)), "company_id", "left")
+            due = marked.where(F.col("spent") | (flag != F.col("churn_flag")))
         # The last date takes part as a day without transactions.
         nothing = [F.lit(0).alias("transactions"), F.lit(0).alias("volume")]
         last_day = F.struct(F.col("last_txn_date").alias("transaction_date"), *nothing)

@@ -1,6 +1,7 @@
 """Streams must end with the batch result, however rows are delivered and wherever the query is stopped."""
 
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 from itertools import count
@@ -13,7 +14,7 @@ from cardtide.operators import features
 from cardtide.plans.portfolio import Portfolio
 from cardtide.sources.schemas import EXPORT_LINES, TICKET_UPDATES, TICKETS, TRANSACTIONS
 from cardtide.sources.table import Table
-from cardtide.streaming import ingest
+from cardtide.streaming import ingest, lifecycle
 from cardtide.streaming.landing import Landing
 from cardtide.streaming.runtime import append_batch, read_stream
 from tests.compare import assert_same_rows, by_key, rows
@@ -148,6 +149,28 @@ def test_a_silent_company_churns_and_a_late_row_moves_its_window_back(landing, d
     assert state_after(payments("A", 101, 101)) == [(ago(101), 4, "churned")]
 
 
+def test_a_batch_that_leaves_the_date_touches_only_its_companys_bucket(spark, landing, deliver, out, monkeypatch):
+    monkeypatch.setattr(lifecycle, "_MAX_PENDING", 1)
+    deliver(TRANSACTIONS, [row for number in range(12) for row in payments(f"C{number}", 1)])
+    landing.company_lifecycle().result()
+    table, read, opened = Table(spark, f"{out}/company_lifecycle"), Table.read, set()
+    before = table.version().parts
+
+    def watched(*arguments, **options):
+        frame = read(*arguments, **options)
+        opened.update(re.findall(r"part=(\d+)", " ".join(frame.inputFiles())))
+        return frame
+
+    deliver(TRANSACTIONS, payments("C3", 5))
+    with monkeypatch.context() as watching:
+        watching.setattr(Table, "read", watched)
+        live = landing.company_lifecycle()
+        live.query.awaitTermination()
+    rewritten = {part for part, _ in before.items() - table.version().parts.items()}
+    assert len(before) > 5 and len(rewritten) == 1 and opened == rewritten
+    assert by_key(live.read(), "company_id", "activation_60d_txns") == {f"C{n}": 1 + (n == 3) for n in range(12)}
+
+
 def test_risk_alerts_equal_the_batch_labels(landing, deliver, messy, batch):
     first, *rest = thirds(messy["transactions"])
     deliver(TRANSACTIONS, first)
