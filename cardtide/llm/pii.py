@@ -58,10 +58,8 @@ def _scan(docs: DataFrame) -> DataFrame:
 
 def _candidates(scanned: DataFrame) -> DataFrame:
     """The valid base matches, and the loose ones that overlap none of those."""
-    end = F.sum("advance").over(Window.partitionBy("row").orderBy("search", "number"))
-    earlier_searches = F.min(F.col("end") - F.col("advance")).over(Window.partitionBy("row", "search"))
-    matches = scanned.select("row", F.inline("matches")).withColumn("end", end)
-    matches = matches.withColumn("end", F.col("end") - earlier_searches)
+    end = F.sum("advance").over(Window.partitionBy("row", "search").orderBy("number"))
+    matches = scanned.select("row", F.inline("matches")).repartition("row").withColumn("end", end)
 
     base = F.col("search") != _LOOSE
     kind = F.when(base, F.col("search")).otherwise(labelers.loose_kind())
