@@ -13,14 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.llm.documents import identity, join_documents, plain_words, shingles, text_of
-from cardtide.operators.relational import broadcast_if_few
+from cardtide.operators.relational import broadcast_if_few, salted_lookup
 from cardtide.sources.workspace import stage
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 MISS_PROBABILITY = 1e-9
 
+_PAIR = ["document", "item"]
 _PARTITION_GROWTH = 1.125
+_MAX_BROADCAST_BYTES = 128 << 20
+_ROW_BYTES = 96
+_SIEVE_WORDS = 1 << 22
 
 
 def _item_shingles(benchmark: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
@@ -36,6 +40,27 @@ def _item_shingles(benchmark: DataFrame, shingle_words: int, min_containment: fl
     return rows.withColumn("hash", F.xxhash64("shingle"))
 
 
+class _ItemIndex:
+    """The stored shingles of all items, to be joined to those of documents."""
+
+    def __init__(self, item_shingles: DataFrame) -> None:
+        self._rows = stage(item_shingles)
+        size, needs = self._rows.agg(F.sum(F.octet_length("shingle") + _ROW_BYTES), F.min("needs")).first()
+        self._is_small = (size or 0) <= _MAX_BROADCAST_BYTES
+        self.least_needed = needs or 1
+
+    def join(self, found: DataFrame, on: list[str]) -> DataFrame:
+        """A small index is broadcast. Else a Bloom filter of fixed size is, and only what passes it is shuffled."""
+        if self._is_small:
+            return found.join(F.broadcast(self._rows), on)
+        word = F.pmod("hash", F.lit(_SIEVE_WORDS))
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (40, 46, 52)))
+        sieve = self._rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set"))
+        passes = (word == F.col("word")) & (F.col("set").bitwiseAND(bits) == bits)
+        passed = stage(found.join(F.broadcast(sieve), passes, "left_semi"))
+        return salted_lookup(passed, self._rows, on, spread_by="document", how="inner")
+
+
 def _signatures(docs: DataFrame, shingle_words: int, share: float) -> DataFrame:
     """One row per document and MinHash value. A signature's length is ``share`` of its partition's ``upper`` size."""
     hashes = F.transform(shingles(plain_words(text_of(docs)), shingle_words), lambda shingle: F.xxhash64(shingle))
@@ -54,23 +79,21 @@ def _collisions_wanted(needs: Column, share: float, miss_probability: float) ->
 def _matches(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_containment: float, miss_probability: float
 ) -> DataFrame:
-    items = stage(_item_shingles(benchmark, shingle_words, min_containment))
+    index = _ItemIndex(_item_shingles(benchmark, shingle_words, min_containment))
     # The share at which a signature holds at least one shared shingle of even the shortest item.
-    share = 1 - miss_probability ** (1 / (items.agg(F.min("needs")).first()[0] or 1))
-    index = broadcast_if_few(items.select("hash", "item", "needs"))
+    share = 1 - miss_probability ** (1 / index.least_needed)
 
-    collisions = _signatures(docs, shingle_words, share).join(index, "hash").where(F.col("upper") >= F.col("needs"))
-    counted = collisions.groupBy("document", "item", "needs").count()
+    collisions = index.join(_signatures(docs, shingle_words, share), ["hash"]).where(F.col("upper") >= F.col("needs"))
+    counted = collisions.groupBy(*_PAIR, "needs").count()
     likely = F.col("count") >= _collisions_wanted(F.col("needs"), share, miss_probability)
-    candidates = stage(counted.where(likely).select("document", "item"))
+    candidates = stage(counted.where(likely).select(_PAIR))
 
     suspects = join_documents(docs, broadcast_if_few(candidates.select("document")), "left_semi")
     suspects = suspects.select(identity(suspects).alias("document"), text_of(suspects).alias("text"))
     spelt = suspects.select("document", F.explode(shingles(plain_words(F.col("text")), shingle_words)).alias("shingle"))
-    # The narrow index thins the shingles out before they are compared as text.
-    alike = spelt.withColumn("hash", F.xxhash64("shingle")).join(index, "hash").select("document", "item", "shingle")
-    shared = alike.join(candidates, ["document", "item"], "left_semi").distinct().join(items, ["item", "shingle"])
-    totals = shared.groupBy("document", "item", "item_shingles", "needs").agg(F.count("*").alias("shared_shingles"))
+    shared = index.join(spelt.withColumn("hash", F.xxhash64("shingle")), ["hash", "shingle"])
+    pairs = shared.join(candidates, _PAIR, "left_semi").groupBy(*_PAIR, "item_shingles", "needs")
+    totals = pairs.agg(F.count_distinct("shingle").alias("shared_shingles"))
     return totals.where(F.col("shared_shingles") >= F.col("needs"))
 
 

@@ -33,6 +33,7 @@ def test_the_query_finds_what_a_comparison_of_all_pairs_finds(spark, sample_dir)
 def test_planted_items_are_found_down_to_the_threshold(spark, folder_of, many_slices, monkeypatch, broadcast):
     if not broadcast:
         monkeypatch.setattr(decontamination, "broadcast_if_few", lambda rows: rows)
+        monkeypatch.setattr(decontamination, "_MAX_BROADCAST_BYTES", 0)
     item = prose(50, 14, per_line=14)
     words = item.split()
     items = [(1, item), (1, item), (None, prose(51, 30)), (3, None), (4, "?!"), (5, "Two words")]
