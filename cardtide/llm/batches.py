@@ -6,8 +6,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-_SLICE_BYTES = 4 << 20
+from cardtide.session import import_in_tasks
+
+_SLICE_BYTES = 5 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and have them sent small batches unless the session names a size.
+
+    Ten thousand whole texts, the default, would be held several times over outside the executor's heap.
+    """
+    import_in_tasks(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def stretches(sizes: pa.Array, limit: int) -> Iterator[slice]:
@@ -22,6 +36,7 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for rows in stretches(pc.binary_length(batch["text"]), _SLICE_BYTES):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(owners: np.ndarray, rows: int) -> pa.Array:

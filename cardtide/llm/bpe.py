@@ -16,11 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtide.llm.batches import small_batches, stretches
+from cardtide.llm.batches import prepare_workers, small_batches, stretches
 from cardtide.llm.documents import texts
 from cardtide.llm.tokenizer import IDS, load_codec, read_definition
 from cardtide.operators.relational import union_all
-from cardtide.session import import_in_tasks
 from cardtide.sources.workspace import stage
 
 LEAF_BYTES = 32 << 10
@@ -138,7 +137,7 @@ def encode(
     Null and empty texts have no ids. Texts of over ``leaf_bytes`` go through the tree, and the others through
     no shuffle at all. Rows with a null or repeated id are encoded each on its own; other columns are ignored.
     """
-    import_in_tasks(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = read_definition(tokenizer_path)
     rows, is_long = texts(docs), F.octet_length("text") > leaf_bytes
     short = _results(rows.where(~is_long), _encode_texts, definition, with_decoded)
@@ -162,7 +161,7 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
     Special tokens are spelt out. A null list decodes to the empty text, and nulls in a list are skipped.
     """
-    import_in_tasks(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     definition = read_definition(tokenizer_path)
 
     def decode_batches(batches: Batches) -> Iterator[pa.RecordBatch]:

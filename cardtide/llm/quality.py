@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from cardtide.llm.batches import owners_of, split_words, stretches, sum_by
+from cardtide.llm.batches import owners_of, prepare_workers, split_words, stretches, sum_by
 from cardtide.llm.documents import text_of
-from cardtide.session import import_in_tasks
 
 _SYMBOL = "[#*$%&|<>]"
 _SLICE_BYTES = 1 << 20
@@ -124,7 +123,7 @@ def assess_texts(texts: pa.Array, rules: QualityRules) -> pa.StructArray:
 
 
 def _assessment(docs: DataFrame, rules: QualityRules) -> Column:
-    import_in_tasks(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf(from_arrow_type(assess_texts(pa.array([""]), rules).type))
     def assess(texts: pa.Array) -> pa.Array:

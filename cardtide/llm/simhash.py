@@ -14,11 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardtide.llm.batches import owners_of, stretches
+from cardtide.llm.batches import owners_of, prepare_workers, stretches
 from cardtide.llm.documents import ascii_lower, blank_separated, identity, shingles, space_joined, text_of
 from cardtide.operators.graph import connected_components
 from cardtide.operators.relational import salted_lookup
-from cardtide.session import import_in_tasks, shuffle_partitions
+from cardtide.session import shuffle_partitions
 from cardtide.sources.workspace import stage
 
 SHINGLE_WORDS = 3
@@ -47,7 +47,7 @@ def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    import_in_tasks(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     words = blank_separated(ascii_lower(text_of(docs)))
     hashes = shingles(words, shingle_words, lambda *shingle: F.xxhash64(space_joined(*shingle)))
     hashed = docs.select(identity(docs).alias("document"), hashes.alias("hashes"))

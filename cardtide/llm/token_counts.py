@@ -13,10 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtide.llm.batches import offsets_of, owners_of, small_batches, sum_by
+from cardtide.llm.batches import offsets_of, owners_of, prepare_workers, small_batches, sum_by
 from cardtide.llm.documents import texts
 from cardtide.llm.tokenizer import load_codec, read_definition
-from cardtide.session import import_in_tasks
 from cardtide.sources.workspace import stage
 
 MAX_COMMON = 4_000_000
@@ -66,7 +65,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, max_common:
     Null and empty texts have no bytes or tokens. Rows with a null or repeated id are counted each on its own;
     other columns are ignored.
     """
-    import_in_tasks(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition, rows = read_definition(tokenizer_path), texts(docs)
     uses = rows.mapInArrow(partial(_corpus_uses, definition), "pretoken string, uses bigint")
     totals = uses.groupBy("pretoken").agg(F.sum("uses").alias("uses"))

@@ -16,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardtide.llm.batches import small_batches
+from cardtide.llm.batches import prepare_workers, small_batches
 from cardtide.llm.documents import texts
 from cardtide.llm.tokenizer import load_codec, read_definition
 from cardtide.operators.relational import with_slices
-from cardtide.session import import_in_tasks
 
 STRIPE_BYTES = 16 << 20
 
@@ -70,7 +69,7 @@ def write_token_files(
     stay, ordered by a hash of their text. Other columns are ignored. No rows give a readable, empty folder.
     """
     spark = docs.sparkSession
-    import_in_tasks(spark)
+    prepare_workers(spark)
     # The partition of origin lets even identical rows fall into several files.
     order = ["doc_id", "text_hash", "origin"]
     keyed = texts(docs).withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})

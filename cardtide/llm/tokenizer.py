@@ -21,7 +21,7 @@ from cardtide.llm.batches import split_words
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 IDS = pa.list_(pa.int32())
 
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 32 << 20
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _CLOSING_MARKS = ".,;:!?"
 _PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_CLOSING_MARKS}]*)")
