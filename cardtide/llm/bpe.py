@@ -142,11 +142,13 @@ def encode(
     rows, is_long = texts(docs), F.octet_length("text") > leaf_bytes
     short = _results(rows.where(~is_long), _encode_texts, definition, with_decoded)
 
+    # The leaves are stored before any shuffle, so that a repeated task cannot number the trees differently.
     trees = rows.where(is_long).select(F.monotonically_increasing_id().alias("tree"), "doc_id", "text")
-    leaves = stage(trees.mapInArrow(partial(_cut_leaves, leaf_bytes), _LEAF).repartition("tree", "place"))
+    leaves = stage(trees.mapInArrow(partial(_cut_leaves, leaf_bytes), _LEAF))
 
     def leaves_at(depth: int) -> DataFrame:
-        return leaves.where(F.col("depth") == depth).drop("depth").mapInArrow(partial(_encode_texts, definition), _NODE)
+        spread = leaves.where(F.col("depth") == depth).drop("depth").repartition("tree", "place")
+        return spread.mapInArrow(partial(_encode_texts, definition), _NODE)
 
     # Shallow trees enter late, so that all roots come out of the same last join.
     deepest = leaves.agg(F.max("depth")).first()[0] or 1

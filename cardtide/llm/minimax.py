@@ -75,6 +75,7 @@ def _ledger(groups: DataFrame) -> DataFrame:
         "within", F.sum("size").over(running)
     )
     end = F.col("shift") + F.col("within")
+    # There is at most one shift per shuffle partition.
     placed = summed.join(F.broadcast(shifts), "slice")
     return stage(placed.select("key", (end - F.col("size")).alias("start"), end.alias("end")))
 

@@ -82,4 +82,5 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     same_file = [rows["shard"] == files["shard"], _task(rows["slot"]) == files["task"]]
     slot = rows["slot"] - files["first_serial"] + files["first_slot"]
     numbered = F.struct(rows["*"]).withField("slot", slot).alias("row")
+    # The manifest has fewer rows than there were shards and shuffle partitions together.
     return rows.join(F.broadcast(files), same_file).select(numbered).select("row.*")

@@ -111,5 +111,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     keepers = groups.agg(F.min(preference)["document"].alias("document")).select("document")
 
     rows = docs.select(identity(docs).alias("document"), F.struct(docs["*"]).alias("row"))
-    copy = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json("row")))
+    copy = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json(F.col("row").dropFields("text"))))
     return rows.withColumn("copy", copy).where("copy = 1").join(keepers, "document", "left_semi").select("row.*")

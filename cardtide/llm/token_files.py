@@ -92,6 +92,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Filters on ``doc_id`` reach the files and skip the stripes and row groups that cannot match.
     """
+    # The manifest has at most one row per shuffle partition of the writing job.
     files = F.broadcast(spark.read.parquet(f"{folder}/manifest").select("file", "file_start"))
     start = (F.col("file_start") + F.col("offset")).alias("start")
     return _read_rows(spark, folder).join(files, "file").select("doc_id", start, "n_tokens", "ids")
