@@ -15,23 +15,35 @@ from cardtide.rules import Rules
 from cardtide.sources.workspace import materialize
 
 
-def retained_benchmark(companies: DataFrame, rules: Rules) -> DataFrame:
-    """One row: the rounded mean of each activation window over unchurned companies past the early stage."""
+def retained_totals(companies: DataFrame, rules: Rules, *by: str) -> DataFrame:
+    """The unchurned companies past the early stage, and the sum of each of their activation windows."""
     retained = companies.where((F.col("churn_flag") == labels.UNCHURNED) & (F.col("is_early_stage") == 0))
+    sums = [F.sum(column).alias(column) for column in rules.window_columns.values()]
+    return retained.groupBy(*by).agg(F.count("*").alias("companies"), *sums)
+
+
+def benchmark_of(totals: DataFrame, rules: Rules) -> DataFrame:
+    """One row: the rounded mean of each activation window, from any rows of ``retained_totals``."""
     means = [
-        rounded_ratio(F.sum(column), F.count("*"), 0).cast("bigint").alias(f"benchmark_{days}d")
+        rounded_ratio(F.sum(column), F.sum("companies"), 0).cast("bigint").alias(f"benchmark_{days}d")
         for days, column in rules.window_columns.items()
     ]
-    return retained.agg(F.count("*").alias("companies"), *means)
+    return totals.agg(total_count("companies").alias("companies"), *means)
+
+
+def retained_benchmark(companies: DataFrame, rules: Rules) -> DataFrame:
+    """One row: the rounded mean of each activation window over unchurned companies past the early stage."""
+    return benchmark_of(retained_totals(companies, rules), rules)
 
 
-def early_stage_risk(companies: DataFrame, rules: Rules) -> DataFrame:
+def early_stage_risk(companies: DataFrame, rules: Rules, benchmark: DataFrame | None = None) -> DataFrame:
     """Label each early-stage company against the benchmark of the window that its bucket ends with.
 
-    ``companies`` holds the dashboard features. It is read twice, so pass it stored or materialized.
+    ``companies`` holds the dashboard features. Without a ``benchmark`` it is read twice, so pass it stored or
+    materialized.
     """
     by_stage = F.array(*[f"benchmark_{days}d" for days in rules.activation_windows])
-    benchmarks = retained_benchmark(companies, rules).select(by_stage).scalar()
+    benchmarks = (benchmark or retained_benchmark(companies, rules)).select(by_stage).scalar()
     early = companies.where(F.col("is_early_stage") == 1).select(
         "company_id",
         "company_name",

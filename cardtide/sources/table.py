@@ -96,12 +96,16 @@ class Table:
 
     def version(self) -> Version:
         """The latest complete state."""
+
         # Versions are numbered without gaps, so a few probes find the last; a listing would grow for ever.
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(_version_file(number))
+
         beyond = 1
-        while self._folder.has(_version_file(beyond)):
+        while not is_missing(beyond):
             beyond *= 2
-        missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._folder.has(_version_file(n)))
-        return Version(**json.loads(self._folder.read_text(_version_file(missing - 1)))) if missing > 1 else Version()
+        last = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        return Version(**json.loads(self._folder.read_text(_version_file(last)))) if last else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0

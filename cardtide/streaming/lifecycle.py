@@ -8,13 +8,13 @@ The table is split into hash buckets. A batch reads those of its companies, and
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardtide.functions import labels
 from cardtide.functions.dates import day
-from cardtide.functions.numbers import total_count, total_volume
+from cardtide.functions.numbers import checksum, total_count, total_volume
 from cardtide.functions.text import packed
 from cardtide.operators import activity, cleaning, features, risk
 from cardtide.operators.relational import union_all
@@ -22,12 +22,18 @@ from cardtide.rules import DEFAULT_RULES, Rules
 from cardtide.sources.schemas import COMPANIES, TRANSACTIONS
 from cardtide.sources.table import Table
 from cardtide.sources.upserts import KeyedTable
-from cardtide.sources.workspace import cached, materialize
+from cardtide.sources.workspace import cached, stage
 from cardtide.streaming.runtime import BATCH, LiveTable, first_arrivals, row_digest, start, with_batch
 
 _DAY = ["company_id", "transaction_date"]
 _BUCKETS = 64
 _MAX_PENDING = 16
+# The note that says, per bucket, which batch last brought it a transaction.
+_LAST_BATCHES = "last_batches"
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("company_id"), F.lit(_BUCKETS)).cast("string")
 
 
 class _Histories:
@@ -40,14 +46,13 @@ class _Histories:
     def __init__(self, transactions: DataFrame, path: str, rules: Rules) -> None:
         self.rules = rules
         self.events = self._events(transactions)
-        bucket = F.pmod(F.xxhash64("company_id"), F.lit(_BUCKETS)).cast("string")
-        self.table = Table(transactions.sparkSession, path, bucket)
+        self.table = Table(transactions.sparkSession, path, _bucket())
         self._stored = KeyedTable(self.table, ["company_id"], BATCH, _MAX_PENDING, split_by_key=True)
         no_days = self._days(self.table.spark.createDataFrame([], self.events.schema))
         self.table.create(with_batch(self._summarize(no_days, None), 0).schema)
 
-    def read(self) -> DataFrame:
-        return self._stored.read()
+    def read(self, buckets: set[str] | None = None) -> DataFrame:
+        return self._stored.read() if buckets is None else self._stored.read_parts(buckets)
 
     def as_of(self) -> date | None:
         return self.table.date_note("as_of")
@@ -76,17 +81,20 @@ class _Histories:
     def _absorb(self, events: DataFrame, batch_id: int) -> None:
         with cached(self._days(events)) as arrived:
             # A repeated batch must still be read to its end, or the deduplication would not commit its state.
-            newest = activity.newest_date(arrived)
+            bucket = F.when(F.col("company_id").isNotNull(), _bucket())
+            newest, buckets = arrived.agg(F.max("transaction_date"), F.collect_set(bucket)).first()
             if newest and batch_id > self.table.note(BATCH, -1):
                 as_of = max(newest, self.as_of() or newest)
-                changed = self._changes(activity.with_company(arrived), as_of)
-                self._stored.merge(with_batch(changed, batch_id), as_of=as_of, **{BATCH: batch_id})
+                changed = self._changes(activity.with_company(arrived), set(buckets), as_of)
+                last_batches = self.table.note(_LAST_BATCHES, {}) | dict.fromkeys(buckets, batch_id)
+                notes = {"as_of": as_of, BATCH: batch_id, _LAST_BATCHES: last_batches}
+                self._stored.merge(with_batch(changed, batch_id), **notes)
 
-    def _changes(self, arrived: DataFrame, as_of: date) -> DataFrame:
+    def _changes(self, arrived: DataFrame, buckets: set[str], as_of: date) -> DataFrame:
         """New rows for the companies that spent, and for the silent ones whose flag the new date turns."""
         spent = arrived.select("company_id").distinct()
         if as_of == self.as_of():
-            due = self._stored.read_keys(spent)
+            due = self.read(buckets).join(spent, "company_id", "left_semi")
         else:
             flag = labels.churn_flag(F.datediff(day(as_of), "last_txn_date"), self.rules)
             marked = self.read().join(spent.withColumn("spent", F.lit(True)), "company_id", "left")
@@ -107,6 +115,38 @@ class _Histories:
         return features.with_standing(history, as_of, self.rules).select(*history.columns, "churn_flag")
 
 
+class _Watchlist:
+    """All that the alerts depend on: the early-stage companies, and per bucket one row of ``retained_totals``."""
+
+    def __init__(self, histories: _Histories, raw_companies: DataFrame, path: str) -> None:
+        self._histories, self._table = histories, Table(raw_companies.sparkSession, path)
+        register = cleaning.register(raw_companies, COMPANIES).select("company_id", "company_name")
+        self._companies = stage(register.withColumn("bucket", _bucket()).sortWithinPartitions("bucket"))
+        self._register_stamp = str(self._companies.agg(checksum("company_id")).first()[0])
+
+    def update(self) -> DataFrame:
+        """Redo the buckets that have had transactions since; all, if the date or the register has changed."""
+        mine, theirs = self._table.version().notes, self._histories.table.version().notes
+        basis, last_batches = [theirs.get("as_of"), self._register_stamp], theirs.get(_LAST_BATCHES, {})
+        if mine.get("basis") == basis:
+            buckets = {bucket for bucket, _ in last_batches.items() - mine[_LAST_BATCHES].items()}
+            is_due = F.col("bucket").isin(*buckets)
+            redone = self._entries(self._histories.read(buckets), self._companies.where(is_due))
+            entries = self._table.read().where(~is_due).unionByName(redone)
+        else:
+            entries = self.from_scratch()
+        return self._table.replace(entries, basis=basis, **{_LAST_BATCHES: last_batches})
+
+    def from_scratch(self) -> DataFrame:
+        return self._entries(self._histories.read(), self._companies)
+
+    def _entries(self, histories: DataFrame, companies: DataFrame) -> DataFrame:
+        rules, registered = self._histories.rules, histories.drop("early_days").join(companies, "company_id")
+        standings = features.with_standing(registered, self._histories.as_of(), rules)
+        newcomers = standings.where(F.col("is_early_stage") == 1)
+        return union_all([newcomers, risk.retained_totals(standings, rules, "bucket")])
+
+
 def company_lifecycle(
     transactions: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> LiveTable:
@@ -128,17 +168,17 @@ def risk_alerts(
 ) -> LiveTable:
     """Keep a list of the new customers at high churn risk, without waiting for the month to close.
 
-    Benchmarks and idle days shift with every batch, so the short list is derived anew from the stored
-    histories each time. That also withdraws the alerts that no longer hold.
+    Benchmarks and idle days shift with every batch, so the short list is derived anew each time, from the
+    newcomers and the totals of the retained companies. That also withdraws the alerts that no longer hold.
     """
     histories = _Histories(transactions, f"{out_dir}/risk_alert_histories", rules)
-    companies = materialize(cleaning.register(raw_companies, COMPANIES).select("company_id", "company_name"))
+    watchlist = _Watchlist(histories, raw_companies, f"{out_dir}/risk_alert_watchlist")
 
-    def current() -> DataFrame:
-        standings = features.with_standing(histories.read().join(companies, "company_id"), histories.as_of(), rules)
-        high = risk.early_stage_risk(standings, rules).where(F.col("risk_label") == labels.HIGH_RISK)
+    def high_risks(entries: DataFrame) -> DataFrame:
+        benchmark = risk.benchmark_of(entries.where(F.col("company_id").isNull()), rules)
+        high = risk.early_stage_risk(entries, rules, benchmark).where(F.col("risk_label") == labels.HIGH_RISK)
         return high.drop("company_name", "total_volume", "risk_label")
 
     alerts = Table(transactions.sparkSession, f"{out_dir}/risk_alerts")
-    alerts.create(current().schema)
-    return LiveTable(histories.follow(every, lambda: alerts.replace(current())), alerts.read)
+    alerts.create(high_risks(watchlist.from_scratch()).schema)
+    return LiveTable(histories.follow(every, lambda: alerts.replace(high_risks(watchlist.update()))), alerts.read)

@@ -36,7 +36,12 @@ def refreshed(spark, messy_dir, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize(
     "job",
-    [cohorts.spend_mix_by_cohort, dashboards.kpi_engagement_mix, retention.activation_funnel, lifecycle.company_features],
+    [
+        cohorts.spend_mix_by_cohort,
+        dashboards.kpi_engagement_mix,
+        retention.activation_funnel,
+        lifecycle.company_features,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_a_report_from_the_stored_clean_tables_equals_that_from_the_raw_ones(spark, refreshed, messy_dir, job):

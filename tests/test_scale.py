@@ -75,7 +75,8 @@ def test_no_task_receives_a_flood_of_copies(spark, data, tmp_path, many_slices,
     for module in (profiling, restatement):
         monkeypatch.setattr(module, "broadcast_if_few", lambda rows: rows)
     copied, others = payment("A", ago(40)), payments("A", *[day % 90 for day in range(6000)])
-    folder = data(companies=[company("A")], transactions=[copied] * 3000 + others, transaction_updates=[update(1, copied)])
+    spent = [copied] * 3000 + others
+    folder = data(companies=[company("A")], transactions=spent, transaction_updates=[update(1, copied)])
     assert 0 < max(rows_per_task(spark, tmp_path / "log", lambda: job(spark, folder).collect())) < 1500
 
 
@@ -136,7 +137,7 @@ def test_top_companies_are_cut_down_before_they_meet_by_month(spark, messy_dir):
 
 def test_engagement_reads_the_transactions_once_besides_their_dates(spark, data, tmp_path):
     folder = data(transactions=payments("A", *[day % 90 for day in range(5000)]))
-    scanned = rows_scanned(spark, tmp_path / "log", lambda: engagement.company_month_engagement(spark, folder).collect())
+    scanned = rows_scanned(spark, tmp_path / "log", lambda: rows(engagement.company_month_engagement(spark, folder)))
     assert 2 * 5000 <= scanned < 2.1 * 5000
 
 

@@ -192,6 +192,18 @@ def test_alerts_are_withdrawn_on_recovery_and_after_the_early_stage(landing, dat
     assert landing.risk_alerts().result().isEmpty()
 
 
+def test_a_late_row_of_a_retained_company_moves_the_benchmark_of_other_buckets(landing, data, deliver):
+    data(companies=[company(name) for name in ("veteran", "regular", "newcomer")])
+    deliver(TRANSACTIONS, payments("veteran", 200, 0) + payments("regular", 200, 1) + payments("newcomer", 1))
+    assert landing.risk_alerts().result().isEmpty()
+    deliver(TRANSACTIONS, payments("veteran", 199, 198, 197, 196))
+    assert by_key(landing.risk_alerts().result(), "company_id", "benchmark") == {"newcomer": 3}
+    deliver(TRANSACTIONS, payments("newcomer", 3, status="declined"))
+    assert by_key(landing.risk_alerts().result(), "company_id", "benchmark") == {"newcomer": 3}
+    deliver(TRANSACTIONS, payments("newcomer", 2))
+    assert landing.risk_alerts().result().isEmpty()
+
+
 def test_tickets_meet_declines_whichever_arrives_first(landing, deliver):
     draw = random.Random(4)
     owners = ["A", "A", "B", "", None]

@@ -204,7 +204,7 @@ def test_ticket_backlog_daily(spark, data):
 
 
 def test_support_bottlenecks(spark, data):
-    solved = [ticket(str(days), "A", ago(20), ago(20 - days), agent="x", satisfaction_score="4") for days in (-2, 0, 10)]
+    solved = [ticket(str(n), "A", ago(20), ago(20 - n), agent="x", satisfaction_score="4") for n in (-2, 0, 10)]
     others = [ticket("open", "A", ago(9), satisfaction_score="1"), ticket("late", "A", ago(30), ago(-1))]
     expect(
         support.support_bottlenecks(spark, data(tickets=solved + others)),
@@ -270,7 +270,8 @@ def test_clean_report(spark, data):
 def test_volume_reconciliation(spark, data, out):
     refused = payment("A", JUNE, "n/a", status=None, transaction_type="fee")
     spent = [payment("A", JUNE)] * 3 + [refused] * 2 + [payment("A", JUNE, "7", transaction_type="refund")]
-    spent += [payment("A", JUNE, ""), payment("A", JUNE, "-4"), payment("A", None), payment("A", JULY, status="declined")]
+    spent += [payment("A", JUNE, ""), payment("A", JUNE, "-4")]
+    spent += [payment("A", None), payment("A", JULY, status="declined")]
     expect(
         cleaning.volume_reconciliation(spark, data(transactions=spent), out),
         (JUNE, "qualifying", 1, 10),
