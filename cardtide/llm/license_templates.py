@@ -23,7 +23,10 @@ _LICENSES = {
     "ISC": ("permissive", ["the ISC License"]),
     "MIT": ("permissive", ["the MIT License", "the terms of the MIT License"]),
     "AGPL-3.0": ("copyleft", ["the GNU Affero General Public License, version 3", "the AGPLv3"]),
-    "CC-BY-SA-4.0": ("copyleft", ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"]),
+    "CC-BY-SA-4.0": (
+        "copyleft",
+        ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    ),
     "GPL-2.0": ("copyleft", ["the GNU General Public License, version 2", "the GPLv2"]),
     "GPL-3.0": ("copyleft", ["the GNU General Public License, version 3", "the GPLv3"]),
     "LGPL-3.0": ("copyleft", ["the GNU Lesser General Public License, version 3", "the LGPLv3"]),

@@ -56,8 +56,9 @@ class _Edges:
         gaps = [(low, high) for low, high in gaps if low < high][:_GAPS_PER_LOOK]
         width = sum(high - low for low, high in gaps) // self._cells + 1
         inside = self._ledger.where(" OR ".join(f"start >= {low} AND start < {high}" for low, high in gaps))
-        extremes = [F.min("start"), F.min("end"), F.max("start"), F.max("end")]
-        for _, first, first_end, last, last_end in inside.groupBy(F.expr(f"start div {width}")).agg(*extremes).collect():
+        cells = inside.groupBy(F.expr(f"start div {width}"))
+        extremes = cells.agg(F.min("start"), F.min("end"), F.max("start"), F.max("end"))
+        for _, first, first_end, last, last_end in extremes.collect():
             self._end_of |= {first: first_end, last: last_end}
         self._starts = sorted(self._end_of)
 

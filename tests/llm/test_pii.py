@@ -93,7 +93,8 @@ def simulated():
     """True labels, and the votes of four labelers that abstain three times in ten."""
     draw, reliabilities = np.random.default_rng(3), np.array([0.95, 0.8, 0.62, 0.6])
     truth = draw.choice([-1, 1], 20_000)
-    votes = np.where(draw.random((20_000, 4)) < reliabilities, 1, -1) * truth[:, None] * (draw.random((20_000, 4)) > 0.3)
+    votes = np.where(draw.random((20_000, 4)) < reliabilities, 1, -1) * truth[:, None]
+    votes[draw.random((20_000, 4)) <= 0.3] = 0
     return truth, votes, reliabilities
 
 

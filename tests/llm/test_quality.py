@@ -66,7 +66,7 @@ def test_the_base_rules_at_their_limits():
 def test_repeats_too_short_for_the_base_rules_and_symbols_are_rejected():
     words = prose(2, 60).split()
     # Made-up junk: a recurring phrase, a recurring line, and symbols after every word.
-    texts = [" buy cheap pills online now ".join(words), "\nSubscribe-to-our-newsletter\n".join(words), "## ".join(words)]
+    texts = [junk.join(words) for junk in (" buy cheap pills online now ", "\nSubscribe-to-our-newsletter\n", "## ")]
     assert [(found["base_failed"], found["kept"]) for found in assessed(*texts)] == [(False, False)] * 3
 
 

@@ -40,7 +40,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, mixed_rows, folder_of, ma
     assert max(map(len, reached.values())) > 5
 
     def least_id(value: int) -> int | None:
-        return min((doc_id for doc_id, other in printed if other in reached[value] and doc_id is not None), default=None)
+        return min({doc_id for doc_id, other in printed if other in reached[value]} - {None}, default=None)
 
     expected = [(doc_id, f"{value:016x}", least_id(value)) for doc_id, value in printed]
     assert_same_rows(queries.simhash_groups(spark, folder_of(documents)).collect(), expected)

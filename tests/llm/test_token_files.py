@@ -41,7 +41,8 @@ def striped(spark, tmp_path_factory) -> str:
 def test_stripes_have_run_length_encoding_row_indexes_and_bloom_filters(spark, striped):
     (file,) = Path(striped).glob("tokens/*.orc")
     apache, settings = spark._jvm.org.apache, spark._jsc.hadoopConfiguration()
-    reader = apache.orc.OrcFile.createReader(apache.hadoop.fs.Path(str(file)), apache.orc.OrcFile.readerOptions(settings))
+    options = apache.orc.OrcFile.readerOptions(settings)
+    reader = apache.orc.OrcFile.createReader(apache.hadoop.fs.Path(str(file)), options)
     records, schema = reader.rows(), reader.getSchema()
     doc_id, token = schema.findSubtype("doc_id").getId(), schema.getMaximumId()
     assert len(reader.getStripes()) > 1
