@@ -10,7 +10,6 @@ from cardtide.operators.relational import numbered
 from cardtide.plans.portfolio import Portfolio
 from cardtide.rules import DEFAULT_RULES, Rules
 from cardtide.sources.catalog import publish
-from cardtide.sources.inputs import Inputs
 from cardtide.sources.schemas import CARDS, COMPANIES
 
 
@@ -105,8 +104,8 @@ def card_usage(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES)
 
 def company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the company ids that chains of shared names and cards show to be one business."""
-    inputs = Inputs(spark, data_dir)
-    return aliases.alias_groups(inputs.read(COMPANIES), inputs.read(CARDS))
+    portfolio = Portfolio(spark, data_dir)
+    return aliases.alias_groups(portfolio.source(COMPANIES), portfolio.source(CARDS))
 
 
 def churn_by_business(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -35,28 +35,29 @@ class Portfolio:
         self._until = until
         self._is_clean = self.inputs.is_refresh_output()
 
-    def _source(self, entity: Entity) -> DataFrame:
+    def source(self, entity: Entity) -> DataFrame:
+        """The table as the folder holds it, raw or clean, for questions to which that makes no difference."""
         return self.inputs.stored(entity.clean_name).read() if self._is_clean else self.inputs.read(entity)
 
     def _clean(self, rows: DataFrame, entity: Entity, keep: Sequence[str] | None = None) -> DataFrame:
         return rows.select(*keep or rows.columns) if self._is_clean else cleaning.clean(rows, entity, keep)
 
     def cleaned(self, entity: Entity, keep: Sequence[str] | None = None) -> DataFrame:
-        return self._clean(self._source(entity), entity, keep)
+        return self._clean(self.source(entity), entity, keep)
 
     @cached_property
     def as_of(self) -> date | None:
         """The reporting date: that of the last transaction covered, whatever its status."""
-        rows = self._source(TRANSACTIONS)
+        rows = self.source(TRANSACTIONS)
         return activity.newest_date(rows) if self._to_newest else self._until or activity.last_closed_date(rows)
 
     @cached_property
     def _covered(self) -> DataFrame:
         if self._to_newest:
-            return self._source(TRANSACTIONS)
+            return self.source(TRANSACTIONS)
         if self._is_clean and self.as_of:
             return self.inputs.stored(TRANSACTIONS.clean_name).read_dates(TRANSACTIONS.dated_by, last=self.as_of)
-        return activity.through(self._source(TRANSACTIONS), self.as_of)
+        return activity.through(self.source(TRANSACTIONS), self.as_of)
 
     @cached_property
     def transactions(self) -> DataFrame:

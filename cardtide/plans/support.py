@@ -39,7 +39,7 @@ def support_by_churn_flag(spark: SparkSession, data_dir: str, rules: Rules = DEF
 def activity_around_tickets(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Compare, for every ticket, the company's spending in the days before it with that in the days after."""
     portfolio = Portfolio(spark, data_dir, rules)
-    return support.activity_around(portfolio.inputs.read(TICKETS), portfolio.days, portfolio.as_of, rules)
+    return support.activity_around(portfolio.source(TICKETS), portfolio.days, portfolio.as_of, rules)
 
 
 def ticket_time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:

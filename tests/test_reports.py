@@ -16,6 +16,8 @@ from cardtide.plans import (
     reports,
     retention,
     retention_sql,
+    support,
+    support_sql,
 )
 from cardtide.plans.portfolio import Portfolio
 from cardtide.sources.table import Table
@@ -23,7 +25,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, duck, rows
 from tests.failures import stopping_at
 from tests.made_up import company, month_close, payments
 
-MODULES = (cohorts_sql, dashboards_sql, lifecycle_sql, retention_sql)
+MODULES = (cohorts_sql, dashboards_sql, lifecycle_sql, retention_sql, support_sql)
 SQL = {name.lower(): sql for module in MODULES for name, sql in vars(module).items()}
 
 
@@ -41,6 +43,8 @@ def refreshed(spark, messy_dir, tmp_path_factory) -> str:
         dashboards.kpi_engagement_mix,
         retention.activation_funnel,
         lifecycle.company_features,
+        lifecycle.churn_by_business,
+        support.activity_around_tickets,
     ],
     ids=lambda job: job.__name__,
 )
