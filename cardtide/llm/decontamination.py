@@ -66,7 +66,8 @@ def _signatures(docs: DataFrame, shingle_words: int, share: float) -> DataFrame:
     hashes = F.transform(shingles(plain_words(text_of(docs)), shingle_words), lambda shingle: F.xxhash64(shingle))
     hashed = docs.select(identity(docs).alias("document"), F.sort_array(F.array_distinct(hashes)).alias("hashes"))
     partition = F.floor(F.log(_PARTITION_GROWTH, F.greatest(F.size("hashes"), F.lit(1))))
-    sized = hashed.withColumn("upper", F.ceil(F.pow(_PARTITION_GROWTH, partition + 1)))
+    # Were the bound nullable, Spark would test it in a filter of its own and shingle every text twice.
+    sized = hashed.withColumn("upper", F.coalesce(F.ceil(F.pow(_PARTITION_GROWTH, partition + 1)), F.lit(1)))
     signature = F.slice("hashes", 1, F.ceil(F.col("upper") * share).cast("int"))
     return sized.select("document", "upper", F.explode(signature).alias("hash"))
 
