@@ -110,6 +110,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     groups = _members(docs, shingle_words, max_bits).groupBy("root")
     keepers = groups.agg(F.min(preference)["document"].alias("document")).select("document")
 
-    rows = docs.select(identity(docs).alias("document"), F.struct(docs["*"]).alias("row"))
+    # A semi join, or keys of different nullability, would make Spark shuffle the texts a second time.
+    document = identity(docs).cast(keepers.schema["document"].dataType)
+    rows = docs.select(document.alias("document"), F.struct(docs["*"]).alias("row"))
     copy = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json(F.col("row").dropFields("text"))))
-    return rows.withColumn("copy", copy).where("copy = 1").join(keepers, "document", "left_semi").select("row.*")
+    return rows.withColumn("copy", copy).where("copy = 1").join(keepers, "document").select("row.*")

@@ -67,5 +67,11 @@ def test_one_whole_row_of_each_group_stays(docs_of):
     assert_same_rows(rows(kept, "doc_id", "text"), [(3, same), (3, other), (None, prose(3, 50)), (8, None)])
 
 
+def test_the_texts_are_shuffled_once(docs_of, many_slices):
+    kept = drop_near_duplicates(docs_of([(1, "a b c")]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan[: plan.index("FileScan parquet [doc_id")].count("Exchange") == 1
+
+
 def test_no_documents_give_no_rows(spark, no_documents_dir):
     assert rows(queries.simhash_groups(spark, no_documents_dir)) == []
