@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from cardtide.session import shuffle_partitions
 from cardtide.sources.workspace import materialize
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 _NUMBERS_PER_CHUNK = 50_000
+# Salts are hashed to partitions. With only one for each, some partitions would get several and others none.
+_SALTS_PER_PARTITION = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -37,14 +41,20 @@ def salted_lookup(
 
     A row of the dimension is repeated only for the salts that its key occurs with. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     repeated = lookup(salted.select(*on, "_salt").distinct(), dimension, on, "inner")
     return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_few(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark stored, narrow ``rows`` for broadcast if a count finds at most ``max_rows``; more are shuffled."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def are_few(rows: DataFrame) -> bool:
+    """Whether a count finds stored, narrow ``rows`` few enough to broadcast."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark ``rows`` for broadcast if they ``are_few``; more are shuffled."""
+    return F.broadcast(rows) if are_few(rows) else rows
 
 
 def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
