@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardtide.operators import risk, support
+from cardtide.operators import features, risk, support
 from cardtide.plans.portfolio import Portfolio
 from cardtide.rules import DEFAULT_RULES, Rules
 from cardtide.sources.catalog import publish
+from cardtide.sources.workspace import stage
 
 
 def retained_benchmark(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -35,4 +36,6 @@ def risk_threshold_search(spark: SparkSession, data_dir: str, rules: Rules = DEF
 
 
 def _hindsight(portfolio: Portfolio) -> DataFrame:
-    return risk.labels_in_hindsight(portfolio.standings, portfolio.days, portfolio.as_of, portfolio.rules)
+    """The labels of then and the flags of now both follow from the daily totals, which take one pass."""
+    days, as_of, rules = stage(portfolio.days), portfolio.as_of, portfolio.rules
+    return risk.labels_in_hindsight(features.standings(portfolio.companies, days, as_of, rules), days, as_of, rules)
