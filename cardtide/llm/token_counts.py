@@ -16,11 +16,39 @@ from pyspark.sql import functions as F
 from cardtide.llm.batches import offsets_of, owners_of, prepare_workers, small_batches, sum_by
 from cardtide.llm.documents import texts
 from cardtide.llm.tokenizer import load_codec, read_definition
+from cardtide.operators.relational import salted_lookup
 from cardtide.sources.workspace import stage
 
 MAX_COMMON = 4_000_000
 
 _MAX_COMMON_BYTES = 24
+# UTF-8 never uses this byte, so padding with it makes no two pre-tokens equal.
+_PADDING = b"\xff"
+
+
+def _fixed_width(pretokens: pa.Array) -> np.ndarray:
+    padded = pc.ascii_rpad(pretokens, _MAX_COMMON_BYTES, _PADDING)
+    return np.frombuffer(padded.buffers()[2], f"S{_MAX_COMMON_BYTES}", len(padded))
+
+
+class _CommonPieces:
+    """The pieces of short pre-tokens. They are sorted once, so a batch pays for its own words and not for all."""
+
+    def __init__(self, common: pa.Table) -> None:
+        keys = _fixed_width(common["pretoken"].combine_chunks())
+        order = np.argsort(keys)
+        # The last entry is above every key, so that each search ends at an entry.
+        self._keys = np.append(keys[order], _PADDING * _MAX_COMMON_BYTES)
+        self._pieces = np.append(common["pieces"].to_numpy()[order], 0).astype(np.int8)
+
+    def of(self, pretokens: pa.Array) -> np.ndarray:
+        """The number of pieces of each pre-token, or -1 if it is not common."""
+        is_short = pc.binary_length(pretokens).to_numpy() <= _MAX_COMMON_BYTES
+        keys = _fixed_width(pretokens.filter(is_short))
+        at = np.searchsorted(self._keys, keys)
+        pieces = np.full(len(pretokens), -1)
+        pieces[is_short] = np.where(self._keys[at] == keys, self._pieces[at], -1)
+        return pieces
 
 
 def _corpus_uses(definition: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,15 +62,14 @@ def _count_pieces(definition: str, batches: Iterable[pa.RecordBatch]) -> Iterato
         yield batch.append_column("pieces", pc.list_value_length(load_codec(definition).pieces(batch["pretoken"])))
 
 
-def _join_common(definition: str, common: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_common(definition: str, common: _CommonPieces, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document, the tokens of its ``common`` pre-tokens, and the frequencies of the others."""
     for batch in small_batches(batches):
         pretokens = load_codec(definition).pretokens(batch["text"])
         coded = pretokens.flatten().dictionary_encode()
         pairs, uses = np.unique(owners_of(pretokens) << 32 | coded.indices.to_numpy(), return_counts=True)
         owners, codes = pairs >> 32, pairs & 0xFFFFFFFF
-        found_at = pc.index_in(coded.dictionary, value_set=common["pretoken"])
-        pieces = common["pieces"].take(found_at).fill_null(-1).to_numpy()[codes]
+        pieces = common.of(coded.dictionary)[codes]
         is_rare = pieces < 0
         rare = pa.StructArray.from_arrays([coded.dictionary.take(codes[is_rare]), uses[is_rare]], ["pretoken", "uses"])
         yield pa.record_batch(
@@ -59,8 +86,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, max_common:
     """Per input row: ``doc_id``, and the UTF-8 ``n_bytes`` and ``n_tokens`` of its whole text.
 
     Short pre-tokens that make up at least one in ``max_common`` of all occurrences are broadcast and joined
-    where the texts are read; there cannot be more than ``max_common`` of them. The others are joined in a
-    shuffle, in which therefore no key is hot. The result does not depend on ``max_common``.
+    where the texts are read; there cannot be more than ``max_common`` of them. The other short ones are joined
+    in a shuffle, in which therefore no key is hot. Long ones, such as a rule of dashes, may be frequent and are
+    salted. The result does not depend on ``max_common``.
 
     Null and empty texts have no bytes or tokens. Rows with a null or repeated id are counted each on its own;
     other columns are ignored.
@@ -72,15 +100,18 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, max_common:
     lexicon = stage(totals.mapInArrow(partial(_count_pieces, definition), "pretoken string, uses bigint, pieces int"))
 
     occurrences = lexicon.agg(F.sum("uses")).first()[0] or 0
-    is_common = (F.col("uses") >= occurrences / max_common) & (F.octet_length("pretoken") <= _MAX_COMMON_BYTES)
-    common = lexicon.where(is_common).select("pretoken", "pieces").toArrow().combine_chunks()
+    is_frequent, is_short = F.col("uses") >= occurrences / max_common, F.octet_length("pretoken") <= _MAX_COMMON_BYTES
+    common = _CommonPieces(lexicon.where(is_short & is_frequent).drop("uses").toArrow())
     partly = rows.mapInArrow(
         partial(_join_common, definition, common),
         "doc_id bigint, n_bytes bigint, common_tokens bigint, rare array<struct<pretoken: string, uses: bigint>>",
     )
     partly = stage(partly.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = partly.select("row", F.inline("rare")).join(lexicon.where(~is_common).drop("uses"), "pretoken")
-    rare_tokens = rare.groupBy("row").agg(F.sum(F.col("uses") * F.col("pieces")).alias("rare_tokens"))
+    rare = partly.select("row", F.inline("rare"))
+    short = rare.where(is_short).join(lexicon.where(is_short & ~is_frequent).drop("uses"), "pretoken")
+    long = salted_lookup(rare.where(~is_short), lexicon.where(~is_short).drop("uses"), ["pretoken"], spread_by="row")
+    tokens = F.sum(F.col("uses") * F.col("pieces")).alias("rare_tokens")
+    rare_tokens = short.unionByName(long).groupBy("row").agg(tokens)
     n_tokens = F.col("common_tokens") + F.coalesce("rare_tokens", F.lit(0))
     return partly.join(rare_tokens, "row", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
