@@ -79,11 +79,11 @@ def close_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def _members(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """Per input row: ``document``, ``fingerprint``, and as ``root`` the least fingerprint of its group."""
-    printed = stage(_fingerprints(docs, shingle_words))
+    """Per input row: a unique ``serial``, ``document``, ``fingerprint``, and its group's least one as ``root``."""
+    printed = stage(_fingerprints(docs, shingle_words).withColumn("serial", F.monotonically_increasing_id()))
     roots = connected_components(close_links(printed, max_bits)).withColumnRenamed("node", "fingerprint")
-    rooted = salted_lookup(printed, roots, ["fingerprint"], spread_by="document")
-    return rooted.select("document", "fingerprint", F.coalesce("parent", "fingerprint").alias("root"))
+    rooted = salted_lookup(printed, roots, ["fingerprint"], spread_by="serial")
+    return rooted.select("serial", "document", "fingerprint", F.coalesce("parent", "fingerprint").alias("root"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -96,7 +96,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     """
     members = stage(_members(docs, shingle_words, max_bits))
     labels = members.groupBy("root").agg(F.min("document.doc_id").alias("component_id"))
-    labelled = salted_lookup(members, labels, ["root"], spread_by="document")
+    labelled = salted_lookup(members, labels, ["root"], spread_by="serial")
     return labelled.select("document.doc_id", "fingerprint", "component_id")
 
 
