@@ -12,8 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardtide.llm.documents import identity, join_documents, plain_words, shingles, text_of
-from cardtide.operators.relational import broadcast_if_few, salted_lookup
+from cardtide.llm.documents import identified, identity, plain_words, shingles, text_of, texts
+from cardtide.operators.sieve import sifted_join, split_by_keys
 from cardtide.sources.workspace import stage
 
 SHINGLE_WORDS = 5
@@ -24,7 +24,6 @@ _PAIR = ["document", "item"]
 _PARTITION_GROWTH = 1.125
 _MAX_BROADCAST_BYTES = 128 << 20
 _ROW_BYTES = 96
-_SIEVE_WORDS = 1 << 22
 
 
 def _item_shingles(benchmark: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
@@ -51,14 +50,7 @@ class _ItemIndex:
 
     def join(self, found: DataFrame, on: list[str]) -> DataFrame:
         """A small index is broadcast. Else a Bloom filter of fixed size is, and only what passes it is shuffled."""
-        if self._is_small:
-            return found.join(F.broadcast(self._rows), on)
-        word = F.pmod("hash", F.lit(_SIEVE_WORDS))
-        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (40, 46, 52)))
-        sieve = self._rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set"))
-        passes = (word == F.col("word")) & (F.col("set").bitwiseAND(bits) == bits)
-        passed = stage(found.join(F.broadcast(sieve), passes, "left_semi"))
-        return salted_lookup(passed, self._rows, on, spread_by="document", how="inner")
+        return found.join(F.broadcast(self._rows), on) if self._is_small else sifted_join(found, self._rows, on)
 
 
 def _signatures(docs: DataFrame, shingle_words: int, share: float) -> DataFrame:
@@ -89,11 +81,11 @@ def _matches(
     likely = F.col("count") >= _collisions_wanted(F.col("needs"), share, miss_probability)
     candidates = stage(counted.where(likely).select(_PAIR))
 
-    suspects = join_documents(docs, broadcast_if_few(candidates.select("document")), "left_semi")
-    suspects = suspects.select(identity(suspects).alias("document"), text_of(suspects).alias("text"))
-    spelt = suspects.select("document", F.explode(shingles(plain_words(F.col("text")), shingle_words)).alias("shingle"))
+    suspects = split_by_keys(identified(texts(docs)), candidates.select("document")).listed
+    words = plain_words(F.col("row.text"))
+    spelt = suspects.select("document", F.explode(shingles(words, shingle_words)).alias("shingle"))
     shared = index.join(spelt.withColumn("hash", F.xxhash64("shingle")), ["hash", "shingle"])
-    pairs = shared.join(candidates, _PAIR, "left_semi").groupBy(*_PAIR, "item_shingles", "needs")
+    pairs = split_by_keys(shared, candidates).listed.groupBy(*_PAIR, "item_shingles", "needs")
     totals = pairs.agg(F.count_distinct("shingle").alias("shared_shingles"))
     return totals.where(F.col("shared_shingles") >= F.col("needs"))
 
@@ -127,6 +119,6 @@ def drop_contaminated(
     min_containment: float = MIN_CONTAINMENT,
     miss_probability: float = MISS_PROBABILITY,
 ) -> DataFrame:
-    """The rows in which ``find_test_items`` finds nothing, with all their columns."""
+    """The rows in which ``find_test_items`` finds nothing, with all their columns. The corpus is not shuffled."""
     matches = _matches(docs, benchmark, shingle_words, min_containment, miss_probability)
-    return join_documents(docs, broadcast_if_few(stage(matches.select("document"))), "left_anti")
+    return split_by_keys(identified(docs), stage(matches.select("document"))).others.select("row.*")

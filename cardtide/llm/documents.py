@@ -6,6 +6,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardtide.session import shuffle_partitions
+from cardtide.sources.workspace import stage
+
 BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -28,9 +31,25 @@ def identity(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(text_of(docs)).alias("text_hash"))
 
 
-def join_documents(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join to ``findings`` about the documents, whose column ``document`` holds their ``identity``."""
-    return docs.join(findings, identity(docs) == findings["document"], how)
+def identified(docs: DataFrame) -> DataFrame:
+    """Each row's ``identity`` as ``document``, and all its columns in the struct ``row``, where no name clashes."""
+    return docs.select(identity(docs).alias("document"), F.struct(docs["*"]).alias("row"))
+
+
+def with_findings(docs: DataFrame, findings: DataFrame, census: DataFrame) -> DataFrame:
+    """The ``identified`` rows with the one row of ``findings`` about their ``document``, or with nulls.
+
+    ``census`` is a stored table with the ``document`` of every row. It shows which rows are repeated often
+    enough to overfill a shuffle partition. Those are salted by the partition that they come from.
+    """
+    partitions = shuffle_partitions(docs.sparkSession)
+    floods = census.groupBy("document").count().where(F.col("count") * partitions > census.count())
+    # By that condition there are fewer floods than partitions.
+    floods = F.broadcast(stage(floods.select("document", F.least("count", F.lit(partitions)).alias("salts"))))
+    salts = F.coalesce("salts", F.lit(1))
+    rows = identified(docs).join(floods, "document", "left").withColumn("salt", F.spark_partition_id() % salts)
+    repeated = findings.join(floods, "document", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(repeated, ["document", "salt"], "left").drop("salt", "salts")
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

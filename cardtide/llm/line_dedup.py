@@ -8,7 +8,7 @@ and text count as one document, and a line counts once per document.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardtide.llm.documents import BLANKS, ascii_lower, bind, identity, text_of
+from cardtide.llm.documents import BLANKS, ascii_lower, bind, identity, text_of, with_findings
 from cardtide.llm.line_runs import MIN_DOCUMENTS, LineRuns
 from cardtide.operators.relational import salted_lookup
 from cardtide.sources.workspace import output_folder, stage
@@ -17,13 +17,13 @@ BATCHES = 4
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """Per line: its ``document``, ``line_no`` from 0, and ``line_hash``, which is null for a blank line."""
-    lines = docs.select(identity(docs).alias("document"), text_of(docs).alias("text")).select(
-        "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
+    """Per line: its row's ``serial`` and ``document``, ``line_no`` from 0, and ``line_hash`` (null if blank)."""
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = docs.select(serial, identity(docs).alias("document"), text_of(docs).alias("text"))
+    lines = rows.select("serial", "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     trimmed = lines.withColumn("line", F.btrim("line", F.lit(BLANKS)))
     line_hash = F.when(F.col("line") != "", F.unhex(F.md5(ascii_lower(F.col("line")))))
-    return stage(trimmed.select("document", "line_no", line_hash.alias("line_hash")))
+    return stage(trimmed.select("serial", "document", "line_no", line_hash.alias("line_hash")))
 
 
 def _document_counts(lines: DataFrame) -> DataFrame:
@@ -37,10 +37,10 @@ def _chosen_lines(text: Column, numbers: Column) -> Column:
 
 def _without_common(docs: DataFrame, lines: DataFrame, runs: LineRuns) -> DataFrame:
     """Only line numbers travel to the texts, which are shuffled once and never taken apart between tasks."""
-    surviving = salted_lookup(lines, runs.common().hint("merge"), ["line_hash"], spread_by="document", how="left_anti")
+    surviving = salted_lookup(lines, runs.common().hint("merge"), ["line_hash"], spread_by="serial", how="left_anti")
     kept = surviving.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("kept"))
-    rows = docs.select(identity(docs).alias("document"), F.struct(docs["*"]).alias("row"))
-    joined = rows.join(kept, "document", "left").withColumn("kept", F.coalesce("kept", F.array()))
+    first_lines = lines.where(F.col("line_no") == 0)
+    joined = with_findings(docs, kept, census=first_lines).withColumn("kept", F.coalesce("kept", F.array()))
 
     text = F.coalesce("row.text", F.lit(""))
     counted = joined.withColumn("n_lines", F.size(F.split(text, "\n")).cast("bigint"))

@@ -3,6 +3,7 @@ import regex
 
 from cardtide.llm import decontamination, queries
 from cardtide.llm.documents import read_table
+from cardtide.operators import relational
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import ODD_ROWS, prose, stored_rows, write_benchmark
 
@@ -32,7 +33,7 @@ def test_the_query_finds_what_a_comparison_of_all_pairs_finds(spark, sample_dir)
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_planted_items_are_found_down_to_the_threshold(spark, folder_of, many_slices, monkeypatch, broadcast):
     if not broadcast:
-        monkeypatch.setattr(decontamination, "broadcast_if_few", lambda rows: rows)
+        monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
         monkeypatch.setattr(decontamination, "_MAX_BROADCAST_BYTES", 0)
     item = prose(50, 14, per_line=14)
     words = item.split()
