@@ -73,7 +73,7 @@ def value_frequency(spark: SparkSession, data_dir: str, columns: Sequence[str] =
 
 def distinct_values(spark: SparkSession, data_dir: str, column: str = "merchant_name") -> DataFrame:
     """List the values that a column of the cleaned transactions takes; by default the merchants."""
-    return Portfolio(spark, data_dir).cleaned(TRANSACTIONS).select(column).distinct()
+    return Portfolio(spark, data_dir).cleaned(TRANSACTIONS, one_pass=True).select(column).distinct()
 
 
 def pk_violations(spark: SparkSession, data_dir: str) -> DataFrame:

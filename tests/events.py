@@ -1,4 +1,4 @@
-"""Reading from Spark's event log how many rows tasks read."""
+"""Reading from Spark's event log how much tasks read and shuffle."""
 
 import json
 from collections.abc import Callable
@@ -17,6 +17,11 @@ def rows_scanned(spark: SparkSession, folder: Path, action: Callable[[], object]
     return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, folder, action))
 
 
+def bytes_shuffled(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """Likewise, how many bytes all tasks together wrote to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in _task_metrics(spark, folder, action))
+
+
 def _task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
     folder.mkdir()
     jvm, context = spark._jvm, spark._jsc.sc()

@@ -1,12 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cardtide.operators import relational, sieve
+from cardtide.operators import cleaning, relational, sieve
+from cardtide.sources.inputs import Inputs
+from cardtide.sources.schemas import TRANSACTIONS
 from cardtide.sources.table import Table
 from cardtide.sources.upserts import KeyedTable
 from cardtide.sources.workspace import stage
 from tests.compare import assert_same_rows
 from tests.events import rows_per_task
+from tests.made_up import payments
 
 ROWS = [(1, "a"), (1, "a"), (2, "b"), (3, None), (None, "c"), (-4, "d")]
 
@@ -49,3 +52,19 @@ def test_reading_a_table_with_too_many_changes_to_broadcast_does_not_shuffle_it(
 
     assert sum(rows_per_task(spark, tmp_path / "log", add_up)) < 2000
     assert totals == [(100_050, 99_950 + 3 * 100)]
+
+
+@pytest.fixture(params=["sifted", "saturated"])
+def with_repeats(spark, data, monkeypatch, request):
+    """Transactions with copies, with ids whose rows disagree, and without an id."""
+    if request.param == "saturated":
+        monkeypatch.setattr(sieve, "_WORDS", 1)
+    spent = [*payments("A", 1, 1, 2, transaction_id=None), *payments("A", *range(200))]
+    rivals = [row | {"merchant_name": ""} for row in spent[20:40]]
+    return Inputs(spark, data(transactions=spent + spent[:30] + rivals)).read(TRANSACTIONS)
+
+
+@pytest.mark.parametrize("keep", [None, ["company_id", "transaction_date"]])
+def test_exactly_the_copies_are_removed_whatever_passes_the_filter(with_repeats, keep):
+    expected = with_repeats.distinct().select(keep or "*")
+    assert_same_rows(cleaning.remove_copies(with_repeats, TRANSACTIONS, keep).collect(), expected.collect())
