@@ -22,6 +22,11 @@ def bytes_shuffled(spark: SparkSession, folder: Path, action: Callable[[], objec
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in _task_metrics(spark, folder, action))
 
 
+def peak_task_memory(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """Likewise, the most bytes that one task held for sorts, aggregates and joins."""
+    return max(task["Peak Execution Memory"] for task in _task_metrics(spark, folder, action))
+
+
 def _task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
     folder.mkdir()
     jvm, context = spark._jvm, spark._jsc.sc()

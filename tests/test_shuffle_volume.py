@@ -1,11 +1,15 @@
 """Jobs over all transactions shuffle whole rows only where they have to."""
 
 import random
+from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardtide.plans import cleaning
-from tests.events import bytes_shuffled
+from cardtide.plans import cleaning, incremental
+from cardtide.session import default_setting
+from cardtide.sources.table import Table
+from tests.events import bytes_shuffled, peak_task_memory
 from tests.made_up import ago, company, month_close, payment, update, write_folder
 
 ROWS, NAME_BYTES = 2000, 1000
@@ -13,6 +17,7 @@ TABLE_BYTES = ROWS * NAME_BYTES
 
 UNSHUFFLED = [
     cleaning.exact_dedup,
+    incremental.upsert_transactions,
 ]
 
 
@@ -32,3 +37,28 @@ def wide_dir(tmp_path_factory) -> str:
 @pytest.mark.parametrize("job", UNSHUFFLED, ids=lambda job: job.__name__)
 def test_transactions_with_an_id_of_their_own_are_not_shuffled(spark, wide_dir, tmp_path, job):
     assert bytes_shuffled(spark, tmp_path / "log", lambda: job(spark, wide_dir).collect()) < TABLE_BYTES / 4
+
+
+def test_a_few_parts_are_written_without_sorting(spark, out, tmp_path):
+    table = Table(spark, out, F.col("id") % 5, gather=False)
+    assert peak_task_memory(spark, tmp_path / "log", lambda: table.replace(spark.range(1000))) == 0
+    assert table.read(["3"]).count() == 200
+
+
+def test_more_parts_than_open_files_lose_no_rows(spark, out):
+    table = Table(spark, out, F.col("id") % 50, gather=False)
+    assert table.replace(spark.range(1000, numPartitions=1)).count() == 1000
+    assert sorted(row.id for row in table.read(["3"]).collect()) == list(range(3, 1000, 50))
+
+
+@pytest.mark.parametrize("own", [None, "5"])
+def test_a_default_lasts_until_its_last_user_ends_and_yields_to_the_session(spark, own):
+    session, name = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if own:
+        session.conf.set(name, own)
+    with ExitStack() as first:
+        first.enter_context(default_setting(session, name, "32"))
+        with default_setting(session, name, "32"):
+            first.close()
+            assert session.conf.get(name) == (own or "32")
+    assert session.conf.get(name, None) == own
