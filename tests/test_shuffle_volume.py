@@ -18,6 +18,7 @@ TABLE_BYTES = ROWS * NAME_BYTES
 UNSHUFFLED = [
     cleaning.exact_dedup,
     incremental.upsert_transactions,
+    incremental.month_close_restatement,
 ]
 
 
