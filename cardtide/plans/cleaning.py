@@ -15,7 +15,7 @@ from cardtide.session import run_together
 from cardtide.sources.catalog import publish
 from cardtide.sources.inputs import Inputs
 from cardtide.sources.schemas import CARDS, COMPANIES, TICKETS, TRANSACTIONS, Entity
-from cardtide.sources.table import Table, by_month, expect_rows, gathered
+from cardtide.sources.table import Table, by_month, expect_rows
 from cardtide.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ def store_cleaned(raw: DataFrame, entity: Entity, out_dir: str, **notes) -> Data
     """Replace an entity's final table, provided that as many rows were stored as there are distinct ones."""
     layout, seen = by_month(entity.dated_by), Observation()
     # Counted after the last shuffle, where Spark counts a retried task only once.
-    cleaned = gathered(cleaning.clean(raw, entity), layout).observe(seen, F.count("*").alias("distinct_rows"))
+    cleaned = cleaning.clean(raw, entity).observe(seen, F.count("*").alias("distinct_rows"))
     table = Table(raw.sparkSession, f"{out_dir}/{entity.clean_name}", layout, gather=False)
     return table.replace(cleaned, lambda written: expect_rows(written, seen.get["distinct_rows"]), **notes)
 

@@ -6,7 +6,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
-from cardtide.plans import cleaning, incremental
+from cardtide.plans import cleaning, incremental, refresh
 from cardtide.session import default_setting
 from cardtide.sources.table import Table
 from tests.events import bytes_shuffled, peak_task_memory
@@ -19,6 +19,7 @@ UNSHUFFLED = [
     cleaning.exact_dedup,
     incremental.upsert_transactions,
     incremental.month_close_restatement,
+    refresh.full_refresh,
 ]
 
 
@@ -37,7 +38,8 @@ def wide_dir(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("job", UNSHUFFLED, ids=lambda job: job.__name__)
 def test_transactions_with_an_id_of_their_own_are_not_shuffled(spark, wide_dir, tmp_path, job):
-    assert bytes_shuffled(spark, tmp_path / "log", lambda: job(spark, wide_dir).collect()) < TABLE_BYTES / 4
+    session = spark.newSession()
+    assert bytes_shuffled(spark, tmp_path / "log", lambda: job(session, wide_dir).collect()) < TABLE_BYTES / 4
 
 
 def test_a_few_parts_are_written_without_sorting(spark, out, tmp_path):
