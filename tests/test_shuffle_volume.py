@@ -6,7 +6,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
-from cardtide.plans import cleaning, incremental, refresh
+from cardtide.plans import cleaning, incremental, refresh, reports
 from cardtide.session import default_setting
 from cardtide.sources.table import Table
 from tests.events import bytes_shuffled, peak_task_memory
@@ -42,6 +42,13 @@ def test_transactions_with_an_id_of_their_own_are_not_shuffled(spark, wide_dir,
     assert bytes_shuffled(spark, tmp_path / "log", lambda: job(session, wide_dir).collect()) < TABLE_BYTES / 4
 
 
+def test_reports_from_raw_tables_shuffle_no_whole_transactions(spark, wide_dir, tmp_path):
+    def publish():
+        reports.publish_reports(spark, wide_dir, database="wide_reports").collect()
+
+    assert bytes_shuffled(spark, tmp_path / "log", publish) < TABLE_BYTES / 4
+
+
 def test_a_few_parts_are_written_without_sorting(spark, out, tmp_path):
     table = Table(spark, out, F.col("id") % 5, gather=False)
     assert peak_task_memory(spark, tmp_path / "log", lambda: table.replace(spark.range(1000))) == 0
