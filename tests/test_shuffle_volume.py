@@ -20,6 +20,7 @@ UNSHUFFLED = [
     incremental.upsert_transactions,
     incremental.month_close_restatement,
     refresh.full_refresh,
+    incremental.incremental_churn_flags,
 ]
 
 
