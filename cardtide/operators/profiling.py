@@ -10,8 +10,9 @@ from cardtide.functions.numbers import total_count
 from cardtide.functions.text import is_unreadable, packed
 from cardtide.operators.cleaning import count_copies
 from cardtide.operators.relational import broadcast_if_few, lookup, with_each_number
+from cardtide.operators.sieve import split_by_repeats
 from cardtide.sources.schemas import TEXT, Entity
-from cardtide.sources.workspace import materialize
+from cardtide.sources.workspace import materialize, stage
 
 
 def table_name(entity: Entity) -> Column:
@@ -58,10 +59,10 @@ def in_full(counted: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def rows_of_duplicate_keys(raw: DataFrame, entity: Entity) -> DataFrame:
     """Every row whose key stands in several rows, ordered by key."""
-    repeated = materialize(raw.groupBy(entity.key).count().where(F.col("count") > 1).select(entity.key))
-    # Where the keys are broadcast, the optimizer moves the join before the counting and few rows are shuffled.
-    counted = lookup(_counted_rows(raw, entity), broadcast_if_few(repeated), [entity.key], "left_semi")
-    return in_full(counted, [entity.key])
+    key = [entity.key]
+    counted = stage(_counted_rows(split_by_repeats(raw, key).listed, entity))
+    repeated = materialize(counted.groupBy(key).agg(F.sum("copies").alias("rows")).where(F.col("rows") > 1).select(key))
+    return in_full(lookup(counted, broadcast_if_few(repeated), key, "left_semi"), key)
 
 
 def repeated_records(raw: DataFrame, entity: Entity) -> DataFrame:

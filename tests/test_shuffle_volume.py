@@ -6,7 +6,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
-from cardtide.plans import cleaning, incremental, refresh, reports
+from cardtide.plans import cleaning, incremental, quality, refresh, reports
 from cardtide.session import default_setting
 from cardtide.sources.table import Table
 from tests.events import bytes_shuffled, peak_task_memory
@@ -21,6 +21,7 @@ UNSHUFFLED = [
     incremental.month_close_restatement,
     refresh.full_refresh,
     incremental.incremental_churn_flags,
+    quality.rows_of_duplicate_keys,
 ]
 
 
