@@ -22,6 +22,7 @@ UNSHUFFLED = [
     refresh.full_refresh,
     incremental.incremental_churn_flags,
     quality.rows_of_duplicate_keys,
+    cleaning.volume_reconciliation,
 ]
 
 
