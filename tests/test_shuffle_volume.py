@@ -23,6 +23,7 @@ UNSHUFFLED = [
     incremental.incremental_churn_flags,
     quality.rows_of_duplicate_keys,
     cleaning.volume_reconciliation,
+    cleaning.qualifying_transactions_untrimmed,
 ]
 
 
