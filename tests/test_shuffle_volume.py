@@ -46,7 +46,9 @@ def test_transactions_with_an_id_of_their_own_are_not_shuffled(spark, wide_dir,
     assert bytes_shuffled(spark, tmp_path / "log", lambda: job(session, wide_dir).collect()) < TABLE_BYTES / 4
 
 
-@pytest.mark.parametrize("job", [cleaning.trim_last_month], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job", [cleaning.trim_last_month, cleaning.qualifying_transactions], ids=lambda job: job.__name__
+)
 def test_the_closed_months_are_shuffled_only_to_lay_them_out(spark, wide_dir, tmp_path, job):
     session = spark.newSession()
     assert bytes_shuffled(spark, tmp_path / "log", lambda: job(session, wide_dir).collect()) < 1.25 * TABLE_BYTES
