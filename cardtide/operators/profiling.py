@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from cardtide.functions.numbers import total_count
 from cardtide.functions.text import is_unreadable, packed
-from cardtide.operators.cleaning import count_copies
+from cardtide.operators.cleaning import count_copies, within_keys
 from cardtide.operators.relational import broadcast_if_few, lookup, with_each_number
 from cardtide.operators.sieve import split_by_repeats
 from cardtide.sources.schemas import TEXT, Entity
@@ -22,10 +22,16 @@ def table_name(entity: Entity) -> Column:
 
 def _key_counts(raw: DataFrame, entity: Entity) -> DataFrame:
     """Per key, null included: its rows, and how many different ones there are among them."""
-    versions = raw.groupBy(entity.key, packed(entity.columns[1:]).alias("rest")).count()
-    return versions.groupBy(F.col(entity.key).alias("key_value")).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("versions")
-    )
+    key, one = F.col(entity.key).alias("key_value"), F.lit(1).cast("bigint")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy(entity.key, packed(entity.columns[1:]).alias("rest")).count()
+        return versions.groupBy(key).agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
+
+    def alone(rows: DataFrame) -> DataFrame:
+        return rows.select(key, one.alias("row_count"), one.alias("versions"))
+
+    return within_keys(raw, entity, counted, alone)
 
 
 def row_and_key_counts(raw: DataFrame, entity: Entity) -> DataFrame:

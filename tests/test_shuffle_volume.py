@@ -24,6 +24,10 @@ UNSHUFFLED = [
     quality.rows_of_duplicate_keys,
     cleaning.volume_reconciliation,
     cleaning.qualifying_transactions_untrimmed,
+    quality.surplus_duplicates,
+    quality.duplicate_keys,
+    quality.profile_row_key_counts,
+    quality.clean_report,
 ]
 
 
