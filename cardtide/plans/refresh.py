@@ -14,7 +14,7 @@ from cardtide.operators.relational import union_all
 from cardtide.plans.cleaning import store_cleaned, store_faults
 from cardtide.plans.portfolio import Portfolio
 from cardtide.rules import DEFAULT_RULES, Rules
-from cardtide.session import run_together
+from cardtide.session import bounded_tasks, run_together
 from cardtide.sources.catalog import publish, publish_in_catalog
 from cardtide.sources.inputs import Inputs
 from cardtide.sources.schemas import COMPANIES, ENTITIES, TICKETS, TRANSACTIONS, Entity
@@ -69,14 +69,13 @@ class _Refresh:
     def run(self) -> None:
         cleaned = dict(zip(ENTITIES, run_together(self.spark, [partial(self._clean, entity) for entity in ENTITIES])))
         snapshot = partial(support.snapshot, cleaned[TICKETS], self.rules.ticket_cutoff)
-        run_together(
-            self.spark,
-            [
-                partial(self._spending_relations, cleaned),
-                partial(self._derive, "support_tickets_snapshot", snapshot),
-                *[partial(self._report_faults, entity, cleaned) for entity in ENTITIES],
-            ],
-        )
+        steps = [
+            partial(self._spending_relations, cleaned),
+            partial(self._derive, "support_tickets_snapshot", snapshot),
+            *[partial(self._report_faults, entity, cleaned) for entity in ENTITIES],
+        ]
+        with bounded_tasks(cleaned[TRANSACTIONS]):
+            run_together(self.spark, steps)
 
     def _is_current(self, name: str, source: str) -> bool:
         return self.table(name).note("source") == source

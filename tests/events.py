@@ -22,6 +22,12 @@ def bytes_shuffled(spark: SparkSession, folder: Path, action: Callable[[], objec
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in _task_metrics(spark, folder, action))
 
 
+def rows_sent_per_scan(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[int]:
+    """Likewise, how many rows each task that read files wrote to a shuffle."""
+    scans = [task for task in _task_metrics(spark, folder, action) if task["Input Metrics"]["Records Read"]]
+    return [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in scans]
+
+
 def peak_task_memory(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
     """Likewise, the most bytes that one task held for sorts, aggregates and joins."""
     return max(task["Peak Execution Memory"] for task in _task_metrics(spark, folder, action))

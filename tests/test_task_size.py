@@ -1,10 +1,11 @@
 """As the transactions grow, jobs get more tasks instead of larger ones."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from cardtide.plans import cleaning
+from cardtide.plans import cleaning, reports
 from cardtide.sources import schemas
-from tests.events import peak_task_memory
+from tests.events import peak_task_memory, rows_sent_per_scan
 from tests.made_up import company, write_table
 
 ROWS, FILES = 360_000, 36
@@ -48,3 +49,13 @@ def test_the_spending_to_date_is_cleaned_in_little_memory(session, long_dir, tmp
 
     assert peak_task_memory(session, tmp_path / "log", publish) < MAX_TASK_BYTES
     assert session.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_reports_group_in_small_tasks_and_store_compactly(session, long_dir, tmp_path, out):
+    def publish():
+        reports.publish_reports(session, long_dir, out, database="long_reports")
+
+    assert max(rows_sent_per_scan(session, tmp_path / "log", publish)) < ROWS / 8
+    files = (tmp_path / "out").rglob("*.parquet")
+    groups = [group for file in files for group in pq.read_metadata(file).to_dict()["row_groups"]]
+    assert {column["compression"] for group in groups for column in group["columns"]} == {"ZSTD"}
