@@ -3,9 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
-from cardtide.plans import cleaning, reports
+from cardtide.plans import cleaning, incremental, reports
 from cardtide.sources import schemas
-from tests.events import peak_task_memory, rows_sent_per_scan
+from tests.events import peak_task_memory, rows_per_task, rows_sent_per_scan
 from tests.made_up import company, write_table
 
 ROWS, FILES = 360_000, 36
@@ -59,3 +59,12 @@ def test_reports_group_in_small_tasks_and_store_compactly(session, long_dir, tmp
     files = (tmp_path / "out").rglob("*.parquet")
     groups = [group for file in files for group in pq.read_metadata(file).to_dict()["row_groups"]]
     assert {column["compression"] for group in groups for column in group["columns"]} == {"ZSTD"}
+
+
+def test_the_ledger_of_the_flags_is_summed_in_small_tasks_and_shuffled_once_per_state(session, long_dir, tmp_path):
+    def update():
+        assert incremental.incremental_churn_flags(session, long_dir).count() == 1
+
+    assert max(rows_sent_per_scan(session, tmp_path / "scans", update)) < ROWS / 5
+    # The hashes of the ids, the days of the ledger, and those days by company before and after the feed.
+    assert sum(rows_per_task(session, tmp_path / "shuffles", update)) < 4.2 * ROWS
