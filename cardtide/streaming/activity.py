@@ -1,19 +1,35 @@
-"""Streams that keep running totals. A batch costs in proportion to its own rows, not to the history."""
+"""Streams that keep running totals. A batch never recomputes the totals that it does not touch."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtide.functions.dates import month_of
-from cardtide.functions.numbers import total_volume
-from cardtide.functions.text import code, packed
+from cardtide.functions.numbers import total_count, total_volume
+from cardtide.functions.text import code
 from cardtide.operators import cleaning
-from cardtide.operators.activity import qualifying_raw, with_company
-from cardtide.operators.relational import union_all
+from cardtide.operators.activity import qualifying_raw, totals, with_company
+from cardtide.operators.relational import are_few, union_all
+from cardtide.operators.sieve import sift
 from cardtide.rules import DEFAULT_RULES, Rules
+from cardtide.session import bounded_tasks
 from cardtide.sources.schemas import COMPANIES, TICKETS, TRANSACTIONS
 from cardtide.sources.table import Table, by_month
+from cardtide.sources.upserts import KeyedTable
 from cardtide.sources.workspace import materialize
-from cardtide.streaming.runtime import LiveTable, first_arrivals, row_digest, upsert_changes
+from cardtide.streaming.runtime import (
+    BATCH,
+    LiveTable,
+    append_batch,
+    first_arrivals,
+    row_digest,
+    start,
+    upsert_changes,
+    with_batch,
+)
+
+_MONTH = ["company_id", "period_date"]
 
 
 def company_month_activity(
@@ -25,27 +41,68 @@ def company_month_activity(
 ) -> LiveTable:
     """Keep each company's monthly count, volume and active cards current, the open month included.
 
-    A stream cannot count distinct values, and a set of cards per company would have no bound. So a card's
-    first use in a month is an event of its own, which the same aggregate counts beside the transactions.
+    Copies may come at any delay, so all spending has to be remembered. It is stored beside the result, as are the
+    totals of each card and month, and a batch is compared with them in bulk; a stream's own state would be asked
+    twice for every row. A batch that is run again replaces what it stored.
     """
-    keys = ["company_id", "period_date"]
-    spending = with_company(qualifying_raw(transactions, rules)).withColumn("period_date", month_of("transaction_date"))
-    distinct = first_arrivals(spending, row_digest(TRANSACTIONS.columns), *keys, "transaction_date", "amount")
-    payments = cleaning.convert(distinct, TRANSACTIONS)
-    first_uses = first_arrivals(spending, packed([*keys, "card_id"]), *keys, "card_id")
-    months = union_all([payments, first_uses]).groupBy(keys).agg(
-        F.count("amount").alias("transactions"),
-        total_volume("amount").alias("transaction_volume"),
-        F.count("card_id").alias("active_cards"),
-        F.max("transaction_date").alias("last_txn_in_month"),
-    )
+    spark, path = transactions.sparkSession, f"{out_dir}/company_month_activity"
+    arrivals, cards = Table(spark, f"{path}_arrivals"), Table(spark, f"{path}_cards")
+    months = KeyedTable(Table(spark, path, by_month("period_date")), _MONTH, BATCH)
+    spending = with_company(qualifying_raw(transactions, rules)).select(TRANSACTIONS.columns)
     names = materialize(cleaning.register(raw_companies, COMPANIES).select("company_id", "company_name"))
 
     def named(changed: DataFrame) -> DataFrame:
-        return changed.join(names, "company_id", "left").select(*keys, "company_name", *months.columns[2:])
+        return changed.join(names, "company_id", "left").select(*_MONTH, "company_name", *changed.columns[2:])
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        is_new = F.col(BATCH) == batch_id
+        append_batch(arrivals, with_batch(batch, batch_id), batch_id)
+        rivals = _near_batch(arrivals.read(), batch_id, "transaction_date", [TRANSACTIONS.key])
+        with bounded_tasks(rivals):
+            payments = cleaning.convert(_earliest(rivals).where(is_new), TRANSACTIONS)
+            append_batch(cards, with_batch(_card_months(payments), batch_id), batch_id)
+        used = _near_batch(cards.read(), batch_id, "period_date", _MONTH)
+        with bounded_tasks(used):
+            months.merge(named(_company_months(used).where(is_new)))
+
+    unread = with_batch(_card_months(cleaning.convert(spending, TRANSACTIONS)), 0)
+    months.table.create(named(_company_months(unread)).schema)
+    query = start(spark, spending.writeStream.foreachBatch(absorb), months.table.path, every)
+    return LiveTable(query, lambda: months.read().drop(BATCH))
+
+
+def _near_batch(stored: DataFrame, batch_id: int, dated_by: str, keys: Sequence[str]) -> DataFrame:
+    """A batch's rows, all that share date and keys with one of them, and some others of these dates."""
+    batch = stored.where(F.col(BATCH) == batch_id)
+    # One value per calendar day.
+    days = [f"date_from_unix_date({row[0]})" for row in batch.select(F.unix_date(dated_by)).distinct().collect()]
+    dated = stored.where(f"{dated_by} IN ({', '.join(days) or 'NULL'})")
+    return sift(dated, batch.select(*keys)).listed if are_few(batch) else dated
+
 
-    table = Table(transactions.sparkSession, f"{out_dir}/company_month_activity", by_month("period_date"))
-    return upsert_changes(months, table, keys, every, named)
+def _earliest(arrivals: DataFrame) -> DataFrame:
+    """Each distinct transaction once, with the first batch that brought it."""
+
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(TRANSACTIONS.columns).agg(F.min(BATCH).alias(BATCH))
+
+    return cleaning.within_keys(arrivals, TRANSACTIONS, first, lambda rows: rows)
+
+
+def _card_months(payments: DataFrame) -> DataFrame:
+    by_card = payments.groupBy("company_id", month_of("transaction_date").alias("period_date"), "card_id")
+    return by_card.agg(*totals(), F.max("transaction_date").alias("last_txn_date"))
+
+
+def _company_months(cards: DataFrame) -> DataFrame:
+    """The totals of all batches per company and month, with the last batch that added to them."""
+    return cards.groupBy(_MONTH).agg(
+        total_count("transactions").alias("transactions"),
+        total_volume("volume").alias("transaction_volume"),
+        F.count_distinct("card_id").alias("active_cards"),
+        F.max("last_txn_date").alias("last_txn_in_month"),
+        F.max(BATCH).alias(BATCH),
+    )
 
 
 def tickets_after_declines(

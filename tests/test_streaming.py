@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from cardtide.operators import features
+from cardtide.operators import features, relational
 from cardtide.plans.portfolio import Portfolio
 from cardtide.sources.schemas import EXPORT_LINES, TICKET_UPDATES, TICKETS, TRANSACTIONS
 from cardtide.sources.table import Table
@@ -125,6 +125,24 @@ def test_monthly_activity_equals_the_batch_totals(landing, deliver, messy, batch
     assert rows(result) == rows(batch.engagement.dropna(subset=["company_id"]), *result.columns)
 
 
+@pytest.mark.parametrize(("table", "few_rows"), [("arrivals", 0), ("cards", 100)])
+def test_monthly_activity_needs_no_state_per_row_to_count_once(landing, deliver, monkeypatch, table, few_rows):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", few_rows)
+    old, recent = payments("A", 400, 3, card_id="K")
+    (nameless,) = payments("A", 2, card_id=None, transaction_id=None)
+    deliver(TRANSACTIONS, [old, recent, recent, nameless, *payments("B", 3, card_id="K")])
+    landing.company_month_activity().result()
+    deliver(TRANSACTIONS, [old, nameless, recent | {"amount": "10.0"}, *payments("A", 401, card_id="L") * 2])
+    with stopping_at(f"company_month_activity_{table}", version=2, after_commit=True):
+        landing.company_month_activity().result()
+    deliver(TRANSACTIONS, payments("A", 1, status="declined"))
+    live = landing.company_month_activity()
+    columns = ["company_id", "last_txn_in_month", "transactions", "transaction_volume", "active_cards"]
+    expected = [("A", ago(400), 2, 20, 2), ("A", ago(2), 3, 30, 1), ("B", ago(3), 1, 10, 1)]
+    assert rows(live.result(), *columns) == expected
+    assert not live.query.lastProgress.stateOperators
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_the_life_cycle_equals_the_batch_features(landing, deliver, messy, batch, after_commit):
     first, second, third = thirds(messy["transactions"])
