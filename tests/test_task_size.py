@@ -68,3 +68,10 @@ def test_the_ledger_of_the_flags_is_summed_in_small_tasks_and_shuffled_once_per_
     assert max(rows_sent_per_scan(session, tmp_path / "scans", update)) < ROWS / 5
     # The hashes of the ids, the days of the ledger, and those days by company before and after the feed.
     assert sum(rows_per_task(session, tmp_path / "shuffles", update)) < 4.2 * ROWS
+
+
+def test_the_closed_months_are_stored_in_little_memory(session, long_dir, tmp_path):
+    def store():
+        assert cleaning.trim_last_month(session, long_dir).count() == 334_000
+
+    assert peak_task_memory(session, tmp_path / "log", store) < MAX_TASK_BYTES
