@@ -75,3 +75,10 @@ def test_the_closed_months_are_stored_in_little_memory(session, long_dir, tmp_pa
         assert cleaning.trim_last_month(session, long_dir).count() == 334_000
 
     assert peak_task_memory(session, tmp_path / "log", store) < MAX_TASK_BYTES
+
+
+def test_the_spending_of_the_closed_months_is_published_in_little_memory(session, long_dir, tmp_path):
+    def publish():
+        assert cleaning.qualifying_transactions(session, long_dir).count() == 334_000
+
+    assert peak_task_memory(session, tmp_path / "log", publish) < MAX_TASK_BYTES
