@@ -11,6 +11,7 @@ from cardtide.functions.text import is_unreadable, packed
 from cardtide.operators.cleaning import count_copies, within_keys
 from cardtide.operators.relational import broadcast_if_few, lookup, with_each_number
 from cardtide.operators.sieve import split_by_repeats
+from cardtide.session import bounded_tasks
 from cardtide.sources.schemas import TEXT, Entity
 from cardtide.sources.workspace import materialize, stage
 
@@ -66,8 +67,11 @@ def in_full(counted: DataFrame, order: Sequence[str]) -> DataFrame:
 def rows_of_duplicate_keys(raw: DataFrame, entity: Entity) -> DataFrame:
     """Every row whose key stands in several rows, ordered by key."""
     key = [entity.key]
-    counted = stage(_counted_rows(split_by_repeats(raw, key).listed, entity))
-    repeated = materialize(counted.groupBy(key).agg(F.sum("copies").alias("rows")).where(F.col("rows") > 1).select(key))
+    repeats = split_by_repeats(raw, key).listed
+    with bounded_tasks(raw):
+        counted = stage(_counted_rows(repeats, entity))
+        per_key = counted.groupBy(key).agg(F.sum("copies").alias("rows"))
+        repeated = materialize(per_key.where(F.col("rows") > 1).select(key))
     return in_full(lookup(counted, broadcast_if_few(repeated), key, "left_semi"), key)
 
 

@@ -11,7 +11,7 @@ from cardtide.operators import activity, cleaning, integrity, profiling, reconci
 from cardtide.operators.relational import union_all
 from cardtide.plans.portfolio import Portfolio
 from cardtide.rules import DEFAULT_RULES, Rules
-from cardtide.session import run_together
+from cardtide.session import bounded_tasks, run_together
 from cardtide.sources.catalog import publish
 from cardtide.sources.inputs import Inputs
 from cardtide.sources.schemas import CARDS, COMPANIES, TICKETS, TRANSACTIONS, Entity
@@ -85,12 +85,19 @@ def exact_dedup(spark: SparkSession, data_dir: str, entity: Entity = TRANSACTION
 
 
 def _closed_months(spark: SparkSession, out_dir: str | None) -> Table:
-    return Table(spark, f"{output_folder(spark, out_dir)}/trim_last_month", by_month(TRANSACTIONS.dated_by))
+    path = f"{output_folder(spark, out_dir)}/trim_last_month"
+    return Table(spark, path, by_month(TRANSACTIONS.dated_by), gather=False)
 
 
 def trim_last_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the cleaned transactions without their latest calendar month, which may be incomplete."""
-    return _closed_months(spark, out_dir).replace(Portfolio(spark, data_dir).transactions)
+    """Store the cleaned transactions without their latest calendar month, which may be incomplete.
+
+    A month grows with the table, so it is not brought together. Each task writes the bounded share that it read.
+    """
+    portfolio = Portfolio(spark, data_dir)
+    closed = portfolio.transactions
+    with bounded_tasks(portfolio.source(TRANSACTIONS)):
+        return _closed_months(spark, out_dir).replace(closed)
 
 
 def qualifying_transactions(

@@ -68,3 +68,10 @@ def with_repeats(spark, data, monkeypatch, request):
 def test_exactly_the_copies_are_removed_whatever_passes_the_filter(with_repeats, keep):
     expected = with_repeats.distinct().select(keep or "*")
     assert_same_rows(cleaning.remove_copies(with_repeats, TRANSACTIONS, keep).collect(), expected.collect())
+
+
+def test_copies_are_counted_and_removed_as_exactly_in_a_large_table(with_repeats, monkeypatch):
+    monkeypatch.setattr("cardtide.session.ROWS_PER_TASK", 20)
+    counted = with_repeats.groupBy(with_repeats.columns).count()
+    assert_same_rows(cleaning.count_copies(with_repeats, TRANSACTIONS).collect(), counted.collect())
+    assert_same_rows(cleaning.remove_copies(with_repeats, TRANSACTIONS).collect(), counted.drop("count").collect())

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from cardtide.plans import cleaning, incremental, reports
+from cardtide.plans import cleaning, incremental, quality, reports
 from cardtide.sources import schemas
 from tests.events import peak_task_memory, rows_per_task, rows_sent_per_scan
 from tests.made_up import company, write_table
@@ -34,6 +34,15 @@ def long_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def twice_dir(spark, long_dir, tmp_path_factory) -> str:
+    """The same transactions, loaded twice."""
+    folder = tmp_path_factory.mktemp("twice")
+    once = spark.read.parquet(f"{long_dir}/transactions_raw.parquet")
+    once.union(once).write.option("maxRecordsPerFile", ROWS // FILES).parquet(str(folder / "transactions_raw.parquet"))
+    return str(folder)
+
+
 @pytest.fixture
 def session(spark, monkeypatch):
     """A session for which these transactions are many. Spark's least size of a task shrinks along with ours."""
@@ -43,6 +52,12 @@ def session(spark, monkeypatch):
     return small
 
 
+@pytest.fixture
+def small_sieve(monkeypatch):
+    """The Bloom filter, which has a fixed size in every task, shrinks along with the tasks."""
+    monkeypatch.setattr("cardtide.operators.sieve._WORDS", 1 << 12)
+
+
 def test_the_spending_to_date_is_cleaned_in_little_memory(session, long_dir, tmp_path):
     def publish():
         assert cleaning.qualifying_transactions_untrimmed(session, long_dir).count() == ROWS
@@ -82,3 +97,32 @@ def test_the_spending_of_the_closed_months_is_published_in_little_memory(session
         assert cleaning.qualifying_transactions(session, long_dir).count() == 334_000
 
     assert peak_task_memory(session, tmp_path / "log", publish) < MAX_TASK_BYTES
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"), [(cleaning.trim_last_month, 334_000), (cleaning.exact_dedup, ROWS)], ids=["closed", "all"]
+)
+def test_a_table_loaded_twice_is_cleaned_in_little_memory(session, small_sieve, twice_dir, tmp_path, job, expected):
+    def clean():
+        assert job(session, twice_dir).count() == expected
+
+    assert peak_task_memory(session, tmp_path / "log", clean) < 2 * MAX_TASK_BYTES
+
+
+def test_the_repeated_ids_of_a_table_loaded_twice_are_found_in_little_memory(session, small_sieve, twice_dir, tmp_path):
+    found = []
+
+    def find():
+        found.append(quality.rows_of_duplicate_keys(session, twice_dir))
+
+    assert peak_task_memory(session, tmp_path / "log", find) < 2 * MAX_TASK_BYTES
+    assert found[0].count() == 2 * ROWS
+
+
+def test_a_session_that_sorts_its_output_sorts_no_whole_month_of_the_snapshot(session, long_dir, tmp_path):
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")
+
+    def store():
+        assert cleaning.trim_last_month(session, long_dir).count() == 334_000
+
+    assert peak_task_memory(session, tmp_path / "log", store) < MAX_TASK_BYTES
