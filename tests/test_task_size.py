@@ -126,3 +126,12 @@ def test_a_session_that_sorts_its_output_sorts_no_whole_month_of_the_snapshot(se
         assert cleaning.trim_last_month(session, long_dir).count() == 334_000
 
     assert peak_task_memory(session, tmp_path / "log", store) < MAX_TASK_BYTES
+
+
+def test_the_spending_view_takes_its_missing_snapshot_in_small_tasks(session, long_dir, tmp_path, out):
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")
+
+    def publish():
+        assert cleaning.qualifying_transactions(session, long_dir, out).count() == 334_000
+
+    assert peak_task_memory(session, tmp_path / "log", publish) < MAX_TASK_BYTES
